@@ -1,0 +1,45 @@
+"""Comparing two sets of rows within groups of any size, in pieces of bounded size."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from reviewloom.plans.lookup import Lookup
+from reviewloom.plans.settings import TILE_ROWS
+
+
+def map_tiles(
+    probes: DataFrame,
+    candidates: DataFrame,
+    groups: Sequence[str],
+    key: str,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call ``compare(probes, candidates)`` so that each probe meets each candidate of its group exactly once.
+
+    A large group is cut into a grid by the hash of ``key``, and the tiles are spread over the cluster. ``compare`` is
+    meant to return only each probe's best matches, so pairs are never shuffled. Either side of a tile may be empty.
+    """
+    spark = probes.sparkSession
+    sides = {"probe": probes, "candidate": candidates}
+    tagged = [rows.select(*groups, F.lit(side).alias("side")) for side, rows in sides.items()]
+    shard_counts = [F.ceil(F.count_if(F.col("side") == side) / TILE_ROWS.read(spark)).alias(side) for side in sides]
+    grids = Lookup.of(tagged[0].union(tagged[1]).groupBy(*groups).agg(*shard_counts).where(F.greatest(*sides) > 1))
+
+    tile = [*groups, "probe_shard", "candidate_shard"]
+    # The work in a tile far outweighs its bytes, so adaptive execution must not merge these partitions.
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def tiled(own: str, other: str) -> GroupedData:
+        shard = F.pmod(F.xxhash64(key), F.greatest(own, F.lit(1)))
+        opposite = F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1))
+        rows = grids.join(sides[own], groups)
+        rows = rows.select(*sides[own].columns, shard.alias(f"{own}_shard"), opposite.alias(f"{other}_shard"))
+        return rows.toDF(*rows.columns).repartition(partitions, *tile).groupBy(*tile)
+
+    return tiled("probe", "candidate").cogroup(tiled("candidate", "probe")).applyInArrow(compare, schema)
