@@ -1,0 +1,136 @@
+"""The nearest neighbours by cosine of every vector in a table ``(vec_id, embedding)``.
+
+Vectors that are null, empty, all zeros or not finite are left out, and only vectors of equal length are compared.
+Results are ``(vec_id, rank, neighbor_id, cosine)``; ties go to the smaller id.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewloom.functions.vectors import has_direction
+from reviewloom.operators.blocks import best_per_row
+from reviewloom.operators.reviews import sample_rows
+from reviewloom.operators.vector_cells import Cells, nearest_first, unit_rows
+from reviewloom.plans.copies import search_without_copies
+from reviewloom.plans.lineage import checkpoint
+from reviewloom.plans.ranking import SCORE_DECIMALS, by_score, top_per_group
+from reviewloom.plans.tiles import map_tiles
+
+# How many vectors are searched exactly to learn how far an approximate search must look.
+N_PILOTS = 256
+
+_MATCHES = "vec_id bigint, neighbor_id bigint, cosine double"
+_BLOCK_ROWS = 256
+_SLACK = 2 * 10.0**-SCORE_DECIMALS
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return unit_rows(pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1))
+
+
+def _closest(probes: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -> list[np.ndarray]:
+    """The probe row, candidate row and cosine of each probe's best ``k`` candidates that reach its ``floor``."""
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    if len(probes) and len(candidates):
+        left, right, floors = _matrix(probes), _matrix(candidates), probes["floor"].to_numpy()
+        probe_ids, candidate_ids = probes["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+        for start in range(0, len(left), _BLOCK_ROWS):
+            cosines, floor = left[start : start + _BLOCK_ROWS] @ right.T, floors[start : start + _BLOCK_ROWS]
+            if len(right) > k:
+                # The best of each of k + 1 disjoint parts are k + 1 good candidates, of which one may be the probe.
+                bests = [part.max(axis=1) for part in np.array_split(cosines, k + 1, axis=1)]
+                floor = np.maximum(floor, np.min(bests, axis=0))
+            row, column = np.divmod(np.flatnonzero(cosines >= floor[:, None] - _SLACK), len(right))
+            is_other = probe_ids[start + row] != candidate_ids[column]
+            row, column = row[is_other], column[is_other]
+            best = best_per_row(row, cosines[row, column], candidate_ids[column], k)
+            found.append((start + row[best], column[best], cosines[row[best], column[best]]))
+    return [np.concatenate(parts) for parts in zip(*found)]
+
+
+def _search_cells(probes: DataFrame, placed: DataFrame, k: int) -> DataFrame:
+    """Each probe's best ``k`` vectors per tile of the ``cell`` that it is sent to."""
+
+    def compare(probe_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
+        probe_rows, candidate_rows = probe_rows.sort_by("vec_id"), candidate_rows.sort_by("vec_id")
+        row, column, cosine = _closest(probe_rows, candidate_rows, k)
+        ids = {"vec_id": probe_rows["vec_id"].take(row), "neighbor_id": candidate_rows["vec_id"].take(column)}
+        return pa.table({**ids, "cosine": cosine})
+
+    return map_tiles(probes, placed, ["length", "cell"], "vec_id", compare, _MATCHES)
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    return top_per_group(matches, ["vec_id"], k, [by_score("cosine"), "neighbor_id"])
+
+
+def _search(embeddings: DataFrame, k: int, seed: int, find: Callable[[DataFrame, int, Cells], DataFrame]) -> DataFrame:
+    """Set copies aside, place the usable vectors in cells, and let ``find`` search them."""
+
+    def search(vectors: DataFrame, n_vectors: int) -> DataFrame:
+        cells = Cells.choose(vectors, n_vectors, seed)
+        placed = checkpoint(vectors.withColumns({"length": F.size("embedding"), "cell": cells.home()}))
+        return _best(find(placed, n_vectors, cells), k)
+
+    usable = embeddings.select("vec_id", "embedding").where(has_direction(F.col("embedding")))
+    return search_without_copies(usable, "vec_id", ["embedding"], k, search)
+
+
+def nearest_vectors(embeddings: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
+    """Exactly the ``k`` nearest other vectors of every vector.
+
+    A vector's own cell gives a floor for its ``k``-th cosine, and only the cells that could beat the floor are
+    searched next. That skips most cells of clustered vectors, and few of vectors without any structure.
+    """
+
+    def find(placed: DataFrame, _: int, cells: Cells) -> DataFrame:
+        at_home = checkpoint(_best(_search_cells(placed.withColumn("floor", F.lit(-1.0)), placed, k), k))
+        floors = at_home.where(F.col("rank") == k).select("vec_id", F.col("cosine").alias("floor"))
+        probes = placed.join(floors, "vec_id", "left").fillna(-1.0, ["floor"])
+        routed = checkpoint(probes.withColumn("cell", cells.within_reach(F.col("floor"))))
+        elsewhere = _search_cells(routed.withColumn("cell", F.explode("cell")), placed, k)
+        return at_home.drop("rank").unionByName(elsewhere)
+
+    return _search(embeddings, k, seed, find)
+
+
+def _cells_needed(placed: DataFrame, pilots: DataFrame, cells: Cells, k: int, recall: float) -> int:
+    """How many of a vector's nearest cells hold the share ``recall`` of the pilots' true neighbours. One scan."""
+    pilot_rows, centres = pilots.withColumn("floor", F.lit(-1.0)).toArrow(), cells.centres
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for length, matrix in centres.value.items():
+                probes, others = (rows.filter(pc.equal(rows["length"], length)) for rows in (pilot_rows, batch))
+                row, column, cosine = _closest(probes, others, k)
+                if len(row):
+                    places = nearest_first(_matrix(probes), matrix).argsort(axis=1)
+                    n_cells = places[row, others["cell"].to_numpy()[column]] + 1
+                    ids = {"vec_id": probes["vec_id"].to_numpy()[row], "neighbor_id": others["vec_id"].take(column)}
+                    yield pa.record_batch({**ids, "cosine": cosine, "n_cells": n_cells})
+
+    neighbors = _best(placed.mapInArrow(measure, f"{_MATCHES}, n_cells bigint"), k)
+    return neighbors.agg(F.ceil(F.percentile("n_cells", recall))).first()[0] or 1
+
+
+def approx_nearest_vectors(embeddings: DataFrame, k: int = 5, recall: float = 0.75, seed: int = 42) -> DataFrame:
+    """``k`` near vectors of every vector, of which about the share ``recall`` are among its ``k`` nearest.
+
+    Each vector searches only its nearest cells. How many it takes is measured on the data first. No cell is empty, so
+    ``k + 1`` of them always yield ``k`` neighbours.
+    """
+
+    def find(placed: DataFrame, n_vectors: int, cells: Cells) -> DataFrame:
+        pilots = sample_rows(placed, N_PILOTS, seed + 1, "vec_id", n_vectors)
+        n_cells = max(k + 1, _cells_needed(placed, pilots, cells, k, recall))
+        routed = checkpoint(placed.withColumns({"cell": cells.nearest(n_cells), "floor": F.lit(-1.0)}))
+        return _search_cells(routed.withColumn("cell", F.explode("cell")), placed, k)
+
+    return _search(embeddings, k, seed, find)

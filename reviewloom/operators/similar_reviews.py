@@ -1,0 +1,158 @@
+"""Each review's most similar other reviews, by the cosine of their TF-IDF vectors."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from reviewloom.functions.vectors import sparse_indices, sparse_values
+from reviewloom.operators.blocks import FeatureIndex, SparseBlock, as_lists, best_per_row
+from reviewloom.operators.term_vectors import TermModel, has_terms
+from reviewloom.plans.copies import search_without_copies
+from reviewloom.plans.lineage import checkpoint
+from reviewloom.plans.ranking import SCORE_DECIMALS, by_score, top_per_group
+from reviewloom.plans.tiles import map_tiles
+
+# Cosines this close to each other are a tie.
+TIE_TOLERANCE = 1e-9
+
+_MATCHES = "review_id bigint, neighbor_id bigint, cosine double"
+# Small products are pooled into groups of about this many reviews, and so many probes are multiplied at a time.
+_BLOCK_ROWS = 256
+# A sort key is this many drawn terms, of this many bits each.
+_KEY_TERMS, _TERM_BITS = 4, 15
+_TERM_MASK = (1 << _TERM_BITS) - 1
+
+
+def _vectors(reviews: DataFrame, model: TermModel, *carried: str) -> DataFrame:
+    columns = sparse_indices("weights").alias("indices"), sparse_values("weights").alias("values")
+    return model.with_weights(reviews).where(has_terms()).select("review_id", *carried, *columns)
+
+
+def _best_in_tile(probes: pa.Table, candidates: pa.Table) -> pa.Table:
+    """Each probe's best candidate of the same product, and the near-ties that have a smaller id."""
+    candidates = candidates.sort_by("review_id")
+    probe_ids, candidate_ids = probes["review_id"].to_numpy(), candidates["review_id"].to_numpy()
+    products = np.union1d(probes["product_id"].to_numpy(), candidates["product_id"].to_numpy())
+
+    def block(rows: pa.Table) -> SparseBlock:
+        """Every product gets features of its own, so reviews of different products have cosine 0."""
+        plain, product = SparseBlock.of(rows), np.searchsorted(products, rows["product_id"].to_numpy())
+        return plain._replace(features=plain.features * len(products) + product[plain.owners()])
+
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    if len(probes) and len(candidates):
+        probe_block, index = block(probes), FeatureIndex(block(candidates))
+        for start in range(0, len(probes), _BLOCK_ROWS):
+            stop = start + _BLOCK_ROWS
+            cosines = index.dot(probe_block.rows(start, stop))
+            _, own_row, own_column = np.intersect1d(probe_ids[start:stop], candidate_ids, return_indices=True)
+            cosines[own_row, own_column] = 0
+            best = cosines.argmax(axis=1)
+            floor = np.maximum(cosines[np.arange(len(best)), best] - TIE_TOLERANCE, np.finfo(float).tiny)
+            row, column = np.divmod(np.flatnonzero(cosines >= floor[:, None]), index.n_rows)
+            row, column = row[column <= best[row]], column[column <= best[row]]
+            found.append((start + row, column, cosines[row, column]))
+    row, column, cosine = map(np.concatenate, zip(*found))
+    matched = probes.select(["review_id", "product_id"]).take(row)
+    return matched.append_column("neighbor_id", [candidate_ids[column]]).append_column("cosine", [cosine])
+
+
+def nearest_review_in_product(reviews: DataFrame, model: TermModel) -> DataFrame:
+    """``(review_id, product_id, neighbor_id, cosine)``: exactly the most similar other review of the same product.
+
+    Ties go to the smallest id, and a review that shares no term with another gives no row. A large product is
+    compared tile by tile across the cluster; the arithmetic still grows with the square of its distinct reviews.
+    """
+
+    def search(vectors: DataFrame, n_vectors: int) -> DataFrame:
+        pooled = vectors.withColumn("pool", F.pmod(F.xxhash64("product_id"), F.lit(n_vectors // _BLOCK_ROWS + 1)))
+        matches = map_tiles(pooled, pooled, ["pool"], "review_id", _best_in_tile, f"product_id bigint, {_MATCHES}")
+        return (
+            matches.withColumn("best", F.max("cosine").over(Window.partitionBy("review_id")))
+            .where(F.col("cosine") >= F.col("best") - TIE_TOLERANCE)
+            .groupBy("review_id", "product_id")
+            .agg(F.min("neighbor_id").alias("neighbor_id"), F.max("cosine").alias("cosine"))
+        )
+
+    vectors = _vectors(reviews.where(F.col("product_id").isNotNull()), model, "product_id")
+    return search_without_copies(vectors, "review_id", ["product_id", "indices", "values"], 1, search)
+
+
+def _add_sort_keys(
+    batches: Iterator[pa.RecordBatch], n_terms: int, n_orders: int, seed: int
+) -> Iterator[pa.RecordBatch]:
+    """Add ``sort_keys``, one per order. Each is a few terms, drawn with chances that follow their squared weights.
+
+    All reviews share the random numbers (weighted MinHash), so similar reviews tend to draw the same terms.
+    """
+    for batch in batches:
+        block, random = SparseBlock.of(batch), np.random.default_rng(seed)
+        slowness, labels = (block.values**-2).astype(np.float32), block.features & _TERM_MASK
+        keys = np.zeros((block.n_rows, n_orders), np.int64)
+        for order in np.repeat(np.arange(n_orders), _KEY_TERMS):
+            arrival = random.standard_exponential(n_terms, np.float32)[block.features] * slowness
+            # Positive floats sort like their bits, so one minimum finds both the first arrival and its term.
+            race = arrival.view(np.int32).astype(np.int64) << _TERM_BITS | labels
+            keys[:, order] = keys[:, order] << _TERM_BITS | np.minimum.reduceat(race, block.offsets[:-1]) & _TERM_MASK
+        yield batch.append_column("sort_keys", as_lists(keys))
+
+
+def _match_nearby(
+    batches: Iterator[pa.RecordBatch], reach: int, min_cosine: float, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Each row's best ``k`` matches in a stretch of rows that extends ``reach`` places or more to either side."""
+    floor = min_cosine - 0.5 * 10.0**-SCORE_DECIMALS
+    for batch in batches:
+        block, ids, found = SparseBlock.of(batch), batch["review_id"].to_numpy(), []
+        for start in range(0, len(ids), 4 * reach):
+            first, stop = max(0, start - reach), start + 4 * reach
+            cosines = FeatureIndex(block.rows(first, stop + reach)).dot(block.rows(start, stop))
+            np.fill_diagonal(cosines[:, start - first :], 0)
+            row, column = np.nonzero(cosines >= floor)
+            found.append((start + row, cosines[row, column], ids[first + column]))
+        row, cosine, neighbor = map(np.concatenate, zip(*found))
+        best = best_per_row(row, cosine, neighbor, k)
+        yield pa.record_batch({"review_id": ids[row[best]], "neighbor_id": neighbor[best], "cosine": cosine[best]})
+
+
+def approx_similar_reviews(
+    reviews: DataFrame,
+    model: TermModel,
+    min_cosine: float = 0.7,
+    k: int = 5,
+    n_orders: int = 16,
+    reach: int = 32,
+    seed: int = 42,
+) -> DataFrame:
+    """``(review_id, neighbor_id, cosine)``: up to ``k`` reviews of any product with at least ``min_cosine``.
+
+    The corpus is sorted in ``n_orders`` random orders that put similar reviews close together, and each review is
+    compared with its surroundings. The work is linear, and range partitioning splits even the densest region evenly.
+    Cosines are exact, but neighbours can be missed; more orders miss fewer.
+    """
+    if min_cosine <= 0:
+        raise ValueError("min_cosine must be above 0.")
+    add_keys = partial(_add_sort_keys, n_terms=model.size, n_orders=n_orders, seed=seed)
+    match = partial(_match_nearby, reach=reach, min_cosine=min_cosine, k=k)
+
+    def search(vectors: DataFrame, _: int) -> DataFrame:
+        keyed = checkpoint(vectors.mapInArrow(add_keys, f"{vectors.schema.toDDL()}, sort_keys array<bigint>"))
+        position = ["order", "sort_key", "review_id"]
+        matches = (
+            keyed.select(*vectors.columns, F.posexplode("sort_keys").alias("order", "sort_key"))
+            .repartitionByRange(*position)
+            .sortWithinPartitions(*position)
+            .select(*vectors.columns)
+            .mapInArrow(match, _MATCHES)
+            .groupBy("review_id", "neighbor_id")
+            .agg(F.max("cosine").alias("cosine"))
+        )
+        return top_per_group(matches, ["review_id"], k, [by_score("cosine"), "neighbor_id"]).drop("rank")
+
+    return search_without_copies(_vectors(reviews, model), "review_id", ["indices", "values"], k, search)

@@ -1,0 +1,100 @@
+"""A division of vector space into cells around sampled centres, which tells a search where to look."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from numpy.typing import ArrayLike
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reviewloom.operators.reviews import sample_rows
+from reviewloom.plans.ranking import SCORE_DECIMALS
+from reviewloom.plans.settings import TILE_ROWS
+
+# The centres are broadcast, so their number is capped. Cells that grow too large are split into tiles.
+MIN_CELLS, MAX_CELLS = 16, 4096
+_PROBES_AT_A_TIME = 1024
+_SLACK = 1e-6
+
+
+def unit_rows(vectors: ArrayLike) -> np.ndarray:
+    """Vectors of one length as the rows of a double-precision matrix, each scaled to length 1."""
+    matrix = np.asarray(vectors, np.float64)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def nearest_first(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each unit vector, all cells from the nearest to the farthest."""
+    return np.argsort(-(vectors @ centres.T).round(SCORE_DECIMALS), axis=1, kind="stable")
+
+
+def _home(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (vectors @ centres.T).round(SCORE_DECIMALS).argmax(axis=1)
+
+
+def _within_reach(vectors: np.ndarray, centres: np.ndarray, floors: np.ndarray) -> list[np.ndarray]:
+    """The other cells that could hold a vector with a cosine of at least the floor.
+
+    A cell lies wholly beyond the plane halfway between its centre and the home centre, so it is out of reach if that
+    plane is farther away than the floor allows.
+    """
+    rows, home, closeness = np.arange(len(vectors)), _home(vectors, centres), vectors @ centres.T
+    lead = closeness[rows, home, None] - closeness
+    separation = np.sqrt(np.maximum(0, 2 - 2 * centres[home] @ centres.T))
+    reachable = lead <= separation * np.sqrt(2 - 2 * floors[:, None] + _SLACK) + _SLACK
+    reachable[rows, home] = False
+    return [np.flatnonzero(row) for row in reachable]
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Centres by vector length. Vectors of a length without centres all share cell 0.
+
+    The methods give expressions over the column ``embedding``.
+    """
+
+    centres: Broadcast
+
+    @classmethod
+    def choose(cls, vectors: DataFrame, n_vectors: int, seed: int) -> Cells:
+        """Draw centres from the vectors, leaving out those whose cell would be empty."""
+        spark = vectors.sparkSession
+        n_cells = min(MAX_CELLS, max(MIN_CELLS, 4 * n_vectors // TILE_ROWS.read(spark)))
+        chosen = [row.embedding for row in sample_rows(vectors, n_cells, seed, "vec_id", n_vectors).collect()]
+        centres = {}
+        for length in set(map(len, chosen)):
+            matrix = unit_rows([vector for vector in chosen if len(vector) == length])
+            centres[length] = matrix[_home(matrix, matrix) == np.arange(len(matrix))]
+        return cls(spark.sparkContext.broadcast(centres))
+
+    def _pick(self, choice: Callable[..., Iterable], lone_cell: list[int], floor: Column | None = None) -> Column:
+        shared = self.centres
+
+        @F.pandas_udf("array<int>")
+        def cells(vectors: pd.Series, floors: pd.Series) -> pd.Series:
+            chosen = [lone_cell] * len(vectors)
+            for (length, _), part in vectors.groupby([vectors.map(len), vectors.index // _PROBES_AT_A_TIME]):
+                if length in shared.value:
+                    picks = choice(unit_rows(list(part)), shared.value[length], floors[part.index].to_numpy())
+                    for row, pick in zip(part.index, picks):
+                        chosen[row] = pick
+            return pd.Series(chosen, dtype=object)
+
+        return cells("embedding", F.lit(-1.0) if floor is None else floor)
+
+    def home(self) -> Column:
+        """The cell that the vector belongs to."""
+        return self._pick(lambda vectors, centres, _: _home(vectors, centres)[:, None], [0])[0]
+
+    def nearest(self, n: int) -> Column:
+        """The ``n`` cells nearest to the vector."""
+        return self._pick(lambda vectors, centres, _: nearest_first(vectors, centres)[:, :n].copy(), [0])
+
+    def within_reach(self, floor: Column) -> Column:
+        """Every cell but the vector's own in which a cosine of ``floor`` or more is possible."""
+        return self._pick(_within_reach, [], floor)
