@@ -7,6 +7,7 @@ length is safe.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -27,17 +28,23 @@ ABBREVIATIONS = ("mr", "mrs", "ms", "dr", "st", "vs", "approx", "oz", "lb", "lbs
 # Quotes and brackets that stay with the sentence they close.
 CLOSER = "['\"\u2019\u201d)]"
 
+# Spelled out because the JVM tests listed characters with a bit set, which is many times faster than a union of ranges.
+_ALPHANUMERIC = f"[{string.ascii_lowercase}{string.digits}]"
+_SPECIAL = f"[^{string.ascii_letters}{string.digits}.,!?]"
+
 _LINK = rf"(?:http|www\.){NON_SPACE}+"
 # An opening bracket that is never closed is matched to the end and put back, so that the text is scanned only once.
 _MARKUP = r"<[^>]++>|(<[^>]*+\z)"
 # A lone space is left alone: replacing it with itself would be most of the work.
-_SPECIAL_RUN = r"[^A-Za-z0-9.,!?](?:[^A-Za-z0-9.,!?]++|(?<! ))"
+_SPECIAL_RUN = rf"{_SPECIAL}(?:{_SPECIAL}++|(?<! ))"
+
+_JOINT = rf"\.{_ALPHANUMERIC}|,[0-9]"
+_TOKEN = rf"{_ALPHANUMERIC}++(?:(?:{_JOINT}){_ALPHANUMERIC}*+)*+|\.{{2,}}|[.,!?]"
+_ALPHABETIC_TOKEN = rf"(?<!{_ALPHANUMERIC})(?<!{_ALPHANUMERIC}\.)[a-z]++(?![0-9]|{_JOINT})"
+_TERM = rf"{_ALPHANUMERIC}{{2,}}"
 
-_TOKEN = r"[a-z0-9]++(?:(?:\.[a-z0-9]|,[0-9])[a-z0-9]*+)*+|\.{2,}|[.,!?]"
-_ALPHABETIC_TOKEN = r"(?<![a-z0-9])(?<![a-z0-9]\.)[a-z]++(?![0-9]|\.[a-z0-9]|,[0-9])"
-_TERM = r"[a-z0-9]{2,}"
-_WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
-_CASED_TOKEN = rf"{_WORD_CHARACTER}++(?:(?:[.'\u2019-]|,(?=[0-9])){_WORD_CHARACTER}++)*+|\.{{2,}}|{NON_SPACE}"
+_WORD_RUN = r"(?:\p{L}++|\p{N}++|\p{M}++)++"
+_CASED_TOKEN = rf"{_WORD_RUN}(?:(?:[.'-]|’|,(?=[0-9])){_WORD_RUN})*+|\.{{2,}}|{NON_SPACE}"
 
 
 def any_of(words: Iterable[str]) -> str:
@@ -58,7 +65,7 @@ def clean(text: Column | str) -> Column:
 
 
 def _split_fused_words(cleaned: Column | str) -> Column:
-    return F.regexp_replace(cleaned, rf"(?<![a-z0-9])(?={any_of(FUSED_WORDS)}(?![a-z0-9]))...", "$0 ")
+    return F.regexp_replace(cleaned, rf"(?<!{_ALPHANUMERIC})(?={any_of(FUSED_WORDS)}(?!{_ALPHANUMERIC}))...", "$0 ")
 
 
 def tokens(cleaned: Column | str) -> Column:

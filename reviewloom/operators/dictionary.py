@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.functions.arrays import or_empty
+from reviewloom.functions.arrays import literal_map, or_empty
 from reviewloom.plans.ranking import top_per_group
 
 # Word classes in the order in which their senses are listed: noun, verb, adjective, adverb.
@@ -32,23 +32,17 @@ def word_forms(entries: DataFrame, exceptions: DataFrame, classes: Sequence[str]
 
     A word leads to itself (order 0), and then to its listed exceptions or, if it has none, to its suffix rewrites.
     """
-    lemma, pos = F.col("lemma"), F.col("pos")
-    forms = [F.struct(lemma.alias("word"), F.lit(0).alias("form_order"))]
-    for word_class in classes:
-        for order, rewrite in enumerate(SUFFIX_REWRITES.get(word_class, "").split(), start=1):
-            inflected, base = rewrite.split("/")
-            word = F.concat(F.left(lemma, F.length(lemma) - len(base)), F.lit(inflected))
-            applies = (pos == word_class) & lemma.endswith(base)
-            forms.append(F.struct(F.when(applies, word).alias("word"), F.lit(order).alias("form_order")))
-
-    entries = entries.where(pos.isin(*classes))
+    entries = entries.where(F.col("pos").isin(*classes))
     listed = exceptions.select(F.col("form").alias("word"), "pos", "lemma")
+    rewrites = F.split(F.concat_ws(" ", F.lit("/"), literal_map(SUFFIX_REWRITES)[F.col("pos")]), " ")
+    lemma, inflected, base = F.col("lemma"), F.split("rewrite", "/")[0], F.split("rewrite", "/")[1]
     regular = (
-        entries.select("*", F.inline(F.array(*forms)))
-        .where(F.col("word").isNotNull())
+        entries.select("*", F.posexplode(rewrites).alias("form_order", "rewrite"))
+        .where(lemma.endswith(base))
+        .withColumn("word", F.concat(F.left(lemma, F.length(lemma) - F.length(base)), inflected))
         .withColumn("rewritten", F.col("form_order") > 0)
         .join(listed.select("word", "pos", F.lit(True).alias("rewritten")), ["word", "pos", "rewritten"], "anti")
-        .drop("rewritten")
+        .drop("rewrite", "rewritten")
     )
     return regular.unionByName(entries.join(listed, ["lemma", "pos"]).withColumn("form_order", F.lit(1)))
 

@@ -90,11 +90,11 @@ def with_lemmatized(reviews: DataFrame, stops: StopList, lemmas: Lookup) -> Data
     if "lemmatized" in worded.columns:
         return worded
     entries = F.arrays_zip(F.col("tokens_sw").alias("word"), F.array(F.struct(*worded.columns)).alias("review"))
-    words = worded.select("review_id", F.posexplode(entries).alias("pos", "entry")).select("review_id", "pos", "entry.*")
+    words = worded.select("review_id", F.posexplode(entries).alias("pos", "entry"))
     return (
-        with_lemma(words, lemmas)
+        with_lemma(words.select("review_id", "pos", "entry.*"), lemmas)
         .groupBy("review_id")
-        .agg(F.first("review", ignorenulls=True).alias("review"), collect_in_order("lemma", "pos").alias("lemmas"))
+        .agg(F.collect_list("review")[0].alias("review"), collect_in_order("lemma", "pos").alias("lemmas"))
         .select("review.*", F.array_compact("lemmas").alias("lemmatized"))
     )
 

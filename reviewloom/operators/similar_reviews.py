@@ -109,12 +109,13 @@ def _match_nearby(
     """Each row's best ``k`` matches in a stretch of rows that extends ``reach`` places or more to either side."""
     floor = min_cosine - 0.5 * 10.0**-SCORE_DECIMALS
     for batch in batches:
-        block, ids, found = SparseBlock.of(batch), batch["review_id"].to_numpy(), []
+        block, found = SparseBlock.of(batch), []
+        ids, orders = batch["review_id"].to_numpy(), batch["order"].to_numpy()
         for start in range(0, len(ids), 4 * reach):
             first, stop = max(0, start - reach), start + 4 * reach
             cosines = FeatureIndex(block.rows(first, stop + reach)).dot(block.rows(start, stop))
             np.fill_diagonal(cosines[:, start - first :], 0)
-            row, column = np.nonzero(cosines >= floor)
+            row, column = np.nonzero((cosines >= floor) & (orders[start:stop, None] == orders[first : stop + reach]))
             found.append((start + row, cosines[row, column], ids[first + column]))
         row, cosine, neighbor = map(np.concatenate, zip(*found))
         best = best_per_row(row, cosine, neighbor, k)
@@ -148,7 +149,7 @@ def approx_similar_reviews(
             keyed.select(*vectors.columns, F.posexplode("sort_keys").alias("order", "sort_key"))
             .repartitionByRange(*position)
             .sortWithinPartitions(*position)
-            .select(*vectors.columns)
+            .drop("sort_key")
             .mapInArrow(match, _MATCHES)
             .groupBy("review_id", "neighbor_id")
             .agg(F.max("cosine").alias("cosine"))

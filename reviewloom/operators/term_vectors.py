@@ -33,6 +33,8 @@ UNIGRAMS_AND_BIGRAMS = (1, 2)
 
 # A term that every review is given, so that counting terms also counts the reviews.
 _EVERY_REVIEW = ""
+# MLlib refuses an empty vocabulary, so this term, which no cleaned text holds, stands in for one.
+_NO_TERM = "<none>"
 
 
 def entries(vector: str = "weights", value: str = "weight") -> Column:
@@ -129,7 +131,8 @@ class TermModel:
     def _counter(self) -> CountVectorizerModel:
         """Like ``CountVectorizerModel.from_vocabulary``, but the terms reach the JVM in one call, not one each."""
         jvm = self.vocabulary.sparkSession._jvm
-        terms = jvm.org.apache.commons.lang3.StringUtils.split("\n".join(row.term for row in self._entries), "\n")
+        lines = "\n".join(row.term for row in self._entries) or _NO_TERM
+        terms = jvm.org.apache.commons.lang3.StringUtils.split(lines, "\n")
         counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
         return counter.setInputCol("_terms").setOutputCol("_counts")
 
@@ -143,7 +146,7 @@ class TermModel:
 
     def with_weights(self, reviews: DataFrame) -> DataFrame:
         """Add ``weights``: the review's sparse TF-IDF vector, of length 1 unless it has no vocabulary term."""
-        idf = Vectors.dense([row.idf for row in self._entries])
+        idf = Vectors.dense([row.idf for row in self._entries] or [0.0])
         scale = ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_raw")
         unit = Normalizer(inputCol="_raw", outputCol="_unit").transform(scale.transform(self._counted(reviews)))
         return with_column_once(unit, "weights", F.col("_unit")).select(*reviews.columns, "weights")

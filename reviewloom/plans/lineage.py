@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -36,10 +36,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_sum(df: DataFrame, value: Column) -> tuple[DataFrame, int]:
-    """Checkpoint the rows, and add up ``value`` over them in the same pass."""
-    observation = Observation()
-    stored = checkpoint(df.observe(observation, F.sum(value.cast("long")).alias("total")))
-    return stored, observation.get["total"] or 0
+    """Checkpoint the rows, and add up ``value`` over them in the same pass.
+
+    The metric is read by name, because in Spark 4.1 an ``Observation`` object leaves its session unserialisable, which
+    breaks MLlib's binary classifiers.
+    """
+    observed = df.observe("total", F.coalesce(F.sum(value.cast("long")), F.lit(0)).alias("total"))
+    stored = checkpoint(observed)
+    return stored, observed._jdf.queryExecution().observedMetrics().apply("total").getLong(0)
 
 
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:

@@ -59,24 +59,23 @@ class Lookup:
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that spreads each common key of ``rows`` over as many tasks as its count calls for.
+    """A shuffle join that first counts the keys of ``rows``, and spreads each common key over as many tasks as it needs.
 
-    Only the table rows of those keys are copied. The salt is a hash of the row, so a retried task repeats it.
+    Only the table rows of those keys are copied. The salt is a hash of the row, so a retried task repeats it. If
+    ``rows`` has few keys, the table rows that none of them asks for are not shuffled at all.
     """
-    key_hash = F.xxhash64(*keys)
-    hot_keys = checkpoint(
-        rows.groupBy(key_hash.alias("_key_hash"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_KEY.read(rows.sparkSession)).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
+    spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
+    salts_needed = F.ceil(F.count("*") / ROWS_PER_KEY.read(spark)).alias("_salts")
+    used_keys, n_used = checkpoint_and_sum(rows.groupBy(key_hash.alias("_key_hash")).agg(salts_needed), F.lit(1))
+    hot_keys = used_keys.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), "_key_hash").limit(MAX_HOT_KEYS)
+    if n_used * 2 * _SLOT_BYTES <= BROADCAST_BYTES.read(spark):
+        table = table.join(F.broadcast(used_keys), key_hash == F.col("_key_hash"), "semi")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
+    salts = F.coalesce("_salts", F.lit(1))
     left = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
     right = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -58,9 +58,5 @@ def with_total_before(df: DataFrame, name: str, value: Column, order: Order, gro
     chunk = [*groups, "chunk"]
     totals = df.groupBy(*chunk).agg(F.sum(value).alias("_total"))
     offsets = totals.select(*chunk, total_before(F.col("_total"), groups, ["chunk"]).alias("_offset"))
-    return (
-        Lookup.of(offsets)
-        .join(df, chunk)
-        .withColumn(name, F.col("_offset") + total_before(value, chunk, order))
-        .drop("_offset", "chunk")
-    )
+    total = F.col("_offset") + total_before(value, chunk, order)
+    return Lookup.of(offsets).join(df, chunk).select(*df.drop("chunk").columns, total.alias(name))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.operators.reviews import drop_null_text
 from reviewloom.plans.lineage import spread
+from reviewloom.sources import storage
 from reviewloom.sources.word_lists import WORD_LIST_SCHEMAS, WordLists
 
 _REVIEW_COLUMNS = (
@@ -40,6 +41,9 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
+    def has(self, name: str) -> bool:
+        return storage.exists(self.spark, self.path(name))
+
     def table(self, name: str) -> DataFrame:
         """The table with the columns that the library knows."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))

@@ -17,7 +17,7 @@ from reviewloom.plans.lookup import Lookup
 from reviewloom.plans.settings import LINES_PER_CHUNK
 from reviewloom.sources import storage
 
-_CHUNK = ["file_id", "chunk"]
+_CHUNK = ["file", "split", "chunk"]
 _ASSUMPTIONS = {"outside": False, "inside": True}
 
 
@@ -35,29 +35,8 @@ def _export_name(spark: SparkSession, path: str, file: Column) -> Column:
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_id, line_no, line)`` for every physical line. A split's lines follow those of the splits before it."""
-    scanned = checkpoint(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-    )
-    lines_before = F.sum("n").over(Window.partitionBy("file_id").orderBy("file", "split")) - F.col("n")
-    splits = (
-        scanned.groupBy("file", "split")
-        .agg(F.count("*").alias("n"), F.min("serial").alias("first_serial"))
-        .withColumn("file_id", export_id(_export_name(spark, path, F.col("file"))))
-        .select("file", "split", "file_id", (lines_before - F.col("first_serial")).alias("shift"))
-    )
-    line_no = F.col("serial") + F.col("shift")
-    return Lookup.of(splits).join(scanned, ["file", "split"]).select("file_id", line_no.alias("line_no"), "line")
-
-
-def _earlier(partition: list[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier(partition: list[str], order: list[str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _with_quote_state(rows: DataFrame, earlier: WindowSpec) -> DataFrame:
@@ -80,37 +59,54 @@ def _either(starts_inside: Column, prefix: str) -> Column:
     return F.when(starts_inside, F.col(f"{prefix}_inside")).otherwise(F.col(f"{prefix}_outside"))
 
 
-def _scan_chunks(lines: DataFrame) -> DataFrame:
-    """Per line and assumption about its chunk: where its record starts, if in this chunk, and the state after it."""
-    chunked = lines.select(
-        "*",
-        F.floor(F.col("line_no") / LINES_PER_CHUNK.read(lines.sparkSession)).alias("chunk"),
-        *[ends_inside_quotes(F.col("line"), inside).alias(f"after_{case}") for case, inside in _ASSUMPTIONS.items()],
+def _scan_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """Every physical line with its chunk and a ``serial`` number that rises by one within the chunk.
+
+    For each assumption about the chunk, a line also gets the serial at which its record starts, if that is in the
+    chunk, and the state after it.
+    """
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        *[ends_inside_quotes(F.col("value"), inside).alias(f"after_{case}") for case, inside in _ASSUMPTIONS.items()],
     )
-    in_chunk, outcomes = _earlier(_CHUNK, "line_no"), []
+    chunked = lines.withColumn("chunk", F.col("serial") - F.col("serial") % LINES_PER_CHUNK.read(spark))
+    in_chunk, outcomes = _earlier(_CHUNK, ["serial"]), []
     for case in _ASSUMPTIONS:
         continues = F.col(f"continues_{case}")
-        own_start = F.when(~continues, F.col("line_no"))
+        own_start = F.when(~continues, F.col("serial"))
         outcomes.append(F.coalesce(own_start, F.max(own_start).over(in_chunk)).alias(f"start_{case}"))
         outcomes.append(_either(continues, "after").alias(f"after_{case}"))
-    return checkpoint(_with_quote_state(chunked, in_chunk).select(*_CHUNK, "line_no", "line", *outcomes))
+    return checkpoint(_with_quote_state(chunked, in_chunk).select(*_CHUNK, "serial", "line", *outcomes))
 
 
-def _with_record_start(lines: DataFrame) -> DataFrame:
-    """Add ``start``, the number of the line on which each line's record begins, and whether the record ``goes_on``."""
-    scanned = _scan_chunks(lines)
+def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_id, line_no, line, start, goes_on)``: on which line each line's record starts, and if it goes on."""
+    scanned = _scan_chunks(spark, path)
     outcomes = [f"{part}_{case}" for part in ("start", "after") for case in _ASSUMPTIONS]
-    chunk_ends = scanned.groupBy(*_CHUNK).agg(*[F.max_by(name, "line_no").alias(name) for name in outcomes])
+    chunk_ends = scanned.groupBy(*_CHUNK).agg(
+        export_id(_export_name(spark, path, F.col("file"))).alias("file_id"),
+        F.count("*").alias("n_lines"),
+        F.min("serial").alias("first_serial"),
+        *[F.max_by(name, "serial").alias(name) for name in outcomes],
+    )
 
-    in_file, starts_inside = _earlier(["file_id"], "chunk"), F.col("continues_outside")
-    start = _either(starts_inside, "start")
-    chunks = _with_quote_state(chunk_ends, in_file).select(
-        *_CHUNK, starts_inside, F.max(start).over(in_file).alias("earlier_start")
+    in_file, starts_inside, shift = _earlier(["file_id"], _CHUNK), F.col("continues_outside"), F.col("shift")
+    start = _either(starts_inside, "start") + shift
+    chunks = (
+        _with_quote_state(chunk_ends, in_file)
+        .withColumn("shift", F.coalesce(F.sum("n_lines").over(in_file), F.lit(0)) - F.col("first_serial"))
+        .select(*_CHUNK, "file_id", shift, starts_inside, F.max(start).over(in_file).alias("earlier_start"))
     )
-    return (
-        Lookup.of(chunks)
-        .join(scanned, _CHUNK)
-        .withColumns({"start": F.coalesce(start, "earlier_start"), "goes_on": _either(starts_inside, "after")})
+    lines = Lookup.of(chunks).join(scanned, _CHUNK)
+    return lines.select(
+        "file_id",
+        (F.col("serial") + shift).alias("line_no"),
+        "line",
+        F.coalesce(start, "earlier_start").alias("start"),
+        _either(starts_inside, "after").alias("goes_on"),
     )
 
 
@@ -121,7 +117,7 @@ def read_export_files(spark: SparkSession, path: str, crlf: bool = False) -> Dat
     follow each other in name order. Set ``crlf`` if records end with a carriage return before the line feed.
     """
     storage.require_input(spark, path, "review exports")
-    lines = _with_record_start(_numbered_lines(spark, path))
+    lines = _placed_lines(spark, path)
     is_whole = (F.col("start") == F.col("line_no")) & ~F.col("goes_on")
     whole = lines.where(is_whole).select("file_id", "start", "line")
     pieces = lines.where(~is_whole).groupBy("file_id", "start")
