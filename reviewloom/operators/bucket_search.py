@@ -1,0 +1,87 @@
+"""Finding each sparse vector's best matches among the vectors that share a bucket with it.
+
+Rows are ``(review_id, indices, values, bucket)``. A probe may also have a ``floor``, below which matches are of no
+interest. Both sides may have a ``reach``, such that the product of two reaches bounds any cosine of interest in this
+bucket; candidates that cannot reach a probe's floor are then never multiplied.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reviewloom.operators.blocks import SLACK, Matches, SparseBlock, shortlist
+from reviewloom.plans.settings import TILE_ROWS
+from reviewloom.plans.tiles import map_tiles, tasks_for
+
+MATCHES = "review_id bigint, neighbor_id bigint, cosine double"
+_PROBES_AT_A_TIME = 256
+# The lowest floor that a cosine of 0 does not reach, even with the slack.
+_ABOVE_ZERO = np.nextafter(SLACK, 1)
+
+Choice = Callable[[Matches], Matches]
+
+
+def _in_bucket_order(rows: pa.Table, buckets: np.ndarray, level: np.ndarray) -> tuple[pa.Table, np.ndarray]:
+    """The rows by bucket and then by falling ``level``, and the number that they are sorted by."""
+    places = 2 * np.searchsorted(buckets, rows["bucket"].to_numpy()) + 1 - level.clip(0, 1)
+    order = np.argsort(places)
+    return rows.take(order), places[order]
+
+
+def _blocks(firsts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[slice, slice]]:
+    """Runs of probes whose stretches of candidates start close together, each with the stretch that covers them."""
+    start = 0
+    while start < len(firsts):
+        end = min(start + _PROBES_AT_A_TIME, np.searchsorted(firsts, firsts[start] + _PROBES_AT_A_TIME // 2))
+        if (stop := stops[start:end].max()) > firsts[start]:
+            yield slice(start, end), slice(firsts[start], stop)
+        start = end
+
+
+def _compare(probes: pa.Table, candidates: pa.Table, k: int, choose: Choice) -> pa.Table:
+    """Both sides are sorted so that the candidates which a probe needs are one stretch of rows."""
+    buckets = np.union1d(probes["bucket"].to_numpy(), candidates["bucket"].to_numpy())
+    needed = (probes["floor"].to_numpy() - SLACK) / probes["reach"].to_numpy()
+    probes, wanted = _in_bucket_order(probes, buckets, needed)
+    candidates, offered = _in_bucket_order(candidates, buckets, candidates["reach"].to_numpy())
+    probe_buckets, candidate_buckets = wanted // 2, offered // 2
+    firsts, stops = np.searchsorted(candidate_buckets, probe_buckets), np.searchsorted(offered, wanted, side="right")
+
+    left, right = SparseBlock.of(probes), SparseBlock.of(candidates)
+    probe_ids, candidate_ids = probes["review_id"].to_numpy(), candidates["review_id"].to_numpy()
+    floors, found = probes["floor"].to_numpy().clip(min=_ABOVE_ZERO), []
+    for block, stretch in _blocks(firsts, stops):
+        cosines = left.rows(block).dot(right.rows(stretch))
+        cosines[probe_buckets[block, None] != candidate_buckets[stretch]] = 0
+        found.append(choose(shortlist(cosines, probe_ids[block], candidate_ids[stretch], floors[block], k)))
+    return Matches.concatenate(found).to_arrow("review_id")
+
+
+def _prepared(rows: DataFrame, n_pools: int) -> DataFrame:
+    """Fill in the optional columns, and pool the buckets so that small ones are handled many at a time."""
+    defaults = {"floor": 0.0, "reach": 1.0}
+    missing = {name: F.lit(None).cast("double") for name in defaults if name not in rows.columns}
+    filled = rows.withColumns(missing).fillna(defaults).withColumn("pool", F.pmod(F.xxhash64("bucket"), F.lit(n_pools)))
+    return filled.select("review_id", "indices", "values", "bucket", "pool", *defaults)
+
+
+def _n_pools(rows: DataFrame, n_rows: int) -> int:
+    return 2 * n_rows // TILE_ROWS.read(rows.sparkSession) + 1
+
+
+def search_small_buckets(rows: DataFrame, n_rows: int, k: int, choose: Choice) -> DataFrame:
+    """``MATCHES`` among about ``n_rows`` rows whose buckets are known to be of bounded size. One shuffle."""
+    n_pools = _n_pools(rows, n_rows)
+    pools = _prepared(rows, n_pools).repartition(tasks_for(rows.sparkSession, n_pools), "pool").groupBy("pool")
+    return pools.applyInArrow(lambda pool: _compare(pool, pool, k, choose), MATCHES)
+
+
+def search_buckets(probes: DataFrame, candidates: DataFrame, n_rows: int, k: int, choose: Choice) -> DataFrame:
+    """``MATCHES`` of the probes among about ``n_rows`` candidates, in buckets of any size."""
+    sides = [_prepared(side, _n_pools(candidates, n_rows)) for side in (probes, candidates)]
+    return map_tiles(*sides, ["pool"], "review_id", lambda left, right: _compare(left, right, k, choose), MATCHES)

@@ -15,56 +15,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.vectors import has_direction
-from reviewloom.operators.blocks import best_per_row
+from reviewloom.operators.blocks import Matches, shortlist
 from reviewloom.operators.reviews import sample_rows
-from reviewloom.operators.vector_cells import Cells, nearest_first, unit_rows
+from reviewloom.operators.vector_cells import MAX_CELLS, Cells, unit_rows
 from reviewloom.plans.copies import search_without_copies
 from reviewloom.plans.lineage import checkpoint
-from reviewloom.plans.ranking import SCORE_DECIMALS, by_score, top_per_group
+from reviewloom.plans.ranking import by_score, top_per_group
 from reviewloom.plans.tiles import map_tiles
 
 # How many vectors are searched exactly to learn how far an approximate search must look.
 N_PILOTS = 256
 
 _MATCHES = "vec_id bigint, neighbor_id bigint, cosine double"
-_BLOCK_ROWS = 256
-_SLACK = 2 * 10.0**-SCORE_DECIMALS
+_PROBES_AT_A_TIME = 256
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _matrix(rows: pa.Table) -> np.ndarray:
     return unit_rows(pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1))
 
 
-def _closest(probes: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int) -> list[np.ndarray]:
-    """The probe row, candidate row and cosine of each probe's best ``k`` candidates that reach its ``floor``."""
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+def _closest(probes: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """Each probe's best ``k`` candidates that reach its ``floor``. Sorting makes the arithmetic repeatable."""
+    found = []
     if len(probes) and len(candidates):
-        left, right, floors = _matrix(probes), _matrix(candidates), probes["floor"].to_numpy()
-        probe_ids, candidate_ids = probes["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-        for start in range(0, len(left), _BLOCK_ROWS):
-            cosines, floor = left[start : start + _BLOCK_ROWS] @ right.T, floors[start : start + _BLOCK_ROWS]
-            if len(right) > k:
-                # The best of each of k + 1 disjoint parts are k + 1 good candidates, of which one may be the probe.
-                bests = [part.max(axis=1) for part in np.array_split(cosines, k + 1, axis=1)]
-                floor = np.maximum(floor, np.min(bests, axis=0))
-            row, column = np.divmod(np.flatnonzero(cosines >= floor[:, None] - _SLACK), len(right))
-            is_other = probe_ids[start + row] != candidate_ids[column]
-            row, column = row[is_other], column[is_other]
-            best = best_per_row(row, cosines[row, column], candidate_ids[column], k)
-            found.append((start + row[best], column[best], cosines[row[best], column[best]]))
-    return [np.concatenate(parts) for parts in zip(*found)]
+        probes, candidates = probes.sort_by("vec_id"), candidates.sort_by("vec_id")
+        matrix, ids = _matrix(candidates), candidates["vec_id"].to_numpy()
+        for start in range(0, len(probes), _PROBES_AT_A_TIME):
+            block = probes.slice(start, _PROBES_AT_A_TIME)
+            cosines = _matrix(block) @ matrix.T
+            found.append(shortlist(cosines, block["vec_id"].to_numpy(), ids, block["floor"].to_numpy(), k).best(k))
+    return Matches.concatenate(found).to_arrow("vec_id")
 
 
 def _search_cells(probes: DataFrame, placed: DataFrame, k: int) -> DataFrame:
     """Each probe's best ``k`` vectors per tile of the ``cell`` that it is sent to."""
-
-    def compare(probe_rows: pa.Table, candidate_rows: pa.Table) -> pa.Table:
-        probe_rows, candidate_rows = probe_rows.sort_by("vec_id"), candidate_rows.sort_by("vec_id")
-        row, column, cosine = _closest(probe_rows, candidate_rows, k)
-        ids = {"vec_id": probe_rows["vec_id"].take(row), "neighbor_id": candidate_rows["vec_id"].take(column)}
-        return pa.table({**ids, "cosine": cosine})
-
-    return map_tiles(probes, placed, ["length", "cell"], "vec_id", compare, _MATCHES)
+    return map_tiles(probes, placed, ["length", "cell"], "vec_id", lambda a, b: _closest(a, b, k), _MATCHES)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
@@ -102,22 +87,21 @@ def nearest_vectors(embeddings: DataFrame, k: int = 5, seed: int = 42) -> DataFr
 
 
 def _cells_needed(placed: DataFrame, pilots: DataFrame, cells: Cells, k: int, recall: float) -> int:
-    """How many of a vector's nearest cells hold the share ``recall`` of the pilots' true neighbours. One scan."""
-    pilot_rows, centres = pilots.withColumn("floor", F.lit(-1.0)).toArrow(), cells.centres
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for length, matrix in centres.value.items():
-                probes, others = (rows.filter(pc.equal(rows["length"], length)) for rows in (pilot_rows, batch))
-                row, column, cosine = _closest(probes, others, k)
-                if len(row):
-                    places = nearest_first(_matrix(probes), matrix).argsort(axis=1)
-                    n_cells = places[row, others["cell"].to_numpy()[column]] + 1
-                    ids = {"vec_id": probes["vec_id"].to_numpy()[row], "neighbor_id": others["vec_id"].take(column)}
-                    yield pa.record_batch({**ids, "cosine": cosine, "n_cells": n_cells})
-
-    neighbors = _best(placed.mapInArrow(measure, f"{_MATCHES}, n_cells bigint"), k)
-    return neighbors.agg(F.ceil(F.percentile("n_cells", recall))).first()[0] or 1
+    """How many of a vector's nearest cells hold the share ``recall`` of the pilots' true neighbours."""
+    pilot_rows = pilots.withColumn("floor", F.lit(-1.0)).toArrow()
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(pa.table, batches):
+            for length in pilot_rows["length"].unique():
+                same_length = pc.field("length") == length
+                matches = _closest(pilot_rows.filter(same_length), batch.filter(same_length), k)
+                cell = batch["cell"].take(pc.index_in(matches["neighbor_id"], batch["vec_id"]))
+                yield from matches.append_column("cell", cell).to_batches()
+
+    neighbors = _best(placed.mapInArrow(scan, f"{_MATCHES}, cell int"), k)
+    routes = pilots.select("vec_id", cells.nearest(MAX_CELLS).alias("route"))
+    n_cells = F.percentile(F.array_position("route", F.col("cell")), recall)
+    return neighbors.join(routes, "vec_id").agg(F.ceil(n_cells)).first()[0] or 1
 
 
 def approx_nearest_vectors(embeddings: DataFrame, k: int = 5, recall: float = 0.75, seed: int = 42) -> DataFrame:

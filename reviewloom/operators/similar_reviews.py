@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -11,22 +12,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.functions.vectors import sparse_indices, sparse_values
-from reviewloom.operators.blocks import FeatureIndex, SparseBlock, as_lists, best_per_row
+from reviewloom.operators.blocks import SLACK, TIE_TOLERANCE, Matches, SparseBlock, as_lists
+from reviewloom.operators.bucket_search import Choice, search_buckets, search_small_buckets
 from reviewloom.operators.term_vectors import TermModel, has_terms
 from reviewloom.plans.copies import search_without_copies
-from reviewloom.plans.lineage import checkpoint
+from reviewloom.plans.lineage import checkpoint, checkpoint_and_sum
+from reviewloom.plans.lookup import Lookup
 from reviewloom.plans.ranking import SCORE_DECIMALS, by_score, top_per_group
-from reviewloom.plans.tiles import map_tiles
+from reviewloom.plans.settings import TILE_ROWS
 
-# Cosines this close to each other are a tie.
-TIE_TOLERANCE = 1e-9
-
-_MATCHES = "review_id bigint, neighbor_id bigint, cosine double"
-# Small products are pooled into groups of about this many reviews, and so many probes are multiplied at a time.
-_BLOCK_ROWS = 256
-# A sort key is this many drawn terms, of this many bits each.
-_KEY_TERMS, _TERM_BITS = 4, 15
-_TERM_MASK = (1 << _TERM_BITS) - 1
+# A crowded bucket is first searched in pieces of one tile's rows divided by this.
+_PIECES_PER_TILE = 4
+# A product of more than this many tiles' rows is searched term by term.
+_TILES_PER_PRODUCT = 4
+# An odd number that mixes the drawn terms into one bucket id.
+_MIXER = 0x2545F4914F6CDD1D
 
 
 def _vectors(reviews: DataFrame, model: TermModel, *carried: str) -> DataFrame:
@@ -34,126 +34,145 @@ def _vectors(reviews: DataFrame, model: TermModel, *carried: str) -> DataFrame:
     return model.with_weights(reviews).where(has_terms()).select("review_id", *carried, *columns)
 
 
-def _best_in_tile(probes: pa.Table, candidates: pa.Table) -> pa.Table:
-    """Each probe's best candidate of the same product, and the near-ties that have a smaller id."""
-    candidates = candidates.sort_by("review_id")
-    probe_ids, candidate_ids = probes["review_id"].to_numpy(), candidates["review_id"].to_numpy()
-    products = np.union1d(probes["product_id"].to_numpy(), candidates["product_id"].to_numpy())
-
-    def block(rows: pa.Table) -> SparseBlock:
-        """Every product gets features of its own, so reviews of different products have cosine 0."""
-        plain, product = SparseBlock.of(rows), np.searchsorted(products, rows["product_id"].to_numpy())
-        return plain._replace(features=plain.features * len(products) + product[plain.owners()])
-
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if len(probes) and len(candidates):
-        probe_block, index = block(probes), FeatureIndex(block(candidates))
-        for start in range(0, len(probes), _BLOCK_ROWS):
-            stop = start + _BLOCK_ROWS
-            cosines = index.dot(probe_block.rows(start, stop))
-            _, own_row, own_column = np.intersect1d(probe_ids[start:stop], candidate_ids, return_indices=True)
-            cosines[own_row, own_column] = 0
-            best = cosines.argmax(axis=1)
-            floor = np.maximum(cosines[np.arange(len(best)), best] - TIE_TOLERANCE, np.finfo(float).tiny)
-            row, column = np.divmod(np.flatnonzero(cosines >= floor[:, None]), index.n_rows)
-            row, column = row[column <= best[row]], column[column <= best[row]]
-            found.append((start + row, column, cosines[row, column]))
-    row, column, cosine = map(np.concatenate, zip(*found))
-    matched = probes.select(["review_id", "product_id"]).take(row)
-    return matched.append_column("neighbor_id", [candidate_ids[column]]).append_column("cosine", [cosine])
+def _crowded_buckets(rows: DataFrame, limit: int) -> tuple[Lookup, int]:
+    """The buckets of more than ``limit`` rows with their ``n_pieces`` of that size, and about their total rows."""
+    sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / limit).alias("n_pieces"))
+    crowded = Lookup.of(sizes.where(F.col("n_pieces") > 1))
+    return crowded, limit * (crowded.table.agg(F.sum("n_pieces")).first()[0] or 0)
+
+
+def _search_pieces(rows: DataFrame, n_rows: int, k: int, choose: Choice) -> tuple[DataFrame, Lookup, int]:
+    """Search every bucket, the crowded ones only in random pieces. Also returns those, as :func:`_crowded_buckets`."""
+    crowded, n_crowded = _crowded_buckets(rows, math.ceil(TILE_ROWS.read(rows.sparkSession) / _PIECES_PER_TILE))
+    piece = F.xxhash64("bucket", F.pmod(F.xxhash64("review_id", "bucket"), F.col("n_pieces")))
+    pieces = crowded.join(rows, "bucket").withColumn("bucket", piece)
+    return search_small_buckets(pieces, n_rows, k, choose), crowded, n_crowded
+
+
+def _add_reaches(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Add ``reaches``: for each term, the length of the vector over that term and all that are more common."""
+    for batch in batches:
+        block = SparseBlock.of(batch)
+        owners = block.owners()
+        common_first = np.lexsort((block.features, rarity[block.features], owners))
+        so_far = np.concatenate([[0], np.cumsum(block.values[common_first] ** 2)])
+        reaches = np.empty(len(owners))
+        reaches[common_first] = np.sqrt(so_far[1:] - so_far[block.offsets[owners]] + TIE_TOLERANCE)
+        yield batch.append_column("reaches", pa.ListArray.from_arrays(block.offsets.astype(np.int32), reaches))
+
+
+def _search_large_products(vectors: DataFrame, model: TermModel) -> DataFrame:
+    """Matches that include each review's best within its product, by prefix filtering.
+
+    Reviews with the same heaviest term first give each other a ``floor`` to beat. Any better pair is then found in the
+    bucket of the rarest term that it shares. Its cosine is at most the product of the two reaches at that term, so the
+    buckets of common terms, which are the large ones, are hardly searched.
+    """
+    measured = vectors.mapInArrow(
+        partial(_add_reaches, rarity=model.idf), f"{vectors.schema.toDDL()}, reaches array<double>"
+    )
+    measured, n_entries = checkpoint_and_sum(measured, F.size("indices"))
+    heaviest = F.array_max(F.arrays_zip("values", "indices"))["indices"]
+    by_heaviest = measured.withColumn("bucket", F.xxhash64("product_id", heaviest))
+    guesses, _, _ = _search_pieces(by_heaviest, measured.count(), 1, Matches.best_or_tied)
+    floors = guesses.groupBy("review_id").agg(F.max("cosine").alias("floor"))
+
+    candidates = (
+        checkpoint(measured.join(floors, "review_id", "left").fillna(0.0, ["floor"]))
+        .select("*", F.inline(F.arrays_zip("indices", "reaches")).alias("term_id", "reach"))
+        .withColumn("bucket", F.xxhash64("product_id", "term_id"))
+    )
+    probes = candidates.where(F.col("reach") >= F.col("floor") - SLACK)
+    return search_buckets(probes, candidates, n_entries, 1, Matches.best_or_tied)
 
 
 def nearest_review_in_product(reviews: DataFrame, model: TermModel) -> DataFrame:
     """``(review_id, product_id, neighbor_id, cosine)``: exactly the most similar other review of the same product.
 
-    Ties go to the smallest id, and a review that shares no term with another gives no row. A large product is
-    compared tile by tile across the cluster; the arithmetic still grows with the square of its distinct reviews.
+    Ties go to the smallest id, and a review that shares no term with another gives no row. A product of a few tiles
+    is one bucket; a larger one is searched term by term.
     """
 
     def search(vectors: DataFrame, n_vectors: int) -> DataFrame:
-        pooled = vectors.withColumn("pool", F.pmod(F.xxhash64("product_id"), F.lit(n_vectors // _BLOCK_ROWS + 1)))
-        matches = map_tiles(pooled, pooled, ["pool"], "review_id", _best_in_tile, f"product_id bigint, {_MATCHES}")
+        by_product = vectors.withColumn("bucket", F.col("product_id"))
+        large, n_in_large = _crowded_buckets(by_product, _TILES_PER_PRODUCT * TILE_ROWS.read(vectors.sparkSession))
+        usual = large.join(by_product, "bucket", "anti")
+        matches = search_buckets(usual, usual, n_vectors, 1, Matches.best_or_tied)
+        if n_in_large:
+            matches = matches.union(_search_large_products(large.join(by_product, "bucket", "semi"), model))
         return (
             matches.withColumn("best", F.max("cosine").over(Window.partitionBy("review_id")))
             .where(F.col("cosine") >= F.col("best") - TIE_TOLERANCE)
-            .groupBy("review_id", "product_id")
+            .groupBy("review_id")
             .agg(F.min("neighbor_id").alias("neighbor_id"), F.max("cosine").alias("cosine"))
+            .join(vectors, "review_id")
+            .select("review_id", "product_id", "neighbor_id", "cosine")
         )
 
     vectors = _vectors(reviews.where(F.col("product_id").isNotNull()), model, "product_id")
     return search_without_copies(vectors, "review_id", ["product_id", "indices", "values"], 1, search)
 
 
-def _add_sort_keys(
-    batches: Iterator[pa.RecordBatch], n_terms: int, n_orders: int, seed: int
+def banding(n_vectors: int, min_cosine: float, recall: float) -> tuple[int, int]:
+    """How many buckets each review goes into, and how many drawn terms make up a bucket.
+
+    One more term per tenfold growth keeps chance meetings rare. There are then enough buckets for a pair at the
+    threshold, which draws the same term about ``min_cosine ** 2`` of the time, to meet with probability ``recall``.
+    """
+    n_draws = max(2, math.ceil(math.log10(n_vectors + 1)) - 4)
+    meeting_chance = min(recall, min_cosine ** (2 * n_draws))
+    return math.ceil(math.log(1 - recall) / math.log(1 - meeting_chance)), n_draws
+
+
+def _add_buckets(
+    batches: Iterator[pa.RecordBatch], n_terms: int, n_bands: int, n_draws: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
-    """Add ``sort_keys``, one per order. Each is a few terms, drawn with chances that follow their squared weights.
+    """Add ``buckets``. Each stands for a few of the review's terms, drawn by their squared weights.
 
     All reviews share the random numbers (weighted MinHash), so similar reviews tend to draw the same terms.
     """
     for batch in batches:
         block, random = SparseBlock.of(batch), np.random.default_rng(seed)
-        slowness, labels = (block.values**-2).astype(np.float32), block.features & _TERM_MASK
-        keys = np.zeros((block.n_rows, n_orders), np.int64)
-        for order in np.repeat(np.arange(n_orders), _KEY_TERMS):
+        slowness = (block.values**-2).astype(np.float32)
+        buckets = np.tile(np.arange(n_bands), (block.n_rows, 1))
+        for band in np.repeat(np.arange(n_bands), n_draws):
             arrival = random.standard_exponential(n_terms, np.float32)[block.features] * slowness
             # Positive floats sort like their bits, so one minimum finds both the first arrival and its term.
-            race = arrival.view(np.int32).astype(np.int64) << _TERM_BITS | labels
-            keys[:, order] = keys[:, order] << _TERM_BITS | np.minimum.reduceat(race, block.offsets[:-1]) & _TERM_MASK
-        yield batch.append_column("sort_keys", as_lists(keys))
-
-
-def _match_nearby(
-    batches: Iterator[pa.RecordBatch], reach: int, min_cosine: float, k: int
-) -> Iterator[pa.RecordBatch]:
-    """Each row's best ``k`` matches in a stretch of rows that extends ``reach`` places or more to either side."""
-    floor = min_cosine - 0.5 * 10.0**-SCORE_DECIMALS
-    for batch in batches:
-        block, found = SparseBlock.of(batch), []
-        ids, orders = batch["review_id"].to_numpy(), batch["order"].to_numpy()
-        for start in range(0, len(ids), 4 * reach):
-            first, stop = max(0, start - reach), start + 4 * reach
-            cosines = FeatureIndex(block.rows(first, stop + reach)).dot(block.rows(start, stop))
-            np.fill_diagonal(cosines[:, start - first :], 0)
-            row, column = np.nonzero((cosines >= floor) & (orders[start:stop, None] == orders[first : stop + reach]))
-            found.append((start + row, cosines[row, column], ids[first + column]))
-        row, cosine, neighbor = map(np.concatenate, zip(*found))
-        best = best_per_row(row, cosine, neighbor, k)
-        yield pa.record_batch({"review_id": ids[row[best]], "neighbor_id": neighbor[best], "cosine": cosine[best]})
+            race = arrival.view(np.int32).astype(np.int64) * n_terms + block.features
+            buckets[:, band] = buckets[:, band] * _MIXER + np.minimum.reduceat(race, block.offsets[:-1]) % n_terms
+        yield batch.append_column("buckets", as_lists(buckets))
 
 
 def approx_similar_reviews(
-    reviews: DataFrame,
-    model: TermModel,
-    min_cosine: float = 0.7,
-    k: int = 5,
-    n_orders: int = 16,
-    reach: int = 32,
-    seed: int = 42,
+    reviews: DataFrame, model: TermModel, min_cosine: float = 0.7, k: int = 5, recall: float = 0.96, seed: int = 42
 ) -> DataFrame:
     """``(review_id, neighbor_id, cosine)``: up to ``k`` reviews of any product with at least ``min_cosine``.
 
-    The corpus is sorted in ``n_orders`` random orders that put similar reviews close together, and each review is
-    compared with its surroundings. The work is linear, and range partitioning splits even the densest region evenly.
-    Cosines are exact, but neighbours can be missed; more orders miss fewer.
+    Reviews are hashed so that a similar pair shares a bucket with probability ``recall`` or more; cosines are exact.
+    A crowded bucket is first searched in pieces, which is enough for most near-copies. Reviews that still lack ``k``
+    neighbours then search all of it.
     """
-    if min_cosine <= 0:
-        raise ValueError("min_cosine must be above 0.")
-    add_keys = partial(_add_sort_keys, n_terms=model.size, n_orders=n_orders, seed=seed)
-    match = partial(_match_nearby, reach=reach, min_cosine=min_cosine, k=k)
-
-    def search(vectors: DataFrame, _: int) -> DataFrame:
-        keyed = checkpoint(vectors.mapInArrow(add_keys, f"{vectors.schema.toDDL()}, sort_keys array<bigint>"))
-        position = ["order", "sort_key", "review_id"]
-        matches = (
-            keyed.select(*vectors.columns, F.posexplode("sort_keys").alias("order", "sort_key"))
-            .repartitionByRange(*position)
-            .sortWithinPartitions(*position)
-            .drop("sort_key")
-            .mapInArrow(match, _MATCHES)
-            .groupBy("review_id", "neighbor_id")
-            .agg(F.max("cosine").alias("cosine"))
-        )
-        return top_per_group(matches, ["review_id"], k, [by_score("cosine"), "neighbor_id"]).drop("rank")
+    if not (0 < min_cosine <= 1 and 0 < recall < 1):
+        raise ValueError("min_cosine and recall must lie between 0 and 1.")
+    choose = partial(Matches.best, k=k)
+
+    def best(matches: DataFrame) -> DataFrame:
+        pairs = matches.groupBy("review_id", "neighbor_id").agg(F.max("cosine").alias("cosine"))
+        close = pairs.where(F.round("cosine", SCORE_DECIMALS) >= min_cosine)
+        return top_per_group(close, ["review_id"], k, [by_score("cosine"), "neighbor_id"])
+
+    def search(vectors: DataFrame, n_vectors: int) -> DataFrame:
+        n_bands, n_draws = banding(n_vectors, min_cosine, recall)
+        add_buckets = partial(_add_buckets, n_terms=model.size, n_bands=n_bands, n_draws=n_draws, seed=seed)
+        hashed = checkpoint(vectors.mapInArrow(add_buckets, f"{vectors.schema.toDDL()}, buckets array<bigint>"))
+        rows = hashed.select(*vectors.columns, F.explode("buckets").alias("bucket"), F.lit(min_cosine).alias("floor"))
+
+        matches, crowded, n_crowded = _search_pieces(rows, n_vectors * n_bands, k, choose)
+        found = best(matches)
+        if n_crowded:
+            found, crowd = checkpoint(found), crowded.join(rows, "bucket", "semi")
+            lacking = checkpoint(crowd.join(found.where(F.col("rank") == k), "review_id", "anti"))
+            found = best(found.drop("rank").union(search_buckets(lacking, crowd, n_crowded, k, choose)))
+        return found.drop("rank")
 
     return search_without_copies(_vectors(reviews, model), "review_id", ["indices", "values"], k, search)

@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -122,6 +123,11 @@ class TermModel:
     def size(self) -> int:
         return len(self._entries)
 
+    @property
+    def idf(self) -> np.ndarray:
+        """The idf values by term id."""
+        return np.array([row.idf for row in self._entries] or [0.0])
+
     @property
     def n_reviews(self) -> int:
         """How many reviews the vocabulary was fitted on, or 0 if it is empty."""
@@ -146,8 +152,7 @@ class TermModel:
 
     def with_weights(self, reviews: DataFrame) -> DataFrame:
         """Add ``weights``: the review's sparse TF-IDF vector, of length 1 unless it has no vocabulary term."""
-        idf = Vectors.dense([row.idf for row in self._entries] or [0.0])
-        scale = ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_raw")
+        scale = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="_counts", outputCol="_raw")
         unit = Normalizer(inputCol="_raw", outputCol="_unit").transform(scale.transform(self._counted(reviews)))
         return with_column_once(unit, "weights", F.col("_unit")).select(*reviews.columns, "weights")
 

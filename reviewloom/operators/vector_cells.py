@@ -28,7 +28,7 @@ def unit_rows(vectors: ArrayLike) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def nearest_first(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _nearest_first(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each unit vector, all cells from the nearest to the farthest."""
     return np.argsort(-(vectors @ centres.T).round(SCORE_DECIMALS), axis=1, kind="stable")
 
@@ -93,7 +93,7 @@ class Cells:
 
     def nearest(self, n: int) -> Column:
         """The ``n`` cells nearest to the vector."""
-        return self._pick(lambda vectors, centres, _: nearest_first(vectors, centres)[:, :n].copy(), [0])
+        return self._pick(lambda vectors, centres, _: _nearest_first(vectors, centres)[:, :n].copy(), [0])
 
     def within_reach(self, floor: Column) -> Column:
         """Every cell but the vector's own in which a cosine of ``floor`` or more is possible."""

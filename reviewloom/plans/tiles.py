@@ -5,12 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from reviewloom.plans.lookup import Lookup
 from reviewloom.plans.settings import TILE_ROWS
 
+# The work in a tile far outweighs its bytes, so tasks are sized by tiles rather than by adaptive execution.
+TILES_PER_TASK = 16
+MAX_TASKS = 200_000
+
+
+def tasks_for(spark: SparkSession, n_tiles: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, min(MAX_TASKS, n_tiles // TILES_PER_TASK))
+
 
 def map_tiles(
     probes: DataFrame,
@@ -29,17 +37,16 @@ def map_tiles(
     sides = {"probe": probes, "candidate": candidates}
     tagged = [rows.select(*groups, F.lit(side).alias("side")) for side, rows in sides.items()]
     shard_counts = [F.ceil(F.count_if(F.col("side") == side) / TILE_ROWS.read(spark)).alias(side) for side in sides]
-    grids = Lookup.of(tagged[0].union(tagged[1]).groupBy(*groups).agg(*shard_counts).where(F.greatest(*sides) > 1))
+    tiles_in_group = F.col("probe") * F.col("candidate")
+    grids = Lookup.of(tagged[0].union(tagged[1]).groupBy(*groups).agg(*shard_counts).where(tiles_in_group > 0))
 
+    n_tasks = tasks_for(spark, grids.table.agg(F.sum(tiles_in_group)).first()[0] or 0)
     tile = [*groups, "probe_shard", "candidate_shard"]
-    # The work in a tile far outweighs its bytes, so adaptive execution must not merge these partitions.
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def tiled(own: str, other: str) -> GroupedData:
-        shard = F.pmod(F.xxhash64(key), F.greatest(own, F.lit(1)))
-        opposite = F.explode(F.sequence(F.lit(0), F.greatest(other, F.lit(1)) - 1))
-        rows = grids.join(sides[own], groups)
-        rows = rows.select(*sides[own].columns, shard.alias(f"{own}_shard"), opposite.alias(f"{other}_shard"))
-        return rows.toDF(*rows.columns).repartition(partitions, *tile).groupBy(*tile)
+        shard = F.pmod(F.xxhash64(key), F.col(own)).alias(f"{own}_shard")
+        opposite = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_shard")
+        rows = grids.join(sides[own], groups, "inner").select(*sides[own].columns, shard, opposite)
+        return rows.toDF(*rows.columns).repartition(n_tasks, *tile).groupBy(*tile)
 
     return tiled("probe", "candidate").cogroup(tiled("candidate", "probe")).applyInArrow(compare, schema)
