@@ -1,18 +1,20 @@
 """From raw review text to cleaned text, tokens, content words, stems, lemmas and sentences.
 
-The ``with_`` functions add one column per review and do nothing if it is there already. The stored output of
-:func:`preprocess` can therefore stand in for raw reviews anywhere, and its columns are not computed again.
+A column of ``PREPROCESSED_COLUMNS`` that the reviews already have is used as it is. The stored output of
+:func:`preprocess` can therefore stand in for raw reviews anywhere, and saves computing those columns again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewloom.functions import text
+from reviewloom.functions import stemming, text
 from reviewloom.functions.arrays import collect_in_order
-from reviewloom.functions.stemming import porter_stem
 from reviewloom.operators.stopwords import StopList
+from reviewloom.plans.lineage import with_column_once
 from reviewloom.plans.lookup import Lookup
 from reviewloom.plans.ranking import top
 
@@ -33,6 +35,11 @@ def review_tokens(reviews: DataFrame) -> Column:
     return _stored_or(reviews, "tokens", text.tokens(cleaned_text(reviews)))
 
 
+def review_words(reviews: DataFrame) -> Column:
+    """These reviews' alphabetic tokens, which may or may not still include the stop words."""
+    return _stored_or(reviews, "tokens_sw", text.alphabetic_tokens(cleaned_text(reviews)))
+
+
 def review_sentences(reviews: DataFrame) -> Column:
     """The sentences of these reviews' raw text."""
     return _stored_or(reviews, "sentences", text.sentences("review_text"))
@@ -57,12 +64,13 @@ def with_content_words(reviews: DataFrame, stops: StopList) -> DataFrame:
     """Add ``tokens_sw``: the alphabetic tokens that are not stop words."""
     if "tokens_sw" in reviews.columns:
         return reviews
-    return stops.with_kept_words(reviews, "tokens_sw", text.alphabetic_tokens(cleaned_text(reviews)))
+    return stops.with_kept_words(reviews, "tokens_sw", review_words(reviews))
 
 
 def word_rows(reviews: DataFrame, stops: StopList) -> DataFrame:
     """One row per content word: the review's attributes, ``pos`` among the content words, and ``word``."""
-    return with_content_words(reviews, stops).select(*attributes(reviews), F.posexplode("tokens_sw").alias("pos", "word"))
+    worded = with_content_words(reviews, stops)
+    return worded.select(*attributes(reviews), F.posexplode("tokens_sw").alias("pos", "word"))
 
 
 def word_counts(reviews: DataFrame, stops: StopList) -> DataFrame:
@@ -71,8 +79,14 @@ def word_counts(reviews: DataFrame, stops: StopList) -> DataFrame:
 
 
 def with_stem(words: DataFrame) -> DataFrame:
-    """Add the Porter ``stem`` of each row's ``word``."""
-    return words.withColumn("stem", porter_stem(F.col("word")))
+    """Add the Porter ``stem`` of each row's lower-case ASCII ``word``: "happily" gives "happili", "caring" "care".
+
+    Each step is a projection of its own. That keeps the plan small, and Spark still compiles them into one loop.
+    """
+    stemmed = words.withColumn("stem", F.col("word"))
+    for step in stemming.STEPS:
+        stemmed = stemmed.withColumn("stem", step(F.col("stem")))
+    return with_column_once(stemmed, "stem", stemming.final_stem(F.col("word"), F.col("stem")))
 
 
 def with_lemma(words: DataFrame, lemmas: Lookup) -> DataFrame:
@@ -80,35 +94,40 @@ def with_lemma(words: DataFrame, lemmas: Lookup) -> DataFrame:
     return lemmas.join(words, "word").select(*words.columns, F.coalesce("lemma", "word").alias("lemma"))
 
 
-def with_lemmatized(reviews: DataFrame, stops: StopList, lemmas: Lookup) -> DataFrame:
-    """Add ``tokens_sw`` and ``lemmatized``, the lemmas lined up with it. ``review_id`` must be unique.
+def _with_word_arrays(
+    worded: DataFrame, annotate: Callable[[DataFrame], DataFrame], arrays: Mapping[str, str]
+) -> DataFrame:
+    """Annotate the words of ``tokens_sw`` as rows, and add the columns named in ``arrays`` as arrays in word order.
 
-    The rest of the row rides on the review's first word. One shuffle thus puts the review together again, without a
-    second scan, and reviews without words are kept.
+    The rest of the row rides on the review's first word. One shuffle by the unique ``review_id`` thus puts the review
+    together again, without a second scan, and reviews without words are kept.
     """
-    worded = with_content_words(reviews, stops)
-    if "lemmatized" in worded.columns:
+    if set(arrays) <= set(worded.columns):
         return worded
-    entries = F.arrays_zip(F.col("tokens_sw").alias("word"), F.array(F.struct(*worded.columns)).alias("review"))
+    review = F.struct(*worded.drop(*arrays).columns)
+    entries = F.arrays_zip(F.col("tokens_sw").alias("word"), F.array(review).alias("review"))
     words = worded.select("review_id", F.posexplode(entries).alias("pos", "entry"))
+    forms = collect_in_order(F.struct(*arrays.values()), "pos")
     return (
-        with_lemma(words.select("review_id", "pos", "entry.*"), lemmas)
+        annotate(words.select("review_id", "pos", "entry.*"))
         .groupBy("review_id")
-        .agg(F.collect_list("review")[0].alias("review"), collect_in_order("lemma", "pos").alias("lemmas"))
-        .select("review.*", F.array_compact("lemmas").alias("lemmatized"))
+        .agg(F.collect_list("review")[0].alias("review"), forms.alias("forms"))
+        .select("review.*", *[F.array_compact(f"forms.{column}").alias(name) for name, column in arrays.items()])
     )
 
 
+def with_lemmatized(reviews: DataFrame, stops: StopList, lemmas: Lookup) -> DataFrame:
+    """Add ``tokens_sw`` and ``lemmatized``, the lemmas lined up with it."""
+    worded = with_content_words(reviews, stops)
+    return _with_word_arrays(worded, lambda words: with_lemma(words, lemmas), {"lemmatized": "lemma"})
+
+
 def preprocess(reviews: DataFrame, stops: StopList, lemmas: Lookup) -> DataFrame:
     """The reviews with all of ``PREPROCESSED_COLUMNS``. The wide ones are made after the only shuffle."""
-    cleaned = with_lemmatized(reviews, stops, lemmas).withColumn("cleaned", cleaned_text(reviews))
-    complete = cleaned.withColumns(
-        {
-            "tokens": review_tokens(cleaned),
-            "stemmed": _stored_or(cleaned, "stemmed", F.transform("tokens_sw", porter_stem)),
-            "sentences": review_sentences(cleaned),
-        }
-    )
+    worded, arrays = with_content_words(reviews, stops), {"stemmed": "stem", "lemmatized": "lemma"}
+    reduced = _with_word_arrays(worded, lambda words: with_stem(with_lemma(words, lemmas)), arrays)
+    cleaned = reduced.withColumn("cleaned", cleaned_text(reviews))
+    complete = cleaned.withColumns({"tokens": review_tokens(cleaned), "sentences": review_sentences(cleaned)})
     return complete.select(*attributes(reviews), "review_text", *PREPROCESSED_COLUMNS)
 
 

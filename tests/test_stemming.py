@@ -2,10 +2,11 @@ import random
 import re
 from itertools import product
 
-from reviewloom.functions.stemming import IRREGULAR_STEMS, porter_stem
+from reviewloom.functions.stemming import IRREGULAR_STEMS
+from reviewloom.operators.normalize import with_stem
 from reviewloom.queries import words, words_sql
 from tests.plain_porter import STEP_2, STEP_3, STEP_4, plain_stem
-from tests.support import assert_same_rows, evaluate, rows_of, run_sql
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql
 
 KNOWN_STEMS = (
     "running>run better>better worse>wors studies>studi feet>feet caring>care happily>happili flies>fli using>use "
@@ -15,9 +16,17 @@ KNOWN_STEMS = (
 )
 
 
+def stems(spark, values):
+    return with_stem(frame(spark, [(value,) for value in values], "word string"))
+
+
 def test_known_stems(spark):
     expected = dict(pair.split(">") for pair in KNOWN_STEMS.split())
-    assert dict(zip(expected, evaluate(spark, porter_stem, expected))) == expected
+    assert dict(stems(spark, expected).collect()) == expected
+
+
+def test_a_filter_on_the_stem_does_not_blow_up_the_plan(spark):
+    assert len(physical_plan(stems(spark, ["caring"]).where("stem = 'care'"))) < 20_000
 
 
 def test_generated_words_are_stemmed_as_by_the_plain_algorithm(spark):
@@ -25,10 +34,9 @@ def test_generated_words_are_stemmed_as_by_the_plain_algorithm(spark):
     suffixes = re.findall("[a-z]+", f"{STEP_2} {STEP_3} {STEP_4} s ss sses ies ied eed ed ing y ly e ll at bl iz")
     roots = ["".join(letters) for length in range(5) for letters in product("aytlsw", repeat=length)]
     generated = {root + suffix for root in roots[:300] for suffix in suffixes} | set(IRREGULAR_STEMS)
-    generated |= {chance.choice(roots) + "".join(chance.choices(suffixes, k=chance.randint(1, 3))) for _ in range(40_000)}
-    values = sorted(generated)
-    stems = evaluate(spark, porter_stem, values)
-    assert [(word, stem) for word, stem in zip(values, stems) if stem != plain_stem(word)] == []
+    for _ in range(40_000):
+        generated.add(chance.choice(roots) + "".join(chance.choices(suffixes, k=chance.randint(1, 3))))
+    assert [(word, stem) for word, stem in stems(spark, generated).collect() if stem != plain_stem(word)] == []
 
 
 def test_stem_corpus_stems_every_content_word(spark, odd_dir):
