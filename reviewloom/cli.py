@@ -102,5 +102,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = _arguments().parse_args(argv)
     try:
         options.run(options)
-    except FileNotFoundError as missing:
-        raise SystemExit(str(missing)) from None
+    except (FileNotFoundError, FileExistsError) as problem:
+        raise SystemExit(str(problem)) from None

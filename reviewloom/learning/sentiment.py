@@ -47,7 +47,7 @@ class SentimentModel:
 
     def save(self, folder: OutputFolder) -> None:
         folder.write("vocabulary", self.terms.vocabulary)
-        self.classifier.write().overwrite().save(folder.path("classifier"))
+        self.classifier.write().overwrite().save(folder.claim("classifier"))
 
     @classmethod
     def load(cls, folder: OutputFolder, stops: StopList) -> SentimentModel:

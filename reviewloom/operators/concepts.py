@@ -71,7 +71,8 @@ def concept_rollup(reviews: DataFrame, stops: StopList, dictionary: Dictionary,
         .groupBy("synset_id")
         .agg(F.count("*").alias("n_reviews"))
     )
-    return dictionary.synsets.select("synset_id", "synset_name").join(additive, "synset_id").join(review_counts, "synset_id")
+    names = dictionary.synsets.select("synset_id", "synset_name")
+    return names.join(additive, "synset_id").join(review_counts, "synset_id")
 
 
 def synonym_mentions(

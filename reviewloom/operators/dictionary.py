@@ -80,7 +80,8 @@ class Dictionary:
         """``(word, pos, synset_id)``: the first sense of every form that the dictionary can resolve."""
         class_order = F.array_position(F.lit(list(WORD_CLASSES)), F.col("pos"))
         first = F.min(F.struct(class_order, "form_order", "lemma", "sense_rank", "synset_id", "pos"))
-        return self._senses_by_word.groupBy("word").agg(first.alias("sense")).select("word", "sense.pos", "sense.synset_id")
+        firsts = self._senses_by_word.groupBy("word").agg(first.alias("sense"))
+        return firsts.select("word", "sense.pos", "sense.synset_id")
 
     def define(self, words: DataFrame, n_examples: int = 2) -> DataFrame:
         """Each word's first sense, with its name, its definition and its first examples."""
@@ -94,7 +95,7 @@ class Dictionary:
 
     def broader_concepts(self, words: DataFrame, hypernyms: DataFrame, k: int = 3) -> DataFrame:
         """``(word, rank, hypernym_id, hypernym_name)``: up to ``k`` direct parents of each word's first sense."""
-        names = self.synsets.select(F.col("synset_id").alias("hypernym_id"), F.col("synset_name").alias("hypernym_name"))
+        names = self.synsets.select("synset_id", "synset_name").toDF("hypernym_id", "hypernym_name")
         links = hypernyms.select("synset_id", "hypernym_id").distinct().join(names, "hypernym_id")
         return (
             words.select("word")

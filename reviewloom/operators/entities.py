@@ -65,6 +65,10 @@ def _is_number(word: Column) -> Column:
     return word.isin(*NUMBER_WORDS) | (starts_with_digit & word.rlike(r"\A[0-9]++(?:[.,][0-9]++)*+\z"))
 
 
+def _span(length: Column, label: str | None = None) -> Column:
+    return F.struct(length.alias("length"), F.lit(label).cast("string").alias("pattern_label"))
+
+
 def _pattern_spans(ahead: Column) -> Column:
     """``(length, pattern_label)`` of each pattern that matches the start of an array of tokens."""
     first, second, third, fourth = (F.lower(F.get(ahead, offset)) for offset in range(_PATTERN_TOKENS))
@@ -79,40 +83,38 @@ def _pattern_spans(ahead: Column) -> Column:
     return F.array_compact(F.array(*[F.when(found, _span(F.lit(n), label)) for found, n, label in patterns]))
 
 
-def _span(length: Column, label: str | None = None) -> Column:
-    return F.struct(length.alias("length"), F.lit(label).cast("string").alias("pattern_label"))
-
-
-def _candidates(sentences: DataFrame, carried: Sequence[str], names: Lookup) -> DataFrame:
-    """Every token span that is a known name or matches a pattern, overlapping or not.
-
-    Spans are formed only at tokens that begin some name or pattern, and only in the lengths that such names have.
-    """
-    parts = F.split("name", " ")
+def _openings(sentences: DataFrame, carried: Sequence[str], names: Lookup) -> DataFrame:
+    """The tokens that could begin a name or a pattern, with the tokens ``ahead`` and the ``lengths`` of such names."""
+    parts, word = F.split("name", " "), F.col("word")
     openers = Lookup.of(names.table.groupBy(parts[0].alias("word")).agg(F.collect_set(F.size(parts)).alias("lengths")))
-    word = F.col("word")
+    longest = max(_PATTERN_TOKENS, openers.table.agg(F.max(F.array_max("lengths"))).first()[0] or 0)
+    ahead = F.slice("_tokens", F.col("start_pos") + 1, longest)
     tokens = (
         with_column_once(sentences, "_tokens", text.cased_tokens("sentence"))
         .select(*carried, "_tokens", F.posexplode("_tokens").alias("start_pos", "token"))
-        .withColumn("word", F.lower("token"))
+        .select(*carried, "start_pos", F.lower("token").alias("word"), ahead.alias("ahead"))
     )
-    longest = max(_PATTERN_TOKENS, openers.table.agg(F.max(F.array_max("lengths"))).first()[0] or 0)
-    starts = tokens.select(*carried, "start_pos", "word", F.slice("_tokens", F.col("start_pos") + 1, longest).alias("ahead"))
     promising = F.col("lengths").isNotNull() | _is_number(word) | word.isin("$", *MONTH_NAMES)
-    name_spans = F.transform(or_empty(F.col("lengths")), lambda length: _span(length))
+    return openers.join(tokens, "word").where(promising)
+
+
+def _candidates(sentences: DataFrame, carried: Sequence[str], names: Lookup) -> DataFrame:
+    """Every token span that is a known name or matches a pattern, overlapping or not."""
+    length = F.col("length")
+    name_spans = F.transform(or_empty(F.col("lengths")), lambda n: _span(n))
+    mention = F.array_join(F.slice("ahead", 1, length), " ")
     spans = (
-        openers.join(starts, "word")
-        .where(promising)
+        _openings(sentences, carried, names)
         .select(*carried, "start_pos", "ahead", F.inline(F.concat(name_spans, _pattern_spans(F.col("ahead")))))
-        .where(F.col("length") <= F.size("ahead"))
-        .withColumn("mention", F.array_join(F.slice("ahead", 1, F.col("length")), " "))
-        .withColumn("name", F.lower("mention"))
+        .where(length <= F.size("ahead"))
+        .withColumns({"end_pos": F.col("start_pos") + length - 1, "mention": mention, "name": F.lower(mention)})
         .drop("ahead")
     )
-    end_pos = F.col("start_pos") + F.col("length") - 1
-    label = F.coalesce("pattern_label", "label")
-    labelled = names.join(spans, "name").select(*carried, "start_pos", end_pos.alias("end_pos"), label.alias("label"), "mention")
-    return labelled.where(F.col("label").isNotNull())
+    return (
+        names.join(spans, "name")
+        .select(*carried, "start_pos", "end_pos", F.coalesce("pattern_label", "label").alias("label"), "mention")
+        .where(F.col("label").isNotNull())
+    )
 
 
 def _drop_overlaps(candidates: DataFrame, carried: Sequence[str]) -> DataFrame:
@@ -129,13 +131,13 @@ def _drop_overlaps(candidates: DataFrame, carried: Sequence[str]) -> DataFrame:
         clash = F.exists(accepted, lambda kept: (kept.start_pos <= span.end_pos) & (span.start_pos <= kept.end_pos))
         return F.when(clash, accepted).otherwise(F.array_append(accepted, span))
 
-    by_priority = F.sort_array(F.collect_list(F.struct((start - end).alias("priority"), start, end, "label", "mention")))
+    ranked_span = F.struct((start - end).alias("priority"), start, end, "label", "mention")
     span_list = "array<struct<priority int, start_pos int, end_pos int, label string, mention string>>"
     return (
         candidates.withColumn("reached", reached)
         .withColumn("chain", chain)
         .groupBy(*carried, "chain")
-        .agg(by_priority.alias("spans"))
+        .agg(F.sort_array(F.collect_list(ranked_span)).alias("spans"))
         .select(*carried, F.inline(F.aggregate("spans", F.array().cast(span_list), accept)))
         .drop("priority")
     )

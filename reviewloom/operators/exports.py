@@ -11,15 +11,12 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions import ratings, tsv
 from reviewloom.functions.text import any_of
+from reviewloom.operators.reviews import RATING_KEYWORDS, TEXT_KEYWORDS
 from reviewloom.plans.lineage import with_column_once
 from reviewloom.plans.lookup import Lookup
 from reviewloom.plans.ranking import with_total_before
 from reviewloom.plans.settings import LINES_PER_CHUNK
 
-# The first column whose lower-cased name contains one of these words holds the text, or the rating.
-TEXT_KEYWORDS = ("review", "body", "text", "comment", "description")
-RATING_KEYWORDS = ("rating", "stars", "score", "overall")
-
 # Column types from the narrowest to the widest, each with the pattern that all of a column's values must match.
 TYPE_PATTERNS = {"bigint": r"\A[+-]?[0-9]{1,18}\z", "double": ratings.NUMBER, "boolean": r"\A(?i:true|false)\z"}
 
@@ -30,8 +27,8 @@ def _column_no(keywords: Sequence[str], name: str | None) -> Column:
     def first(fits: Callable[[Column], Column]) -> Column:
         return F.nullif(F.array_position(F.transform("columns", fits), True), F.lit(0)).cast("int") - 1
 
-    named, detected = first(lambda column: column == name), first(lambda column: F.lower(column).rlike(any_of(keywords)))
-    return F.coalesce(named, detected)
+    detected = first(lambda column: F.lower(column).rlike(any_of(keywords)))
+    return F.coalesce(first(lambda column: column == name), detected)
 
 
 @dataclass(frozen=True)

@@ -2,23 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions import ratings
-from reviewloom.plans.lineage import checkpoint_and_sum
+from reviewloom.functions.text import any_of
+from reviewloom.plans.lineage import checkpoint, checkpoint_and_sum
 from reviewloom.plans.ranking import with_range_chunks, with_total_before
 
+# The first column whose lower-cased name contains one of these words holds the text, or the rating.
+TEXT_KEYWORDS = ("review", "body", "text", "comment", "description")
+RATING_KEYWORDS = ("rating", "stars", "score", "overall")
+
 # A distribution over fewer ratings than this says too little to be reported.
 MIN_RATED = 11
 _DRAW_RANGE = 2**53
 
 
-def _column(name: str):
+def _column(name: str) -> Column:
     """The column of that exact name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def normalize_reviews(
+    df: DataFrame, text_column: str | None = None, rating_column: str | None = None, key_column: str | None = None
+) -> DataFrame:
+    """Any table as reviews ``(review_id, review_text, rating)``, ready for the other operators.
+
+    Columns that are not named are found by their keywords, and the text falls back to the first column. Without a
+    ``key_column`` the rows are given rising ids, and are stored so that they keep them.
+    """
+    names = [name for name in df.columns if name != key_column]
+
+    def detected(keywords: Sequence[str]) -> str | None:
+        return next((name for name in names if re.search(any_of(keywords), name.lower())), None)
+
+    text, rating = text_column or detected(TEXT_KEYWORDS) or names[0], rating_column or detected(RATING_KEYWORDS)
+    reviews = df.select(
+        (_column(key_column) if key_column else F.monotonically_increasing_id()).cast("long").alias("review_id"),
+        _column(text).alias("review_text"),
+        (_column(rating) if rating else F.lit(None)).cast("string").alias("rating"),
+    )
+    return drop_null_text(reviews if key_column else checkpoint(reviews))
+
+
 def drop_null_text(reviews: DataFrame) -> DataFrame:
     """The reviews that have a ``review_text``, with that text as a string."""
     text = F.col("review_text")

@@ -41,6 +41,7 @@ class StopList:
             return with_column_once(df, name, F.filter(words, lambda word: ~word.isin(listed)))
         rows = checkpoint(df.withColumns({name: words, "_row": F.monotonically_increasing_id()}))
         used = rows.select("_row", F.explode(F.array_distinct(name)).alias("word"))
-        found = Lookup.of(self.words).join(used, "word", "semi").groupBy("_row").agg(F.collect_list("word").alias("_stops"))
+        stopped = Lookup.of(self.words).join(used, "word", "semi")
+        found = stopped.groupBy("_row").agg(F.collect_list("word").alias("_stops"))
         kept = F.filter(name, lambda word: ~F.array_contains(or_empty(F.col("_stops")), word))
         return rows.join(found, "_row", "left").withColumn(name, kept).drop("_row", "_stops")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewloom.plans.lineage import checkpoint, checkpoint_and_sum
+from reviewloom.plans.lineage import checkpoint_and_sum
 from reviewloom.plans.settings import BROADCAST_BYTES, ROWS_PER_KEY
 
 # At most this many keys are salted. Any other key holds less than one part in so many of the rows.
@@ -59,7 +59,7 @@ class Lookup:
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that first counts the keys of ``rows``, and spreads each common key over as many tasks as it needs.
+    """A shuffle join that first counts the keys of ``rows``, and spreads each common key over enough tasks.
 
     Only the table rows of those keys are copied. The salt is a hash of the row, so a retried task repeats it. If
     ``rows`` has few keys, the table rows that none of them asks for are not shuffled at all.

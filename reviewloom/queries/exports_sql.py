@@ -12,7 +12,8 @@ WITH split AS (
     FROM export_lines
 ), headers AS (
     SELECT file_id, line_no AS header_line, written AS names,
-        list_position([regexp_matches(lower(n), 'review|body|text|comment|description') FOR n IN written], true) AS text_no,
+        list_position([regexp_matches(lower(n), 'review|body|text|comment|description') FOR n IN written], true)
+            AS text_no,
         list_position([regexp_matches(lower(n), 'rating|stars|score|overall') FOR n IN written], true) AS rating_no
     FROM split WHERE raw_line <> '' QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY line_no) = 1
 ), records AS (

@@ -97,7 +97,8 @@ SELECT review_id, coalesce(e.found, []) AS entities, coalesce(e.labels, []) AS e
     coalesce(t.found, []) AS times, coalesce(l.found, []) AS locations
 FROM ({REVIEWS_WITH_TEXT})
 LEFT JOIN (
-    SELECT review_id, list(mention ORDER BY sent_id, start_pos) AS found, list(label ORDER BY sent_id, start_pos) AS labels
+    SELECT review_id, list(mention ORDER BY sent_id, start_pos) AS found,
+        list(label ORDER BY sent_id, start_pos) AS labels
     FROM ({ENTITY_MENTIONS}) GROUP BY ALL
 ) AS e USING (review_id)
 LEFT JOIN (

@@ -89,7 +89,8 @@ seen AS (
     FROM tried
 )
 SELECT linked.*, head_token FROM linked
-JOIN (SELECT review_id, sent_id, pos AS head_pos, token AS head_token FROM lettered) USING (review_id, sent_id, head_pos)
+JOIN (SELECT review_id, sent_id, pos AS head_pos, token AS head_token FROM lettered)
+USING (review_id, sent_id, head_pos)
 """
 
 DEPENDENCY_ARCS = f"SELECT * EXCLUDE (tag) FROM ({_TAGGED_ARCS})"

@@ -108,7 +108,8 @@ NEXT_WORD_SUGGESTIONS = f"""
 WITH model AS MATERIALIZED ({NGRAM_MODEL}),
 endings AS (SELECT prompt_id, unnest(['', words[-1], words[-2] || ' ' || words[-1]]) AS context FROM ({_KNOWN})),
 longest AS (
-    SELECT prompt_id, arg_max(context, length(context)) AS context FROM endings SEMI JOIN model USING (context) GROUP BY ALL
+    SELECT prompt_id, arg_max(context, length(context)) AS context
+    FROM endings SEMI JOIN model USING (context) GROUP BY ALL
 ), best AS (
     SELECT *, (row_number() OVER (PARTITION BY context ORDER BY n DESC, word))::INT AS rank
     FROM model WHERE word NOT IN ('<s>', '</s>') QUALIFY rank <= 3

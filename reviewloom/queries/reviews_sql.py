@@ -14,7 +14,8 @@ def labelled(reviews: str) -> str:
     """The given rows with ``rating_num`` and ``sentiment``."""
     return f"""
 SELECT *,
-    CASE WHEN regexp_full_match(trim(rating, ' '), '{NUMBER_PATTERN}') THEN try_cast(rating AS DOUBLE) END AS rating_num,
+    CASE WHEN regexp_full_match(trim(rating, ' '), '{NUMBER_PATTERN}')
+         THEN try_cast(rating AS DOUBLE) END AS rating_num,
     CASE WHEN rating_num >= 4 THEN 'Positive' WHEN rating_num <= 2 THEN 'Negative' ELSE 'Neutral' END AS sentiment
 FROM ({reviews})
 """

@@ -22,8 +22,9 @@ WHERE term IS NOT NULL GROUP BY ALL
 _N_REVIEWS = f"(SELECT count(*) FROM ({REVIEWS_WITH_TEXT}))"
 
 VOCABULARIES = f"""
-WITH totals AS (SELECT term, sum(tf)::BIGINT AS cf, count(*) AS df FROM ({term_counts(REVIEWS_WITH_TEXT)}) GROUP BY term),
-frequent AS (
+WITH totals AS (
+    SELECT term, sum(tf)::BIGINT AS cf, count(*) AS df FROM ({term_counts(REVIEWS_WITH_TEXT)}) GROUP BY term
+), frequent AS (
     SELECT * FROM (SELECT unnest(['bow', 'tfidf']) AS vocab, * FROM totals) WHERE vocab = 'tfidf' OR term NOT LIKE '% %'
     QUALIFY row_number() OVER (PARTITION BY vocab ORDER BY cf DESC, term) <= 5000
 )
@@ -52,7 +53,8 @@ FEED_TFIDF_WEIGHTS = weights(LATEST_FEED_VERSIONS)
 _WEIGHTED = f"""
 WITH reviews AS ({LABELLED_REVIEWS}),
 weighted AS MATERIALIZED (
-    SELECT review_id, product_id, category, sentiment, term, weight FROM ({TFIDF_WEIGHTS}) JOIN reviews USING (review_id)
+    SELECT review_id, product_id, category, sentiment, term, weight
+    FROM ({TFIDF_WEIGHTS}) JOIN reviews USING (review_id)
 )
 """
 
@@ -63,7 +65,9 @@ FROM (SELECT term, sum(weight) / {_N_REVIEWS} AS mean_weight FROM ({TFIDF_WEIGHT
 
 PRODUCT_TOP_TERMS = f"""{_WEIGHTED},
 sizes AS (SELECT product_id, count(*) AS n FROM reviews GROUP BY ALL),
-means AS (SELECT product_id, term, sum(weight / n) AS mean_weight FROM weighted JOIN sizes USING (product_id) GROUP BY ALL)
+means AS (
+    SELECT product_id, term, sum(weight / n) AS mean_weight FROM weighted JOIN sizes USING (product_id) GROUP BY ALL
+)
 SELECT product_id, (row_number() OVER (PARTITION BY product_id ORDER BY round(mean_weight, 9) DESC, term))::INT AS rank,
     term, mean_weight
 FROM means QUALIFY rank <= 5

@@ -100,7 +100,8 @@ WORD_SHARES_BY_BATCH = f"""
 WITH used AS MATERIALIZED ({_LEMMAS_USED}),
 tracked AS (SELECT word FROM ({KEY_WORDS}) SEMI JOIN used USING (word) ORDER BY priority LIMIT 4),
 batches AS (
-    SELECT review_id, ((row_number() OVER (ORDER BY review_id) - 1) // greatest(1, count(*) OVER () // 10))::INT AS batch
+    SELECT review_id,
+        ((row_number() OVER (ORDER BY review_id) - 1) // greatest(1, count(*) OVER () // 10))::INT AS batch
     FROM ({REVIEWS_WITH_TEXT})
 )
 SELECT word, batch, count(*) AS n_reviews, count(used.used) AS n_with_word, n_with_word / n_reviews AS share

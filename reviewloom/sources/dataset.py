@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reviewloom.operators.reviews import drop_null_text
 from reviewloom.plans.lineage import spread
@@ -37,6 +38,7 @@ class Dataset:
 
     spark: SparkSession
     folder: str
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
@@ -44,13 +46,18 @@ class Dataset:
     def has(self, name: str) -> bool:
         return storage.exists(self.spark, self.path(name))
 
-    def table(self, name: str) -> DataFrame:
-        """The table with the columns that the library knows."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-
     def table_as_stored(self, name: str) -> DataFrame:
         """The table with whatever columns its files have."""
-        return self.spark.read.parquet(self.path(name))
+        if name not in self._opened:
+            storage.require_input(self.spark, self.path(name), f"table {name}")
+            self._opened[name] = self.spark.read.parquet(self.path(name))
+        return self._opened[name]
+
+    def table(self, name: str) -> DataFrame:
+        """Those of the table's columns that ``SCHEMAS`` names, with the types it gives them."""
+        stored = self.table_as_stored(name)
+        known = [column for column in StructType.fromDDL(SCHEMAS[name]) if column.name in stored.columns]
+        return stored.to(StructType(known))
 
     def spread_table(self, name: str, *keys: str) -> DataFrame:
         """The table in enough partitions for costly work on each row. ``keys`` must be unique."""

@@ -5,12 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.plans.concurrency import run_together
 from reviewloom.plans.lineage import new_work_folder
 
+# The subfolder that records which outputs of a folder the library wrote.
+_CLAIMS = "_outputs"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -38,6 +42,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def _reads_from(df: DataFrame, path: str) -> bool:
+    file_system, location = _locate(df.sparkSession, path)
+    folder = file_system.makeQualified(location).toUri().getRawPath()
+    return any(urlsplit(file).path.startswith(f"{folder}/") for file in df.inputFiles())
+
+
 def require_input(spark: SparkSession, path: str, what: str) -> None:
     if not exists(spark, path):
         raise FileNotFoundError(f"No {what} found: the input path '{path}' does not exist.")
@@ -67,10 +77,26 @@ class OutputFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def claim(self, name: str) -> str:
+        """The path for an output of this name, which may then be overwritten.
+
+        Every name is recorded before it is first written. Anything else that is found in its place is not ours to
+        replace, and is refused.
+        """
+        file_system, record = _locate(self.spark, self.path(f"{_CLAIMS}/{name}"))
+        if not file_system.exists(record):
+            if self.has(name):
+                raise FileExistsError(f"'{self.path(name)}' was not written by this library; choose another folder.")
+            file_system.create(record).close()
+        return self.path(name)
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Store the rows under the name, and return the stored table."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+        path = self.claim(name)
+        if self.has(name) and _reads_from(df, path):
+            raise ValueError(f"'{path}' is an input of the table that would replace it; choose another folder.")
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several independent tables side by side, and return them by name."""

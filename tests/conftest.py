@@ -25,10 +25,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def cramped_spark(spark):
-    """A session in which even the test tables count as large, so that it runs the plans meant for large data."""
+    """A session in which even the test tables count as large, so that it runs the plans meant for large data.
+
+    Its time zone is unusual too, which must change no result.
+    """
     session = spark.newSession()
     for key, value in TINY_LIMITS.items():
         session.conf.set(key, value)
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
     return session
 
 

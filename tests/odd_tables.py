@@ -15,10 +15,13 @@ TEXTS = [
     "The product is great. THE QUALITY IS VERY BAD! I received the item ? The great is product. it has a fast delivery",
     "I cannot recommend it, gonna return it.wanna cannot2 good.but xr200 1,000 19.99 a..b end,5",
     "Arrived in 3 days, not 100 days or 2 years. Jan 5, 2020 and March 2021; call 555-0142; ３ weeks; 12 HOURS _2020",
-    "USA, Indiana and New \t York; éus, 𝐀us, us_ and UNITED\nSTATES. zorvamart sent us two dollars on may 12 , 2021 days",
-    "New York Times Square sells Acme Works Acme boxes for $ 5 days. Lake New York Fair. Acme's X-1 in the Isle of the Blue Fog",
+    "USA, Indiana and New \t York; éus, 𝐀us, us_ and UNITED\nSTATES. "
+    "zorvamart sent us two dollars on may 12 , 2021 days",
+    "New York Times Square sells Acme Works Acme boxes for $ 5 days. Lake New York Fair. "
+    "Acme's X-1 in the Isle of the Blue Fog",
     "The knives and shelves have feet. Batteries, glasses, boxes, qualities and men. The axes were broken, ran better.",
-    "We really love the very sturdy steel door frame and my two old lamps. It can work. The work is quite good and cheap.",
+    "We really love the very sturdy steel door frame and my two old lamps. It can work. "
+    "The work is quite good and cheap.",
     "Café crème Größe Хороший товар. 包装很好。 Don’t 👍🏽 well-made",
     "S" + "o" * 20_000 + " good" + "!" * 3_000,
     "fast delivery, great value. " * 300,

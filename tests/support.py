@@ -69,7 +69,7 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            assert got == tuple(pytest.approx(v, rel=tolerance, abs=tolerance) if type(v) is float else v for v in wanted)
+            assert got == tuple(pytest.approx(v, tolerance, tolerance) if isinstance(v, float) else v for v in wanted)
     assert len(actual) == len(expected)
 
 

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from reviewloom import cli
 from reviewloom.jobs import analysis, report, vectors
 from reviewloom.operators.term_vectors import entries
-from reviewloom.queries import extraction_sql, grammar_sql, language_sql, meanings_sql, reviews_sql, vectors_sql, words_sql
+from reviewloom.queries import (
+    extraction_sql,
+    grammar_sql,
+    language_sql,
+    meanings_sql,
+    reviews_sql,
+    vectors_sql,
+    words_sql,
+)
 from reviewloom.sources.storage import OutputFolder
 from tests.plain_porter import plain_stem
 from tests.support import assert_same_rows, rows_of, run_sql, write_export

@@ -47,7 +47,7 @@ def test_records_survive_being_split_anywhere(spark, tmp_path):
     chance = random.Random(2)
 
     def field():
-        value = "".join(chance.choices(['"', '"', "\t", "\n", "\n", "\r", "a", "é", "\\"], k=chance.choice([0, 2, 5, 40])))
+        value = "".join(chance.choices('""\t\n\n\raé\\', k=chance.choice([0, 2, 5, 40])))
         needs_quotes = "\t" in value or "\n" in value or value.startswith('"')
         return '"' + value.replace('"', '""') + '"' if needs_quotes else value
 

@@ -106,7 +106,8 @@ def test_vocabulary_sizes_are_close(request, spark, tables):
     SELECT ['category', 'all'][grouping(category) + 1], category, ord, count(*), count(DISTINCT ngram)
     FROM ({language_sql.UNPADDED_NGRAMS}) JOIN product_reviews USING (review_id) GROUP BY ord, ROLLUP (category)
     """
-    exact, estimated = rows_of(run_sql(data_dir, sql)), rows_of(language_queries.approx_vocabulary_sizes(spark, data_dir))
+    exact = rows_of(run_sql(data_dir, sql))
+    estimated = rows_of(language_queries.approx_vocabulary_sizes(spark, data_dir))
     assert [row[:4] for row in estimated] == [row[:4] for row in exact]
     assert [row[4] for row in estimated] == pytest.approx([row[4] for row in exact], rel=0.03, abs=1)
 
@@ -114,9 +115,11 @@ def test_vocabulary_sizes_are_close(request, spark, tables):
 @pytest.mark.parametrize("tables, min_share", [("medium", 0.0002), ("medium", 0.002), ("odd", 0.0002)])
 def test_frequent_ngrams_keep_their_error_bounds(request, tables, min_share):
     data = request.getfixturevalue(tables)
-    occurrences = rows_of(run_sql(data.folder, f"SELECT ord, ngram FROM ({language_sql.UNPADDED_NGRAMS}) WHERE ord > 1"))
+    sql = f"SELECT ord, ngram FROM ({language_sql.UNPADDED_NGRAMS}) WHERE ord > 1"
+    occurrences = rows_of(run_sql(data.folder, sql))
     exact, totals = Counter(occurrences), Counter(order for order, _ in occurrences)
-    reported = ngrams.approx_frequent_ngrams(ngrams.word_sequences(data.texts, data.lists.word_stops), min_share=min_share)
+    corpus = ngrams.word_sequences(data.texts, data.lists.word_stops)
+    reported = ngrams.approx_frequent_ngrams(corpus, min_share=min_share)
     estimates = {}
     for order, ngram, estimate, total in reported.collect():
         assert total == totals[order]

@@ -31,7 +31,7 @@ def test_word_vectors_cover_the_repeated_words_and_find_their_topics(topic_vecto
     assert len(learned) == 61 and "once" not in learned
     assert np.linalg.norm(list(learned.values()), axis=1) == pytest.approx(1, abs=1e-5)
 
-    neighbors = word_vectors.similar_words(topic_vectors, ["a1", "b2", "c3", "unknown"]).orderBy("word", "rank").collect()
+    neighbors = sorted(word_vectors.similar_words(topic_vectors, ["a1", "b2", "c3", "unknown"]).collect())
     assert [row.neighbor[0] for row in neighbors] == list("aaaaabbbbbccccc")
     cosines = unit_rows(list(learned.values())) @ unit_rows([learned["a1"]])[0]
     assert [row.cosine for row in neighbors[:5]] == pytest.approx(sorted(cosines, reverse=True)[1:6])
@@ -54,10 +54,10 @@ def test_themes_are_stable_and_cosines_true(request, tables, output):
     assert list(found.index) == list(matrix.index)
 
     themes = sorted(set(found.theme))
+    assert themes == list(range(10))
     cosines = matrix.to_numpy() @ unit_rows([matrix[found.theme == theme].mean() for theme in themes]).T
-    assert found.cosine.to_numpy() == pytest.approx(cosines[np.arange(len(found)), np.searchsorted(themes, found.theme)])
+    assert found.cosine.to_numpy() == pytest.approx(cosines[np.arange(len(found)), found.theme])
     assert np.mean(cosines.max(axis=1) <= found.cosine + 1e-6) >= 0.95
-    assert themes == list(range(10))
     assert dict(output.read("themes").select("theme", "n_reviews").collect()) == Counter(found.theme)
 
 

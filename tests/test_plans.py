@@ -76,7 +76,8 @@ def test_matrices_of_many_partitions_are_summed_in_a_tree(spark, monkeypatch):
     def shares(batches):
         return (np.eye(2) * batch["id"].to_numpy().sum() for batch in batches)
 
-    assert matrix_sums.sum_matrices(spark.range(100, numPartitions=7), shares, (2, 2)).tolist() == [[4950, 0], [0, 4950]]
+    total = matrix_sums.sum_matrices(spark.range(100, numPartitions=7), shares, (2, 2))
+    assert total.tolist() == [[4950, 0], [0, 4950]]
 
 
 def test_costly_column_is_not_copied_into_filters(spark):

@@ -10,6 +10,13 @@ from tests.odd_tables import ODD_TABLES
 from tests.support import assert_same_rows, frame, rows_of
 
 
+def test_any_table_becomes_reviews(spark):
+    table = frame(spark, [(7, "fine", 4), (8, None, 1)], "review_id int, `Body.1` string, Stars int")
+    assert rows_of(reviews.normalize_reviews(table, key_column="review_id")) == [(7, "fine", "4")]
+    assert rows_of(reviews.normalize_reviews(table).drop("review_id")) == [("7", "4"), ("8", "1")]
+    assert rows_of(reviews.normalize_reviews(table.toDF(*"abc"), "b").drop("review_id")) == [("fine", None)]
+
+
 def test_profile_counts_every_value_that_is_not_null(spark, odd_dir):
     stored = ODD_TABLES["product_reviews"]
     profile = review_queries.profile_reviews(spark, odd_dir).orderBy("column_no").collect()

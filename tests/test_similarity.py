@@ -56,7 +56,7 @@ def test_approximate_neighbours_are_mostly_the_nearest(request, fixtures):
 
 def test_exact_search_skips_far_cells_of_clustered_vectors(spark):
     random = np.random.default_rng(0)
-    points = (random.normal(size=(12, 16)).repeat(100, axis=0) + 0.1 * random.normal(size=(1200, 16))).astype(np.float32)
+    points = random.normal(random.normal(size=(12, 16)).repeat(100, axis=0), 0.1).astype(np.float32)
     embeddings = frame(spark, list(enumerate(points.tolist())), "vec_id bigint, embedding array<float>")
     cosines = unit_rows(points) @ unit_rows(points).T - 9 * np.eye(len(points))
 

@@ -41,7 +41,8 @@ def test_job_resumes_after_a_crash(spark, odd, output, tmp_path, monkeypatch, na
     inbox.mkdir()
 
     def deliver(part):
-        pq.write_table(arrow_table(ODD_TABLES["review_feed"][part::3], SCHEMAS["review_feed"]), inbox / f"{part}.parquet")
+        messages = arrow_table(ODD_TABLES["review_feed"][part::3], SCHEMAS["review_feed"])
+        pq.write_table(messages, inbox / f"{part}.parquet")
 
     def store_and_crash(self, batch, batch_id, store=type(job).store):
         store(self, batch, batch_id)

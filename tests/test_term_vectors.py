@@ -27,7 +27,8 @@ def test_weights_worked_out_by_hand(corpus, model):
 
 
 def test_mean_weight_counts_empty_reviews(corpus, model):
-    assert_same_rows(term_reports.top_tfidf_terms(model.with_weights(corpus), model, k=1), [(1, "fast", 0.432250)], 1e-6)
+    heaviest = term_reports.top_tfidf_terms(model.with_weights(corpus), model, k=1)
+    assert_same_rows(heaviest, [(1, "fast", 0.432250)], 1e-6)
 
 
 def test_review_without_terms_has_cosine_zero_with_itself(corpus, model):
@@ -41,8 +42,8 @@ def test_large_matrices_are_refused(corpus, model):
 
 
 def test_cap_keeps_the_most_frequent_terms_and_breaks_ties_by_term(corpus, odd):
-    capped = TermModel.fit(corpus, odd.lists.term_stops, max_features=2)
-    assert rows_of(capped.vocabulary.select("term", "term_id", "cf", "df")) == [("delivery", 0, 2, 2), ("fast", 1, 3, 2)]
+    capped = TermModel.fit(corpus, odd.lists.term_stops, max_features=2).vocabulary
+    assert rows_of(capped.select("term", "term_id", "cf", "df")) == [("delivery", 0, 2, 2), ("fast", 1, 3, 2)]
 
 
 def test_other_ngram_ranges(corpus, odd):
