@@ -118,7 +118,7 @@ class SentenceSplitter:
 
     @classmethod
     def load(cls, folder: OutputFolder) -> SentenceSplitter:
-        return cls(Lookup.of(folder.read("abbreviations")), Lookup.of(folder.read("sentence_starters")))
+        return cls(Lookup.of_stored(folder.read("abbreviations")), Lookup.of_stored(folder.read("sentence_starters")))
 
     def split(self, reviews: DataFrame) -> DataFrame:
         """``(review_id, sent_id, sentence)``. An abbreviation ends a sentence only if a starter follows it."""

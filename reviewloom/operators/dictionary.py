@@ -47,14 +47,14 @@ def word_forms(entries: DataFrame, exceptions: DataFrame, classes: Sequence[str]
     return regular.unionByName(entries.join(listed, ["lemma", "pos"]).withColumn("form_order", F.lit(1)))
 
 
-def noun_lemmas(senses: DataFrame, exceptions: DataFrame) -> DataFrame:
-    """``(word, lemma)`` for each word whose noun lemma differs from it.
+def lemma_table(senses: DataFrame, exceptions: DataFrame, word_class: str = "n") -> DataFrame:
+    """``(word, lemma)`` for each word whose lemma differs from it, with all words taken to be of one class.
 
     The shortest lemma wins; ties go to the word itself, then to the alphabet.
     """
     preference = F.struct(F.length("lemma"), F.col("lemma") != F.col("word"), "lemma")
     return (
-        word_forms(senses.select("lemma", "pos"), exceptions, ["n"])
+        word_forms(senses.select("lemma", "pos"), exceptions, [word_class])
         .groupBy("word")
         .agg(F.min(preference)["lemma"].alias("lemma"))
         .where(F.col("lemma") != F.col("word"))

@@ -19,8 +19,10 @@ from reviewloom.plans.ranking import top_per_group
 
 # The entity types that are reported unless others are given.
 ENTITY_LABELS = ("PERSON", "ORG", "GPE", "PRODUCT", "DATE", "MONEY", "CARDINAL")
+# The entity types whose reviews are worth comparing by rating.
 RATED_LABELS = ("ORG", "PRODUCT", "GPE")
 
+# The words that the number, date and money patterns are made of.
 NUMBER_WORDS = ("one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten")
 TIME_UNITS = ("hour", "hours", "day", "days", "week", "weeks", "month", "months", "year", "years")
 CURRENCY_WORDS = ("dollar", "dollars")

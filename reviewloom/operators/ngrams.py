@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.arrays import literal_map, ngrams
@@ -56,19 +56,24 @@ def top_ngrams(sequences: DataFrame, k_by_order: Mapping[int, int] = REPORTED_NG
     return most_frequent(counts, k_by_order)
 
 
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+
+
 def approx_vocabulary_sizes(sequences: DataFrame, orders: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """``(scope, category, ord, n_total, n_distinct)`` per category and, with scope ``all``, for the whole corpus.
 
     Only HyperLogLog sketches are shuffled, and the corpus row is the union of the categories' sketches.
     """
     scope = F.when(F.grouping("category") == 1, "all").otherwise("category")
-    n_distinct = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    merged = F.hll_union_agg("sketch")
     return (
         _ngram_rows(sequences, orders, "category")
-        .groupBy("category", "ord")
+        .withColumn("merge_group", _merge_group())
+        .groupBy("category", "ord", "merge_group")
         .agg(F.count("*").alias("n"), F.hll_sketch_agg(F.xxhash64("ngram"), _HLL_BITS).alias("sketch"))
         .groupingSets([["ord", "category"], ["ord"]], "ord", "category")
-        .agg(scope.alias("scope"), F.sum("n").alias("n_total"), n_distinct.alias("n_distinct"))
+        .agg(scope.alias("scope"), F.sum("n").alias("n_total"), F.hll_sketch_estimate(merged).alias("n_distinct"))
         .select("scope", "category", "ord", "n_total", "n_distinct")
     )
 
@@ -88,7 +93,7 @@ def approx_frequent_ngrams(
     frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(listed))
     return (
         _ngram_rows(sequences, orders)
-        .withColumn("merge_group", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+        .withColumn("merge_group", _merge_group())
         .groupBy("ord", "merge_group")
         .agg(F.count("*").alias("n"), sketch.alias("sketch"))
         .groupBy("ord")

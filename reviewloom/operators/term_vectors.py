@@ -162,7 +162,7 @@ class TermModel:
 
     @cached_property
     def _names(self) -> Lookup:
-        return Lookup.of(self.vocabulary.select("term_id", "term"))
+        return Lookup.of_stored(self.vocabulary.select("term_id", "term"))
 
     def bag_of_words(self, reviews: DataFrame) -> DataFrame:
         """``(review_id, term, term_id, tf)`` for each vocabulary term in each review."""

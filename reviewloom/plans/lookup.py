@@ -30,6 +30,10 @@ def _size_in_bytes(value: Column, kind: T.DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _SLOT_BYTES
 
 
+def _row_size(table: DataFrame) -> Column:
+    return sum(_size_in_bytes(F.col(field.name), field.dataType) for field in table.schema)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored table of known size. It is broadcast if it is small, and joined by a salted shuffle otherwise."""
@@ -40,10 +44,15 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> Lookup:
         """Compute and measure the table once, for any number of joins."""
-        row_size = sum(_size_in_bytes(F.col(field.name), field.dataType) for field in table.schema)
-        stored, size = checkpoint_and_sum(table, row_size)
+        stored, size = checkpoint_and_sum(table, _row_size(table))
         return cls(stored, size <= BROADCAST_BYTES.read(table.sparkSession))
 
+    @classmethod
+    def of_stored(cls, table: DataFrame) -> Lookup:
+        """Measure a table that is stored already, without writing a copy of it."""
+        size = table.agg(F.sum(_row_size(table))).first()[0] or 0
+        return cls(table, size <= BROADCAST_BYTES.read(table.sparkSession))
+
     def renamed(self, names: Mapping[str, str]) -> Lookup:
         return replace(self, table=self.table.withColumnsRenamed(dict(names)))
 

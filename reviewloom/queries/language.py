@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewloom.jobs import language
 from reviewloom.operators import feed, language_model, ngrams, prompts
 from reviewloom.plans.lineage import checkpoint
-from reviewloom.plans.lookup import Lookup
 from reviewloom.sources.dataset import Dataset
 from reviewloom.sources.storage import OutputFolder
 
@@ -16,11 +15,6 @@ def _sequences(data: Dataset) -> DataFrame:
     return ngrams.word_sequences(data.texts, data.lists.word_stops)
 
 
-def _trigram_probabilities(data: Dataset) -> Lookup:
-    model = language_model.fit_ngram_model(_sequences(data), min_order=language_model.ORDER)
-    return language_model.probability_table(model)
-
-
 def top_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most frequent word pairs and the 10 most frequent word triples."""
     return ngrams.top_ngrams(_sequences(Dataset(spark, data_dir)))
@@ -72,8 +66,8 @@ def score_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How predictable each review is under the corpus model, to tell formulaic reviews from unusual ones."""
-    data = Dataset(spark, data_dir)
-    scores = language_model.score_ngrams(_sequences(data), _trigram_probabilities(data))
+    sequences = _sequences(Dataset(spark, data_dir))
+    scores = language_model.score_ngrams(sequences, language_model.fit_probability_table(sequences))
     return language_model.entropy_perplexity(scores, ["review_id"]).drop("n_skipped")
 
 
@@ -82,7 +76,7 @@ def heldout_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     unseen = feed.unseen_reviews(data.table("review_feed"), data.table("product_reviews"))
     sequences = ngrams.word_sequences(unseen, data.lists.word_stops)
-    return language_model.perplexity_by_category(sequences, _trigram_probabilities(data))
+    return language_model.perplexity_by_category(sequences, language_model.fit_probability_table(_sequences(data)))
 
 
 def known_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

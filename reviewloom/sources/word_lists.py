@@ -41,7 +41,8 @@ class WordLists:
 
     @cached_property
     def lemmas(self) -> Lookup:
-        return Lookup.of(dictionary.noun_lemmas(self.table("senses"), self.table("lemma_exceptions")))
+        """The noun lemmas of the inflected words."""
+        return Lookup.of(dictionary.lemma_table(self.table("senses"), self.table("lemma_exceptions")))
 
     @cached_property
     def dictionary(self) -> dictionary.Dictionary:

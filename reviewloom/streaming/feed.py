@@ -25,8 +25,8 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> Da
 class FeedJob(ABC):
     """A job that handles each message of the feed exactly once and keeps its tables in ``output``.
 
-    Messages may be repeated after any delay, so their ids are remembered without a watermark. On a large feed, use
-    Spark's RocksDB state store. Progress is kept in ``output`` too, so a job that is started again carries on.
+    Messages may be repeated after any delay, so their ids are remembered without a watermark; ``build_session`` keeps
+    that state on disk, in RocksDB. Progress is kept in ``output`` too, so a job that is started again carries on.
     """
 
     output: OutputFolder

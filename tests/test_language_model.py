@@ -55,11 +55,10 @@ def test_models_of_other_orders(spark, order):
 
 
 def test_generation_backs_off_stops_and_skips_unknown_prompts(spark, model):
-    generated = prompts.generate_text(prompt_table(spark, "slow delivery", "today slow", "fast shipping"), model)
-    assert rows_of(generated) == [
-        (0, "slow delivery", "slow delivery today", 1),
-        (1, "today slow", "today slow delivery today", 2),
-    ]
+    phrases = "slow delivery", "today slow", "fast shipping"
+    expected = [(0, "slow delivery", "slow delivery today", 1), (1, "today slow", "today slow delivery today", 2)]
+    assert rows_of(prompts.generate_text(prompt_table(spark, *phrases), model)) == expected
+    assert rows_of(prompts.continue_phrases(phrases, model)) == expected
 
 
 def test_draws_follow_the_counts_and_the_seed(spark):
@@ -70,6 +69,9 @@ def test_draws_follow_the_counts_and_the_seed(spark):
     assert shares == pytest.approx({"a b x": 0.75, "a b y": 0.225, "a b z": 0.025}, abs=0.025)
     assert first != other
 
+    continued = prompts.continue_phrases(["c " * n + "a b" for n in range(100)], model, n_words=1).collect()
+    assert 60 <= sum(row.generated.endswith("x") for row in continued) <= 90
+
 
 def test_every_generated_word_is_possible_whatever_the_plan(spark, cramped_spark, odd_dir):
     followers = defaultdict(set)
