@@ -40,7 +40,12 @@ _SPECIAL_RUN = rf"{_SPECIAL}(?:{_SPECIAL}++|(?<! ))"
 
 _JOINT = rf"\.{_ALPHANUMERIC}|,[0-9]"
 _TOKEN = rf"{_ALPHANUMERIC}++(?:(?:{_JOINT}){_ALPHANUMERIC}*+)*+|\.{{2,}}|[.,!?]"
-_ALPHABETIC_TOKEN = rf"(?<!{_ALPHANUMERIC})(?<!{_ALPHANUMERIC}\.)[a-z]++(?![0-9]|{_JOINT})"
+# These two test a first letter before they look behind, which rules most places out at once.
+_ALPHABETIC_TOKEN = rf"[a-z](?<!{_ALPHANUMERIC}.)(?<!{_ALPHANUMERIC}\..)[a-z]*+(?![0-9]|{_JOINT})"
+_FUSED_OPENING = (
+    f"(?=[{''.join(word[0] for word in FUSED_WORDS)}])"
+    f"(?<!{_ALPHANUMERIC})(?=(?:{'|'.join(FUSED_WORDS)})(?!{_ALPHANUMERIC}))..."
+)
 _TERM = rf"{_ALPHANUMERIC}{{2,}}"
 
 _WORD_RUN = r"(?:\p{L}++|\p{N}++|\p{M}++)++"
@@ -57,15 +62,15 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def clean(text: Column | str) -> Column:
+def clean(text: Column) -> Column:
     """Lower-case ASCII text without links, markup or special characters, and with single spaces."""
-    without_links = F.regexp_replace(text, _LINK, "")
-    without_markup = F.regexp_replace(without_links, _MARKUP, "$1")
-    return F.lower(F.trim(F.regexp_replace(without_markup, _SPECIAL_RUN, " ")))
+    stripped = F.regexp_replace(F.regexp_replace(text, _LINK, ""), _MARKUP, "$1")
+    plain = F.when(text.contains("http") | text.contains("www.") | text.contains("<"), stripped).otherwise(text)
+    return F.lower(F.trim(F.regexp_replace(plain, _SPECIAL_RUN, " ")))
 
 
 def _split_fused_words(cleaned: Column | str) -> Column:
-    return F.regexp_replace(cleaned, rf"(?<!{_ALPHANUMERIC})(?={any_of(FUSED_WORDS)}(?!{_ALPHANUMERIC}))...", "$0 ")
+    return F.regexp_replace(cleaned, _FUSED_OPENING, "$0 ")
 
 
 def tokens(cleaned: Column | str) -> Column:

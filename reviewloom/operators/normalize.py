@@ -27,7 +27,7 @@ def _stored_or(reviews: DataFrame, name: str, value: Column) -> Column:
 
 def cleaned_text(reviews: DataFrame) -> Column:
     """The cleaned text of these reviews."""
-    return _stored_or(reviews, "cleaned", text.clean("review_text"))
+    return _stored_or(reviews, "cleaned", text.clean(F.col("review_text")))
 
 
 def review_tokens(reviews: DataFrame) -> Column:
@@ -81,11 +81,12 @@ def word_counts(reviews: DataFrame, stops: StopList) -> DataFrame:
 def with_stem(words: DataFrame) -> DataFrame:
     """Add the Porter ``stem`` of each row's lower-case ASCII ``word``: "happily" gives "happili", "caring" "care".
 
-    Each step is a projection of its own. That keeps the plan small, and Spark still compiles them into one loop.
+    Each step is an operator of its own. Spark compiles them into one loop, but into separate methods: as a single
+    method they would be too long for the JVM to optimise.
     """
     stemmed = words.withColumn("stem", F.col("word"))
     for step in stemming.STEPS:
-        stemmed = stemmed.withColumn("stem", step(F.col("stem")))
+        stemmed = with_column_once(stemmed, "stem", step(F.col("stem")))
     return with_column_once(stemmed, "stem", stemming.final_stem(F.col("word"), F.col("stem")))
 
 
