@@ -51,7 +51,6 @@ def _analyze(options: argparse.Namespace) -> None:
         options.seed,
         text_column=options.text_column,
         rating_column=options.rating_column,
-        crlf=options.crlf,
         locations=options.locations,
     )
     summary.show(vertical=True, truncate=False)
@@ -84,7 +83,6 @@ def _arguments() -> argparse.ArgumentParser:
     analyze.add_argument("--seed", type=int, default=42)
     analyze.add_argument("--text-column", help="the column with the review text (default: guessed from the header)")
     analyze.add_argument("--rating-column", help="the column with the rating (default: guessed from the header)")
-    analyze.add_argument("--crlf", action="store_true", help="records end with a carriage return and a line feed")
     analyze.add_argument("--locations", nargs="+", default=LOCATIONS, help="the places and retailers to look for")
     analyze.set_defaults(run=_analyze)
 

@@ -23,9 +23,10 @@ def load_review_exports(exports: Exports, output: OutputFolder) -> DataFrame:
     stored = output.write_all({"reviews": exports.reviews(), "column_roles": exports.column_roles()})
     guessed = head_rows(stored["column_roles"].where("text_fallback"), _FILES_IN_WARNING, "file_id").collect()
     if guessed:
+        names = [f"{row.asDict().get('export_name', row.file_id)} ('{row.text_column}')" for row in guessed]
         logger.warning(
             "No text column was recognised, so the first column is used, in %s. See %s for all files.",
-            ", ".join(f"file {row.file_id} ('{row.text_column}')" for row in guessed),
+            ", ".join(names),
             output.path("column_roles"),
         )
     return stored["reviews"]

@@ -43,14 +43,19 @@ class Exports:
     text_column: str | None = None
     rating_column: str | None = None
 
+    @property
+    def _file(self) -> list[str]:
+        """The columns that name a file. Records that were read from files have an ``export_name`` as well."""
+        return [name for name in ("file_id", "export_name") if name in self.records.columns]
+
     @cached_property
     def _headers(self) -> Lookup:
         text_no = _column_no(TEXT_KEYWORDS, self.text_column)
         return Lookup.of(
             self.records.where(F.col("raw_line") != "")
-            .groupBy("file_id")
+            .groupBy(*self._file)
             .agg(F.min("line_no").alias("header_line"), F.min_by("raw_line", "line_no").alias("header"))
-            .select("file_id", "header_line", tsv.split_fields(F.col("header")).alias("columns"))
+            .select(*self._file, "header_line", tsv.split_fields(F.col("header")).alias("columns"))
             .withColumns(
                 {
                     "width": F.size("columns"),
@@ -72,7 +77,7 @@ class Exports:
             .otherwise("accepted")
         )
         fields = F.when(status == "accepted", tsv.field_values(F.col("written"), width))
-        records = self._headers.join(self.records, "file_id", "inner")
+        records = self._headers.join(self.records, self._file, "inner")
         split = with_column_once(records, "written", tsv.split_fields(raw_line))
         return split.withColumns({"status": status, "is_short": n_fields < width, "fields": fields})
 
@@ -96,12 +101,12 @@ class Exports:
 
     def too_long(self) -> DataFrame:
         """The records that are skipped for having too many fields, unchanged."""
-        return self._with_status("too_long").select("file_id", "line_no", "raw_line")
+        return self._with_status("too_long").select(*self._file, "line_no", "raw_line")
 
     def column_roles(self) -> DataFrame:
         """``(file_id, text_column, text_fallback, rating_column)``. Without a telling name the text is column 0."""
         return self._headers.table.select(
-            "file_id",
+            *self._file,
             F.get("columns", "text_no").alias("text_column"),
             "text_fallback",
             F.get("columns", "rating_no").alias("rating_column"),

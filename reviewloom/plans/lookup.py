@@ -60,7 +60,7 @@ class Lookup:
         return replace(self, table=self.table.where(condition))
 
     def join(self, rows: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-        """``rows.join(table, on, how)`` for an inner, left, semi or anti join."""
+        """``rows.join(table, on, how)`` for an inner, left, semi or anti join. ``rows`` may be read twice."""
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.vectors import has_direction
-from reviewloom.operators.blocks import Matches, shortlist
 from reviewloom.operators.reviews import sample_rows
-from reviewloom.operators.vector_cells import MAX_CELLS, Cells, unit_rows
-from reviewloom.plans.copies import search_without_copies
 from reviewloom.plans.lineage import checkpoint
 from reviewloom.plans.ranking import by_score, top_per_group
-from reviewloom.plans.tiles import map_tiles
+from reviewloom.similarity.blocks import Matches, shortlist
+from reviewloom.similarity.cells import MAX_CELLS, Cells, unit_rows
+from reviewloom.similarity.copies import search_without_copies
+from reviewloom.similarity.tiles import map_tiles
 
 # How many vectors are searched exactly to learn how far an approximate search must look.
 N_PILOTS = 256

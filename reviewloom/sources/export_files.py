@@ -17,6 +17,9 @@ from reviewloom.plans.lookup import Lookup
 from reviewloom.plans.settings import LINES_PER_CHUNK
 from reviewloom.sources import storage
 
+# A record of more lines than this is taken for a quote that was never closed, and is reported instead of collected.
+MAX_RECORD_LINES = 1_000_000
+
 _CHUNK = ["file", "split", "chunk"]
 _ASSUMPTIONS = {"outside": False, "inside": True}
 
@@ -82,45 +85,56 @@ def _scan_chunks(spark: SparkSession, path: str) -> DataFrame:
     return checkpoint(_with_quote_state(chunked, in_chunk).select(*_CHUNK, "serial", "line", *outcomes))
 
 
-def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(file_id, line_no, line, start, goes_on)``: on which line each line's record starts, and if it goes on."""
-    scanned = _scan_chunks(spark, path)
+def _settle_chunks(scanned: DataFrame, name: Column) -> DataFrame:
+    """Per chunk: its export, which assumption holds, the ``shift`` from serial to line, and the last earlier start."""
     outcomes = [f"{part}_{case}" for part in ("start", "after") for case in _ASSUMPTIONS]
     chunk_ends = scanned.groupBy(*_CHUNK).agg(
-        export_id(_export_name(spark, path, F.col("file"))).alias("file_id"),
+        name.alias("export_name"),
         F.count("*").alias("n_lines"),
         F.min("serial").alias("first_serial"),
-        *[F.max_by(name, "serial").alias(name) for name in outcomes],
+        F.min_by(F.col("line").endswith("\r"), "serial").alias("crlf"),
+        *[F.max_by(outcome, "serial").alias(outcome) for outcome in outcomes],
     )
-
-    in_file, starts_inside, shift = _earlier(["file_id"], _CHUNK), F.col("continues_outside"), F.col("shift")
-    start = _either(starts_inside, "start") + shift
-    chunks = (
+    in_file = _earlier(["export_name"], _CHUNK)
+    return (
         _with_quote_state(chunk_ends, in_file)
+        .withColumnRenamed("continues_outside", "starts_inside")
         .withColumn("shift", F.coalesce(F.sum("n_lines").over(in_file), F.lit(0)) - F.col("first_serial"))
-        .select(*_CHUNK, "file_id", shift, starts_inside, F.max(start).over(in_file).alias("earlier_start"))
-    )
-    lines = Lookup.of(chunks).join(scanned, _CHUNK)
-    return lines.select(
-        "file_id",
-        (F.col("serial") + shift).alias("line_no"),
-        "line",
-        F.coalesce(start, "earlier_start").alias("start"),
-        _either(starts_inside, "after").alias("goes_on"),
+        .select(
+            *_CHUNK,
+            "export_name",
+            export_id(F.col("export_name")).alias("file_id"),
+            F.coalesce(F.first("crlf").over(in_file), "crlf").alias("crlf"),
+            "starts_inside",
+            "shift",
+            F.max(_start_in_chunk()).over(in_file).alias("earlier_start"),
+        )
     )
 
 
-def read_export_files(spark: SparkSession, path: str, crlf: bool = False) -> DataFrame:
-    """``(file_id, line_no, raw_line)``: one row per record, unparsed, with the line on which it starts.
+def _start_in_chunk() -> Column:
+    return _either(F.col("starts_inside"), "start") + F.col("shift")
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_id, line_no, raw_line, export_name)``: one row per record, unparsed, with the line on which it starts.
 
     ``path`` is one UTF-8 file or a folder of exports. Each export in a folder is a file, or a folder of parts that
-    follow each other in name order. Set ``crlf`` if records end with a carriage return before the line feed.
+    follow each other in name order. If an export's first line ends with a carriage return, its records lose theirs.
     """
     storage.require_input(spark, path, "review exports")
-    lines = _placed_lines(spark, path)
-    is_whole = (F.col("start") == F.col("line_no")) & ~F.col("goes_on")
-    whole = lines.where(is_whole).select("file_id", "start", "line")
-    pieces = lines.where(~is_whole).groupBy("file_id", "start")
-    records = whole.union(pieces.agg(F.array_join(collect_in_order("line", "line_no"), "\n")))
-    raw_line = F.regexp_replace("line", r"\r\z", "") if crlf else F.col("line")
-    return records.select("file_id", F.col("start").alias("line_no"), raw_line.alias("raw_line"))
+    scanned = _scan_chunks(spark, path)
+    chunks = Lookup.of(_settle_chunks(scanned, _export_name(spark, path, F.col("file"))))
+
+    start = F.coalesce(_start_in_chunk(), "earlier_start")
+    offset = F.col("serial") + F.col("shift") - start
+    runaway = F.raise_error(F.format_string("A quote in %s, line %d, is not closed.", "export_name", start + 1))
+    lines = chunks.join(scanned, _CHUNK).withColumns(
+        {"line_no": start, "offset": F.when(offset < MAX_RECORD_LINES, offset).otherwise(runaway)}
+    )
+    record = ["file_id", "line_no", "export_name", "crlf"]
+    is_whole = (F.col("offset") == 0) & ~_either(F.col("starts_inside"), "after")
+    rejoined = lines.where(~is_whole).groupBy(*record).agg(F.array_join(collect_in_order("line", "offset"), "\n"))
+    raw_line = F.when(F.col("crlf"), F.regexp_replace("line", r"\r\z", "")).otherwise(F.col("line"))
+    records = lines.where(is_whole).select(*record, "line").union(rejoined)
+    return records.select("file_id", "line_no", raw_line.alias("raw_line"), "export_name")

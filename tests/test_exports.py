@@ -2,6 +2,7 @@ import logging
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from reviewloom.jobs import loading
 from reviewloom.operators.exports import Exports, with_review_ids
@@ -51,7 +52,7 @@ def test_records_survive_being_split_anywhere(spark, tmp_path):
         needs_quotes = "\t" in value or "\n" in value or value.startswith('"')
         return '"' + value.replace('"', '""') + '"' if needs_quotes else value
 
-    records = ["\t".join(field() for _ in range(chance.randint(1, 4))) for _ in range(300)]
+    records = ["header"] + ["\t".join(field() for _ in range(chance.randint(1, 4))) for _ in range(300)]
     write_export(tmp_path / "1.tsv", records)
     session = spark.newSession()
     for key, value in {**TINY_LIMITS, "spark.sql.files.maxPartitionBytes": "700"}.items():
@@ -72,25 +73,32 @@ def test_parts_of_one_export_may_be_cut_inside_a_record(spark, tmp_path):
 def test_single_file_with_byte_order_mark_and_carriage_returns(spark, tmp_path):
     path = tmp_path / "3.tsv"
     path.write_bytes('﻿body\tstars\r\n"a\r\nb"\t5\r\nlast\t1'.encode())
-    exports = Exports(read_export_files(spark, str(path), crlf=True))
-    assert rows_of(exports.column_roles()) == [(3, "body", False, "stars")]
+    exports = Exports(read_export_files(spark, str(path)))
+    assert rows_of(exports.column_roles()) == [(3, "3.tsv", "body", False, "stars")]
     assert rows_of(exports.reviews()) == [(3, 0, "a\r\nb", "5"), (3, 1, "last", "1")]
 
 
+def test_a_quote_that_swallows_a_file_is_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reviewloom.sources.export_files.MAX_RECORD_LINES", 5)
+    write_export(tmp_path / "shop.tsv", ["body", "fine", '"never closed', *["more"] * 9])
+    with pytest.raises(SparkRuntimeException, match="A quote in shop.tsv, line 3, is not closed"):
+        read_export_files(spark, str(tmp_path)).collect()
+
+
 def test_missing_input_is_reported_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No review exports found.*nowhere"):
         read_export_files(spark, str(tmp_path / "nowhere"))
 
 
 def test_column_roles_follow_header_order_unless_overridden(exports):
-    assert rows_of(exports.column_roles()) == [
+    assert rows_of(exports.column_roles().drop("export_name")) == [
         (1, "body", False, "stars"),
         (2, "review_id", False, None),
         (3, "remarks", True, None),
         (4, "Review_Score", False, "Review_Score"),
     ]
-    overridden = Exports(exports.records, text_column="review_text", rating_column="flag").column_roles()
-    assert rows_of(overridden)[:2] == [(1, "body", False, "stars"), (2, "review_text", False, "flag")]
+    overridden = Exports(exports.records.drop("export_name"), text_column="review_text", rating_column="flag")
+    assert rows_of(overridden.column_roles())[:2] == [(1, "body", False, "stars"), (2, "review_text", False, "flag")]
 
 
 def test_typed_table(exports):
@@ -103,13 +111,16 @@ def test_loading_warns_and_can_be_repeated(exports, odd_dir, output, caplog):
     loading.load_review_exports(exports, output)
     with caplog.at_level(logging.WARNING):
         loading.load_review_exports(exports, output)
-    assert "file 3 ('remarks')" in caplog.text
+    assert "3.tsv ('remarks')" in caplog.text
     assert_same_rows(output.read("reviews"), run_sql(odd_dir, exports_sql.EXPORTED_REVIEWS))
 
 
 def test_audit_quarantines_long_records_unchanged(exports, output):
     loading.audit_exports(exports, output)
-    assert rows_of(output.read("quarantine")) == [(1, 3, "3\tlong\t4\textra"), (1, 4, "3\tlong\t4\t")]
+    assert rows_of(output.read("quarantine")) == [
+        (1, "1.tsv", 3, "3\tlong\t4\textra"),
+        (1, "1.tsv", 4, "3\tlong\t4\t"),
+    ]
 
 
 def test_review_ids_follow_file_and_row_order(cramped_spark, export_dir):

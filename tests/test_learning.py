@@ -10,9 +10,9 @@ from reviewloom.jobs import annotation, vectors
 from reviewloom.learning import word_vectors
 from reviewloom.learning.sentence_boundaries import SentenceSplitter
 from reviewloom.learning.sentiment import SentimentModel
-from reviewloom.operators.vector_cells import unit_rows
 from reviewloom.plans.lineage import checkpoint
 from reviewloom.queries import models, reviews_sql, vectors_sql, words_sql
+from reviewloom.similarity.cells import unit_rows
 from tests.support import assert_same_rows, frame, rows_of, run_sql, texts
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reviewloom.plans import lineage, matrix_sums, ranking, settings
 from reviewloom.plans.concurrency import run_together
 from reviewloom.plans.lookup import Lookup
-from reviewloom.plans.tiles import map_tiles
+from reviewloom.similarity.tiles import map_tiles
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 
 

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reviewloom.operators.nearest_vectors import nearest_vectors
-from reviewloom.operators.vector_cells import Cells, unit_rows
 from reviewloom.queries import vectors, vectors_sql
+from reviewloom.similarity.cells import Cells, unit_rows
+from reviewloom.similarity.nearest_vectors import nearest_vectors
 from tests.support import frame, rows_of, run_sql
 
 SIMILAR_PAIRS = f"""
