@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,46 +11,56 @@ from pyspark.sql import functions as F
 from reviewloom.sources import storage
 from reviewloom.sources.storage import OutputFolder
 
-_PART = re.compile(r"(\d+)-(?:snapshot|changes)(?=/_SUCCESS$)")
+# This many folders of one size are merged into one of the next.
+FAN_IN = 8
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class BatchTable:
     """Each micro-batch writes one folder named after its id, so a batch that is replayed replaces its own output.
 
-    Without ``merge`` the table is all those rows. With it, the table is ``merge`` of them: the latest version per key,
-    say, or the sums per key. A batch then writes only its changes, and every ``snapshot_every``-th one the whole
-    table, from which reading starts. Folders before the last two snapshots are no longer needed and may be expired.
+    The table is ``merge`` of the batches' rows: all of them, the latest version per key, or the sums per key. Every
+    8th batch takes the 7 before it into its folder, every 64th the 63, and so on. A read thus opens few folders, and a
+    row is rewritten only a few times. With ``keep_whole``, meant for small tables, every folder holds the whole table.
     """
 
     folder: OutputFolder
     schema: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    snapshot_every: int = 16
+    merge: Merge = lambda rows: rows
+    keep_whole: bool = False
 
-    def _parts(self, before: int | None) -> list[str]:
-        """The finished folders that make up the table, from the latest snapshot on."""
-        found = (_PART.search(path) for path in storage.glob(self.folder.spark, self.folder.path("*/_SUCCESS")))
-        names = sorted(part[0] for part in found if part and (before is None or int(part[1]) < before))
-        return names[max((index for index, name in enumerate(names) if name.endswith("snapshot")), default=0) :]
+    def _first_batch_in(self, batch_id: int) -> int:
+        """The earliest batch whose rows this batch's folder holds."""
+        span = 1
+        while (batch_id + 1) % (span * FAN_IN) == 0:
+            span *= FAN_IN
+        return 0 if self.keep_whole else batch_id + 1 - span
 
-    def unmerged(self, before: int | None = None) -> DataFrame:
-        """The stored rows of all batches, or of those before the given one, without ``merge`` applied."""
-        return self.folder.spark.read.schema(self.schema).parquet(*map(self.folder.path, self._parts(before)))
+    def rows_before(self, stop: int, start: int = 0) -> DataFrame:
+        """The stored rows of the batches from ``start`` up to ``stop``, without a final ``merge``."""
+        paths = []
+        while stop > start:
+            paths.append(self.folder.path(_name(stop - 1)))
+            stop = self._first_batch_in(stop - 1)
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self.merge(self.unmerged()) if self.merge else self.unmerged()
+        finished = storage.glob(self.folder.spark, self.folder.path("batch-*/_SUCCESS"))
+        last = max((int(path.split("/")[-2].removeprefix("batch-")) for path in finished), default=-1)
+        return self.merge(self.rows_before(last + 1))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        kind = "changes"
-        if self.merge:
-            if batch_id % self.snapshot_every == 0:
-                kind, rows = "snapshot", self.unmerged(before=batch_id).unionByName(rows)
-            rows = self.merge(rows)
-        self.folder.write(f"{batch_id:012d}-{kind}", rows)
+        earlier = self.rows_before(batch_id, self._first_batch_in(batch_id))
+        self.folder.write(_name(batch_id), self.merge(earlier.unionByName(rows)))
+
+
+def _name(batch_id: int) -> str:
+    return f"batch-{batch_id:09d}"
 
 
-def summed_by(keys: Sequence[str], count: str) -> Callable[[DataFrame], DataFrame]:
+def summed_by(keys: Sequence[str], count: str) -> Merge:
     """A ``merge`` that adds up a signed count per key and leaves out the keys that reach zero."""
     return lambda rows: rows.groupBy(*keys).agg(F.sum(count).alias(count)).where(F.col(count) != 0)

@@ -61,7 +61,7 @@ class WordTrends(FeedJob):
             return top_per_group(figures, ["window_start", "word"], 1, [F.desc("n_messages")]).drop("rank")
 
         schema = "window_start date, word string, n_messages bigint, n_with_word bigint, share double"
-        return BatchTable(self.output.subfolder("windows"), schema, newest, snapshot_every=1)
+        return BatchTable(self.output.subfolder("windows"), schema, newest, keep_whole=True)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         dated = messages.dropna(subset=["review_text", "posted_at"])

@@ -67,7 +67,7 @@ class DailySentiment(FeedJob):
     @property
     def counts(self) -> BatchTable:
         add_up = summed_by([*_DAILY_GROUP, "rating_num"], "n")
-        return BatchTable(self.output.subfolder("counts"), f"{_DAILY_SCHEMA}, n bigint", add_up, snapshot_every=1)
+        return BatchTable(self.output.subfolder("counts"), f"{_DAILY_SCHEMA}, n bigint", add_up, keep_whole=True)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         day = F.when(F.col("review_text").isNotNull(), F.col("posted_at").cast("date"))
@@ -75,7 +75,7 @@ class DailySentiment(FeedJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         edited = Lookup.of(batch.select("review_id").distinct())
-        earlier = edited.join(self.versions.unmerged(before=batch_id), "review_id", "semi")
+        earlier = edited.join(self.versions.rows_before(batch_id), "review_id", "semi")
         taken_back = latest_versions(earlier).withColumn("n", F.lit(-1))
         added = latest_versions(earlier.unionByName(batch)).withColumn("n", F.lit(1))
         changes = taken_back.unionByName(added).where(F.col("posted_day").isNotNull())

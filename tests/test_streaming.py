@@ -60,17 +60,18 @@ def test_job_resumes_after_a_crash(spark, odd, output, tmp_path, monkeypatch, na
         assert_same_rows(job.quarantine.read(), odd.table("review_feed").where("review_id IS NULL").distinct())
 
 
-def test_batch_table_starts_from_its_snapshot_and_ignores_unfinished_batches(spark, output, tmp_path):
+def test_batch_table_merges_folders_and_ignores_replays_and_unfinished_batches(spark, output, tmp_path, monkeypatch):
+    monkeypatch.setattr("reviewloom.streaming.batch_table.FAN_IN", 2)
     schema = "word string, n bigint"
-    table = BatchTable(output, schema, summed_by(["word"], "n"), snapshot_every=2)
+    table = BatchTable(output, schema, summed_by(["word"], "n"))
     assert rows_of(table.read()) == []
-    for batch_id, change in [(0, 1), (1, 1), (2, -2), (2, -2), (3, 0)]:
+    for batch_id, change in [(0, 1), (1, 1), (2, 0), (3, -2), (3, -2), (4, 0), (5, 0), (6, 0)]:
         table.write(frame(spark, [("kept", 1), ("gone", change)], schema), batch_id)
-    unfinished = tmp_path / "output" / "000000000004-snapshot"
+    unfinished = tmp_path / "output" / "batch-000000007"
     unfinished.mkdir()
     pq.write_table(arrow_table([("partial", 1)], schema), unfinished / "part.parquet")
-    assert rows_of(table.read()) == [("kept", 4)]
-    assert rows_of(table.unmerged()) == [("kept", 1), ("kept", 3)]
+    assert rows_of(table.read()) == [("kept", 7)]
+    assert rows_of(table.rows_before(7)) == [("kept", 1), ("kept", 2), ("kept", 4)]
 
 
 def test_missing_feed_is_reported_clearly(spark, tmp_path):
