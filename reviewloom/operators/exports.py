@@ -14,7 +14,7 @@ from reviewloom.functions.text import any_of
 from reviewloom.operators.reviews import RATING_KEYWORDS, TEXT_KEYWORDS
 from reviewloom.plans.lineage import with_column_once
 from reviewloom.plans.lookup import Lookup
-from reviewloom.plans.ranking import with_total_before
+from reviewloom.plans.ranking import with_range_chunks, with_total_before
 from reviewloom.plans.settings import LINES_PER_CHUNK
 
 # Column types from the narrowest to the widest, each with the pattern that all of a column's values must match.
@@ -152,6 +152,8 @@ class Exports:
 
 
 def with_review_ids(loaded: DataFrame) -> DataFrame:
-    """Add ``review_id``, which numbers loaded reviews from 0 by ``file_id``, then ``row_no``."""
-    block = F.floor(F.col("row_no") / LINES_PER_CHUNK.read(loaded.sparkSession)).alias("block")
-    return with_total_before(loaded.withColumn("chunk", F.struct("file_id", block)), "review_id", F.lit(1), ["row_no"])
+    """Add a unique ``review_id`` that rises with ``file_id``, then ``row_no``. The reviews are not shuffled for it."""
+    files = with_range_chunks(loaded.groupBy("file_id").agg((F.max("row_no") + 1).alias("n_ids")), ["file_id"])
+    first_ids = with_total_before(files, "first_id", F.col("n_ids"), ["file_id"])
+    review_id = F.col("first_id") + F.col("row_no")
+    return Lookup.of(first_ids).join(loaded, "file_id").select(review_id.alias("review_id"), *loaded.columns)

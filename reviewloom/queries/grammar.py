@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.jobs import grammar
-from reviewloom.operators import dependencies, entities, normalize, phrase_grammar, tagging
+from reviewloom.operators import coverage, dependencies, entities, normalize, phrase_grammar, tagging
 from reviewloom.operators.reviews import with_sentiment
+from reviewloom.plans.lineage import checkpoint
 from reviewloom.sources.dataset import Dataset
 from reviewloom.sources.storage import OutputFolder
 
@@ -46,6 +47,16 @@ def match_grammar(spark: SparkSession, data_dir: str) -> DataFrame:
     return phrase_grammar.match_grammar(normalize.sentence_rows(Dataset(spark, data_dir).texts))
 
 
+def word_list_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 most used words or names that the dictionary, the tag lexicon and the gazetteer each lack."""
+    data = Dataset(spark, data_dir)
+    lists = data.lists
+    counts = checkpoint(normalize.word_counts(data.texts, lists.word_stops))
+    tagged = tagging.tag_tokens(normalize.sentence_rows(data.texts), lists.tag_lexicon)
+    chunks = entities.chunk_entities(tagged, lists.gazetteer)
+    return coverage.word_list_gaps(counts, chunks, lists.dictionary, lists.tag_lexicon)
+
+
 def analyze_grammar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review, how many sentences, tokens, chunks, arcs, parses and defined words the grammar stage stored."""
     data = Dataset(spark, data_dir)

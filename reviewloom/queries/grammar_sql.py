@@ -135,6 +135,18 @@ SELECT review_id, sent_id, tree IS NOT NULL AS accepted, tree
 FROM ({SENTENCES}) LEFT JOIN derivable ON words = regexp_extract_all(rtrim(lower(sentence), '.!?'), '[^{WHITE_SPACE}]+')
 """
 
+WORD_LIST_GAPS = f"""
+WITH words AS MATERIALIZED ({CONTENT_WORDS}),
+gaps(word_list, entry) AS (
+    SELECT 'senses', word FROM words ANTI JOIN ({FIRST_SENSES}) USING (word)
+    UNION ALL SELECT 'tag_lexicon', word FROM words ANTI JOIN tag_lexicon USING (word)
+    UNION ALL SELECT 'gazetteer', lower(phrase) FROM ({NAME_CHUNKS}) WHERE label IS NULL
+)
+SELECT word_list, (row_number() OVER (PARTITION BY word_list ORDER BY count(*) DESC, entry))::INT AS rank, entry,
+    count(*) AS n
+FROM gaps GROUP BY word_list, entry QUALIFY rank <= 50
+"""
+
 _COUNTED_ANNOTATIONS = {
     "n_sentences": SENTENCES,
     "n_tokens": SENTENCE_TOKENS,

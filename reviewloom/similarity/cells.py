@@ -61,10 +61,10 @@ class Cells:
     centres: Broadcast
 
     @classmethod
-    def choose(cls, vectors: DataFrame, n_vectors: int, seed: int) -> Cells:
+    def choose(cls, vectors: DataFrame, n_vectors: int, seed: int, cells_per_tile: float = 1.5) -> Cells:
         """Draw centres from the vectors, leaving out those whose cell would be empty."""
         spark = vectors.sparkSession
-        n_cells = min(MAX_CELLS, max(MIN_CELLS, 4 * n_vectors // TILE_ROWS.read(spark)))
+        n_cells = min(MAX_CELLS, max(MIN_CELLS, int(cells_per_tile * n_vectors / TILE_ROWS.read(spark))))
         chosen = [row.embedding for row in sample_rows(vectors, n_cells, seed, "vec_id", n_vectors).collect()]
         centres = {}
         for length in set(map(len, chosen)):

@@ -6,7 +6,7 @@ Results are ``(vec_id, rank, neighbor_id, cosine)``; ties go to the smaller id.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -56,16 +56,12 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return top_per_group(matches, ["vec_id"], k, [by_score("cosine"), "neighbor_id"])
 
 
-def _search(embeddings: DataFrame, k: int, seed: int, find: Callable[[DataFrame, int, Cells], DataFrame]) -> DataFrame:
-    """Set copies aside, place the usable vectors in cells, and let ``find`` search them."""
+def _usable(embeddings: DataFrame) -> DataFrame:
+    return embeddings.select("vec_id", "embedding").where(has_direction(F.col("embedding")))
 
-    def search(vectors: DataFrame, n_vectors: int) -> DataFrame:
-        cells = Cells.choose(vectors, n_vectors, seed)
-        placed = checkpoint(vectors.withColumns({"length": F.size("embedding"), "cell": cells.home()}))
-        return _best(find(placed, n_vectors, cells), k)
 
-    usable = embeddings.select("vec_id", "embedding").where(has_direction(F.col("embedding")))
-    return search_without_copies(usable, "vec_id", ["embedding"], k, search)
+def _placed(vectors: DataFrame, cells: Cells) -> DataFrame:
+    return checkpoint(vectors.withColumns({"length": F.size("embedding"), "cell": cells.home()}))
 
 
 def nearest_vectors(embeddings: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
@@ -75,15 +71,17 @@ def nearest_vectors(embeddings: DataFrame, k: int = 5, seed: int = 42) -> DataFr
     searched next. That skips most cells of clustered vectors, and few of vectors without any structure.
     """
 
-    def find(placed: DataFrame, _: int, cells: Cells) -> DataFrame:
+    def search(vectors: DataFrame, n_vectors: int) -> DataFrame:
+        cells = Cells.choose(vectors, n_vectors, seed)
+        placed = _placed(vectors, cells)
         at_home = checkpoint(_best(_search_cells(placed.withColumn("floor", F.lit(-1.0)), placed, k), k))
         floors = at_home.where(F.col("rank") == k).select("vec_id", F.col("cosine").alias("floor"))
         probes = placed.join(floors, "vec_id", "left").fillna(-1.0, ["floor"])
         routed = checkpoint(probes.withColumn("cell", cells.within_reach(F.col("floor"))))
         elsewhere = _search_cells(routed.withColumn("cell", F.explode("cell")), placed, k)
-        return at_home.drop("rank").unionByName(elsewhere)
+        return _best(at_home.drop("rank").unionByName(elsewhere), k)
 
-    return _search(embeddings, k, seed, find)
+    return search_without_copies(_usable(embeddings), "vec_id", ["embedding"], k, search)
 
 
 def _cells_needed(placed: DataFrame, pilots: DataFrame, cells: Cells, k: int, recall: float) -> int:
@@ -111,10 +109,12 @@ def approx_nearest_vectors(embeddings: DataFrame, k: int = 5, recall: float = 0.
     ``k + 1`` of them always yield ``k`` neighbours.
     """
 
-    def find(placed: DataFrame, n_vectors: int, cells: Cells) -> DataFrame:
+    def search(vectors: DataFrame, n_vectors: int) -> DataFrame:
+        cells = Cells.choose(vectors, n_vectors, seed, cells_per_tile=4)
+        placed = _placed(vectors, cells)
         pilots = sample_rows(placed, N_PILOTS, seed + 1, "vec_id", n_vectors)
         n_cells = max(k + 1, _cells_needed(placed, pilots, cells, k, recall))
         routed = checkpoint(placed.withColumns({"cell": cells.nearest(n_cells), "floor": F.lit(-1.0)}))
-        return _search_cells(routed.withColumn("cell", F.explode("cell")), placed, k)
+        return _best(_search_cells(routed.withColumn("cell", F.explode("cell")), placed, k), k)
 
-    return _search(embeddings, k, seed, find)
+    return search_without_copies(_usable(embeddings), "vec_id", ["embedding"], k, search)

@@ -37,6 +37,24 @@ def test_word_vectors_cover_the_repeated_words_and_find_their_topics(topic_vecto
     assert [row.cosine for row in neighbors[:5]] == pytest.approx(sorted(cosines, reverse=True)[1:6])
 
 
+def test_neighbours_of_the_whole_vocabulary_agree_with_a_direct_scan(topic_vectors):
+    every_word = [row.word for row in topic_vectors.collect()]
+    assert_same_rows(word_vectors.word_neighbors(topic_vectors), word_vectors.similar_words(topic_vectors, every_word))
+
+
+def test_word_vectors_of_the_reviews_reflect_their_categories(spark, medium_dir):
+    typical = f"""
+    SELECT word, category FROM ({words_sql.CONTENT_WORDS}) JOIN product_reviews USING (review_id)
+    GROUP BY word, category QUALIFY count(*) >= greatest(20, 0.7 * sum(count(*)) OVER (PARTITION BY word))
+    """
+    categories = dict(rows_of(run_sql(medium_dir, typical)))
+    learned = [row for row in models.train_word_vectors(spark, medium_dir).collect() if row.word in categories]
+    matrix = unit_rows([row.vector for row in learned])
+    nearest = (matrix @ matrix.T - 2 * np.eye(len(matrix))).argmax(axis=1)
+    assert matrix.shape == (len(categories), 100)
+    assert np.mean([categories[row.word] == categories[learned[i].word] for row, i in zip(learned, nearest)]) > 0.9
+
+
 def test_word_similarity_is_a_symmetric_matrix_of_enough_known_words(topic_vectors):
     assert word_vectors.word_similarity(topic_vectors, ["a1", "a2", "b1", "unknown"]).isEmpty()
     cells = sorted(word_vectors.word_similarity(topic_vectors, ["a1", "a2", "b1", "b2", "unknown"]).collect())

@@ -60,6 +60,7 @@ SQL_BY_QUERY = {
     grammar.dependency_pairs: grammar_sql.DEPENDENCY_ARCS,
     grammar.opinion_pairs: grammar_sql.OPINION_PAIRS,
     grammar.match_grammar: grammar_sql.GRAMMAR_PARSES,
+    grammar.word_list_gaps: grammar_sql.WORD_LIST_GAPS,
     grammar.analyze_grammar: grammar_sql.ANNOTATION_COUNTS,
     meanings.word_senses: meanings_sql.FIRST_SENSES,
     meanings.word_hypernyms: meanings_sql.WORD_HYPERNYMS,
