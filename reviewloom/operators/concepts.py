@@ -39,7 +39,7 @@ def hypernym_closure(hypernyms: DataFrame) -> DataFrame:
             return known
         frontier = known.where(distance == reach).select("synset_id", F.col("ancestor_id").alias("via"))
         onward = known.select(F.col("synset_id").alias("via"), "ancestor_id", (distance + reach).alias("distance"))
-        paths = known.unionByName(frontier.join(onward, "via").drop("via"))
+        paths = known.unionByName(Lookup.of_stored(onward).join(frontier, "via", "inner").drop("via"))
         reach *= 2
 
 

@@ -104,10 +104,13 @@ class Dictionary:
             .select("word", "rank", "hypernym_id", "hypernym_name")
         )
 
+    def _concepts(self, words: DataFrame) -> DataFrame:
+        return words.select("word").join(self._senses_by_word, "word").select("word", "synset_id")
+
     def all_synonyms(self, words: DataFrame) -> DataFrame:
         """``(word, synonym)``: the lemmas that share a concept with any sense of the word, its own included."""
-        concepts = words.select("word").join(self._senses_by_word, "word").select("word", "synset_id")
-        return concepts.join(self.senses, "synset_id").select("word", F.col("lemma").alias("synonym")).distinct()
+        members = self._concepts(words).join(self.senses, "synset_id")
+        return members.select("word", F.col("lemma").alias("synonym")).distinct()
 
     def synonyms(self, words: DataFrame, k: int = 6) -> DataFrame:
         """``(word, rank, synonym)``: the first ``k`` of :meth:`all_synonyms` in code point order.
@@ -116,6 +119,5 @@ class Dictionary:
         """
         members = self.senses.select("synset_id", F.col("lemma").alias("synonym")).distinct()
         leading = top_per_group(members, ["synset_id"], k, ["synonym"])
-        concepts = words.select("word").join(self._senses_by_word, "word").select("word", "synset_id")
-        found = concepts.join(leading, "synset_id").select("word", "synonym").distinct()
+        found = self._concepts(words).join(leading, "synset_id").select("word", "synonym").distinct()
         return top_per_group(found, ["word"], k, ["synonym"])

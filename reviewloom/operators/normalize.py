@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions import stemming, text
-from reviewloom.functions.arrays import collect_in_order
+from reviewloom.functions.arrays import collect_in_order, or_empty
 from reviewloom.operators.stopwords import StopList
 from reviewloom.plans.lineage import with_column_once
 from reviewloom.plans.lookup import Lookup
@@ -101,12 +101,12 @@ def _with_word_arrays(
     """Annotate the words of ``tokens_sw`` as rows, and add the columns named in ``arrays`` as arrays in word order.
 
     The rest of the row rides on the review's first word. One shuffle by the unique ``review_id`` thus puts the review
-    together again, without a second scan, and reviews without words are kept.
+    together again, without a second scan, and reviews without words or text are kept.
     """
     if set(arrays) <= set(worded.columns):
         return worded
     review = F.struct(*worded.drop(*arrays).columns)
-    entries = F.arrays_zip(F.col("tokens_sw").alias("word"), F.array(review).alias("review"))
+    entries = F.arrays_zip(or_empty(F.col("tokens_sw")).alias("word"), F.array(review).alias("review"))
     words = worded.select("review_id", F.posexplode(entries).alias("pos", "entry"))
     forms = collect_in_order(F.struct(*arrays.values()), "pos")
     return (

@@ -1,5 +1,7 @@
 """Batch boundaries, repeated deliveries, crashes and restarts must not change what a streaming job ends up with."""
 
+from datetime import timedelta
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,10 +13,15 @@ from reviewloom.streaming.batch_table import BatchTable, summed_by
 from reviewloom.streaming.feed import read_feed
 from reviewloom.streaming.messages import Mentions, ReviewScores, TopWords, WordTrends
 from reviewloom.streaming.reviews import DailySentiment, PreprocessUpsert
-from tests.odd_tables import ODD_TABLES
+from tests.odd_tables import ODD_TABLES, START
 from tests.support import arrow_table, assert_same_rows, frame, rows_of, run_sql
 
 
+def deliver(inbox, number, messages):
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(messages, SCHEMAS["review_feed"]), inbox / f"{number}.parquet")
+
+
 def word_trends(output, data):
     return WordTrends(output, trends.key_word_spellings(data.lists.word_stops, data.lists.lemmas))
 
@@ -38,28 +45,33 @@ JOBS = {
 def test_job_resumes_after_a_crash(spark, odd, output, tmp_path, monkeypatch, name):
     make_job, sql = JOBS[name]
     job, inbox = make_job(output, odd), tmp_path / "inbox"
-    inbox.mkdir()
-
-    def deliver(part):
-        messages = arrow_table(ODD_TABLES["review_feed"][part::3], SCHEMAS["review_feed"])
-        pq.write_table(messages, inbox / f"{part}.parquet")
+    messages = ODD_TABLES["review_feed"]
 
     def store_and_crash(self, batch, batch_id, store=type(job).store):
         store(self, batch, batch_id)
         if batch_id == 1:
             raise RuntimeError("stopped before the batch was committed")
 
-    deliver(0)
-    deliver(1)
+    deliver(inbox, 0, messages[0::3])
+    deliver(inbox, 1, messages[1::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
         patch.setattr(type(job), "store", store_and_crash)
         job.catch_up(read_feed(spark, str(inbox), files_per_batch=1))
-    deliver(2)
+    deliver(inbox, 2, messages[2::3])
     assert_same_rows(job.catch_up(read_feed(spark, str(inbox), files_per_batch=1)), run_sql(odd.folder, sql))
     if name == "upsert":
         assert_same_rows(job.quarantine.read(), odd.table("review_feed").where("review_id IS NULL").distinct())
 
 
+@pytest.mark.parametrize("name", ["upsert", "daily_sentiment"])
+def test_a_removed_review_stays_removed_until_a_newer_version_comes(spark, odd, output, tmp_path, name):
+    job, inbox = JOBS[name][0](output, odd), tmp_path / "inbox"
+    for message_id, (day, text, n_left) in enumerate([(2, "first", 1), (4, None, 0), (3, "stale", 0), (4, "back", 1)]):
+        crawled = START + timedelta(days=day)
+        deliver(inbox, message_id, [(message_id, 7, 1, "toys", "5", text, START, crawled)])
+        assert job.catch_up(read_feed(spark, str(inbox))).count() == n_left
+
+
 def test_batch_table_merges_folders_and_ignores_replays_and_unfinished_batches(spark, output, tmp_path, monkeypatch):
     monkeypatch.setattr("reviewloom.streaming.batch_table.FAN_IN", 2)
     schema = "word string, n bigint"
