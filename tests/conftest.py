@@ -7,6 +7,7 @@ from reviewloom.session import build_session
 from reviewloom.sources.dataset import Dataset
 from reviewloom.sources.storage import OutputFolder
 from tests.odd_tables import ODD_TABLES
+from tests.random_tables import RANDOM_TABLES
 from tests.support import TINY_LIMITS, write_tables
 
 
@@ -51,6 +52,11 @@ def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), ODD_TABLES)
 
 
+@pytest.fixture(scope="session")
+def random_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("random"), RANDOM_TABLES)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(ODD_TABLES, []))

@@ -100,6 +100,7 @@ SETTINGS = {
     "ordinary": ("spark", "small_dir"),
     "odd": ("spark", "odd_dir"),
     "odd_as_if_large": ("cramped_spark", "odd_dir"),
+    "random": ("spark", "random_dir"),
     "empty": ("spark", "empty_dir"),
 }
 
@@ -113,7 +114,7 @@ def _run(query, session, data_dir):
 def results(request):
     """Runs the selected cases a few at a time, since on tables this small a query mostly waits for planning."""
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool, running = ThreadPoolExecutor(max_workers=4), {}
+    pool, running = ThreadPoolExecutor(max_workers=6), {}
     for case in cases:
         session, data_dir = map(request.getfixturevalue, SETTINGS[case["setting"]])
         running[case["query"], case["setting"]] = data_dir, pool.submit(_run, case["query"], session, data_dir)
