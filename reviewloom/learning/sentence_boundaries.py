@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions import text
 from reviewloom.functions.arrays import collect_in_order
 from reviewloom.functions.text import CLOSER, NON_SPACE, SPACE
+from reviewloom.plans.layout import partitioned_by
 from reviewloom.plans.lineage import checkpoint, checkpoint_and_sum
 from reviewloom.plans.lookup import Lookup
 from reviewloom.sources.storage import OutputFolder
@@ -122,7 +123,8 @@ class SentenceSplitter:
 
     def split(self, reviews: DataFrame) -> DataFrame:
         """``(review_id, sent_id, sentence)``. An abbreviation ends a sentence only if a starter follows it."""
-        pieces = self.abbreviations.renamed({"evidence": "abbreviation"}).join(_pieces(reviews), "word")
+        pieces = _pieces(partitioned_by(reviews, "review_id"))
+        pieces = self.abbreviations.renamed({"evidence": "abbreviation"}).join(pieces, "word")
         pieces = self.starters.renamed({"word": "next_word", "evidence": "starter"}).join(pieces, "next_word")
         ends_sentence = F.col("abbreviation").isNull() | F.col("starter").isNotNull()
         earlier = Window.partitionBy("review_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions import ratings, text
 from reviewloom.functions.arrays import collect_in_order, or_empty
 from reviewloom.functions.mentions import MONTH_NAMES
-from reviewloom.plans.lineage import with_column_once
+from reviewloom.plans.layout import with_column_once
 from reviewloom.plans.lookup import Lookup
 from reviewloom.plans.ranking import top_per_group
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions import ratings, tsv
 from reviewloom.functions.text import any_of
 from reviewloom.operators.reviews import RATING_KEYWORDS, TEXT_KEYWORDS
-from reviewloom.plans.lineage import with_column_once
+from reviewloom.plans.layout import with_column_once
 from reviewloom.plans.lookup import Lookup
 from reviewloom.plans.ranking import with_range_chunks, with_total_before
 from reviewloom.plans.settings import LINES_PER_CHUNK

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reviewloom.functions import stemming, text
 from reviewloom.functions.arrays import collect_in_order, or_empty
 from reviewloom.operators.stopwords import StopList
-from reviewloom.plans.lineage import with_column_once
+from reviewloom.plans.layout import partitioned_by, with_column_once
 from reviewloom.plans.lookup import Lookup
 from reviewloom.plans.ranking import top
 
@@ -100,7 +100,7 @@ def _with_word_arrays(
 ) -> DataFrame:
     """Annotate the words of ``tokens_sw`` as rows, and add the columns named in ``arrays`` as arrays in word order.
 
-    The rest of the row rides on the review's first word. One shuffle by the unique ``review_id`` thus puts the review
+    The rest of the row rides on the review's first word. Grouping by the unique ``review_id`` thus puts the review
     together again, without a second scan, and reviews without words or text are kept.
     """
     if set(arrays) <= set(worded.columns):
@@ -124,8 +124,9 @@ def with_lemmatized(reviews: DataFrame, stops: StopList, lemmas: Lookup) -> Data
 
 
 def preprocess(reviews: DataFrame, stops: StopList, lemmas: Lookup) -> DataFrame:
-    """The reviews with all of ``PREPROCESSED_COLUMNS``. The wide ones are made after the only shuffle."""
-    worded, arrays = with_content_words(reviews, stops), {"stemmed": "stem", "lemmatized": "lemma"}
+    """The reviews with all of ``PREPROCESSED_COLUMNS``. Only the raw reviews are shuffled."""
+    worded = with_content_words(partitioned_by(reviews, "review_id"), stops)
+    arrays = {"stemmed": "stem", "lemmatized": "lemma"}
     reduced = _with_word_arrays(worded, lambda words: with_stem(with_lemma(words, lemmas)), arrays)
     cleaned = reduced.withColumn("cleaned", cleaned_text(reviews))
     complete = cleaned.withColumns({"tokens": review_tokens(cleaned), "sentences": review_sentences(cleaned)})

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions.arrays import or_empty
-from reviewloom.plans.lineage import checkpoint, with_column_once
+from reviewloom.plans.layout import with_column_once
+from reviewloom.plans.lineage import checkpoint
 from reviewloom.plans.lookup import Lookup
 from reviewloom.plans.settings import INLINE_WORDS
 

@@ -21,7 +21,8 @@ from reviewloom.functions.arrays import ngrams
 from reviewloom.functions.vectors import sparse_indices, sparse_values
 from reviewloom.operators import normalize
 from reviewloom.operators.stopwords import StopList
-from reviewloom.plans.lineage import checkpoint, with_column_once
+from reviewloom.plans.layout import with_column_once
+from reviewloom.plans.lineage import checkpoint
 from reviewloom.plans.lookup import Lookup
 
 MAX_FEATURES = 5000

@@ -44,18 +44,3 @@ def checkpoint_and_sum(df: DataFrame, value: Column) -> tuple[DataFrame, int]:
     observed = df.observe("total", F.coalesce(F.sum(value.cast("long")), F.lit(0)).alias("total"))
     stored = checkpoint(observed)
     return stored, observed._jdf.queryExecution().observedMetrics().apply("total").getLong(0)
-
-
-def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that it is evaluated once per row.
-
-    Catalyst copies a projected expression into every filter that it pushes below the projection, including those
-    it infers for ``explode``. A generated column is never copied.
-    """
-    return df.withColumn(name, F.explode(F.array(value)))
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Repartition a scan that has fewer splits than the cluster has cores. Larger scans are left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df

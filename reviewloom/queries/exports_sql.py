@@ -1,9 +1,10 @@
-"""DuckDB SQL for the results of ``queries.exports`` and of ``operators.exports``."""
+"""DuckDB SQL for the results of ``queries.exports``."""
 
 from reviewloom.functions.tsv import MISSING_MARKERS
 from reviewloom.queries.reviews_sql import NUMBER_PATTERN
 
-_PARSED = rf"""
+# The opening of a statement, which defines ``headers``, all other ``records`` and the ``accepted`` ones.
+PARSED_RECORDS = rf"""
 WITH split AS (
     SELECT *, list_transform(
         regexp_extract_all(raw_line || chr(9), '("(?:[^"]|"")*"|[^\t]*)\t', 1),
@@ -25,20 +26,13 @@ WITH split AS (
 )
 """
 
-EXPORT_ROWS = f"{_PARSED} SELECT file_id, row_no, fields FROM accepted"
-
-EXPORTED_REVIEWS = f"""{_PARSED}
-SELECT file_id, row_no, fields[coalesce(text_no, 1)] AS review_text, fields[rating_no] AS rating
-FROM accepted WHERE review_text IS NOT NULL
-"""
-
-COLUMN_ROLES = f"""{_PARSED}
+COLUMN_ROLES = f"""{PARSED_RECORDS}
 SELECT file_id, names[coalesce(text_no, 1)] AS text_column, text_no IS NULL AS text_fallback,
     names[rating_no] AS rating_column
 FROM headers
 """
 
-EXPORT_SCHEMAS = f"""{_PARSED}, cells AS (
+EXPORT_SCHEMAS = f"""{PARSED_RECORDS}, cells AS (
     SELECT file_id, i, headers.names[i] AS column_name, row_no, trim(fields[i], ' ') AS value
     FROM (SELECT *, generate_subscripts(names, 1) AS i FROM headers) AS headers LEFT JOIN accepted USING (file_id)
 )
@@ -50,7 +44,7 @@ SELECT file_id, (i - 1)::INT AS column_no, column_name,
 FROM cells GROUP BY file_id, i, column_name
 """
 
-EXPORT_AUDIT = f"""{_PARSED}
+EXPORT_AUDIT = f"""{PARSED_RECORDS}
 SELECT file_id,
     count(line_no) AS n_records,
     count(*) FILTER (raw_line = '') AS n_empty,

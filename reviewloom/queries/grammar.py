@@ -7,15 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewloom.jobs import grammar
 from reviewloom.operators import coverage, dependencies, entities, normalize, phrase_grammar, tagging
 from reviewloom.operators.reviews import with_sentiment
+from reviewloom.plans.layout import partitioned_by
 from reviewloom.plans.lineage import checkpoint
 from reviewloom.sources.dataset import Dataset
 from reviewloom.sources.storage import OutputFolder
 
 
+def _tagged(reviews: DataFrame, data: Dataset) -> DataFrame:
+    return tagging.tag_tokens(normalize.sentence_rows(reviews), data.lists.tag_lexicon)
+
+
+def _arcs(reviews: DataFrame, data: Dataset) -> DataFrame:
+    return dependencies.dependency_pairs(_tagged(partitioned_by(reviews, "review_id"), data))
+
+
 def tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token of every sentence with its word class, from the tag lexicon."""
     data = Dataset(spark, data_dir)
-    return tagging.tag_tokens(normalize.sentence_rows(data.texts), data.lists.tag_lexicon)
+    return _tagged(data.texts, data)
 
 
 def pos_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,20 +35,21 @@ def pos_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of proper nouns, typed from the gazetteer where it lists them."""
-    return entities.chunk_entities(tag_tokens(spark, data_dir), Dataset(spark, data_dir).lists.gazetteer)
+    data = Dataset(spark, data_dir)
+    return entities.chunk_entities(_tagged(data.texts, data), data.lists.gazetteer)
 
 
 def dependency_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words with their grammatical heads, by local rules over the tags."""
-    return dependencies.dependency_pairs(tag_tokens(spark, data_dir)).drop("tag")
+    data = Dataset(spark, data_dir)
+    return _arcs(data.texts, data).drop("tag")
 
 
 def opinion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which adjectives customers attach to which features in each category, and how those reviews are rated."""
     data = Dataset(spark, data_dir)
     labelled = with_sentiment(data.reviews).select("review_id", "category", "sentiment", "review_text")
-    tagged = tagging.tag_tokens(normalize.sentence_rows(labelled), data.lists.tag_lexicon)
-    return dependencies.opinion_pairs(dependencies.dependency_pairs(tagged))
+    return dependencies.opinion_pairs(_arcs(labelled, data))
 
 
 def match_grammar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +62,7 @@ def word_list_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     lists = data.lists
     counts = checkpoint(normalize.word_counts(data.texts, lists.word_stops))
-    tagged = tagging.tag_tokens(normalize.sentence_rows(data.texts), lists.tag_lexicon)
-    chunks = entities.chunk_entities(tagged, lists.gazetteer)
+    chunks = entities.chunk_entities(_tagged(data.texts, data), lists.gazetteer)
     return coverage.word_list_gaps(counts, chunks, lists.dictionary, lists.tag_lexicon)
 
 

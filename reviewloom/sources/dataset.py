@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reviewloom.operators.reviews import drop_null_text
-from reviewloom.plans.lineage import spread
+from reviewloom.plans.layout import spread
 from reviewloom.sources import storage
 from reviewloom.sources.word_lists import WORD_LIST_SCHEMAS, WordLists
 

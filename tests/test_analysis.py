@@ -13,6 +13,7 @@ from reviewloom.queries import (
     grammar_sql,
     language_sql,
     meanings_sql,
+    reports_sql,
     reviews_sql,
     vectors_sql,
     words_sql,
@@ -21,8 +22,6 @@ from reviewloom.sources.storage import OutputFolder
 from tests.plain_porter import plain_stem
 from tests.support import assert_same_rows, rows_of, run_sql, write_export
 
-REPEATED_WORDS = f"SELECT word, count(*) AS n FROM ({words_sql.CONTENT_WORDS}) GROUP BY word HAVING n >= 2"
-
 STAGE_TABLES = {
     "tagged_tokens": grammar_sql.TAGGED_TOKENS,
     "name_chunks": grammar_sql.NAME_CHUNKS,
@@ -93,14 +92,7 @@ def test_preprocessed_arrays_line_up_with_the_row_forms(odd, analysed):
 
 
 def test_summary(odd, analysed):
-    counted = [
-        reviews_sql.REVIEWS_WITH_TEXT,
-        *[f"SELECT * FROM ({vectors_sql.VOCABULARIES}) WHERE vocab = '{name}'" for name in ("bow", "tfidf")],
-        REPEATED_WORDS,
-        *[STAGE_TABLES[name] for name in ("entities", "times", "locations", "lm_vocabulary")],
-    ]
-    [measures] = rows_of(run_sql(odd.folder, language_sql.MODEL_SUMMARY).select(["entropy", "perplexity"]))
-    assert_same_rows(analysed.read("summary"), [(*[count(odd, sql) for sql in counted], *measures)])
+    assert_same_rows(analysed.read("summary"), run_sql(odd.folder, reports_sql.CORPUS_SUMMARY))
 
 
 def test_showcase_texts(analysed):
@@ -130,7 +122,7 @@ def test_empty_results_are_not_listed_and_leave_no_stale_rows(spark, output):
 
 def test_stored_matrices_and_their_shapes(odd, output):
     shapes = vectors.vectorize_reviews(odd.texts, odd.lists, output)
-    n_reviews, n_words = count(odd, reviews_sql.REVIEWS_WITH_TEXT), count(odd, REPEATED_WORDS)
+    n_reviews, n_words = count(odd, reviews_sql.REVIEWS_WITH_TEXT), count(odd, reports_sql.REPEATED_WORDS)
     assert rows_of(shapes) == [
         ("bow", n_reviews, output.read("bow_vocabulary").count(), count(odd, vectors_sql.BAG_OF_WORDS)),
         ("tfidf", n_reviews, output.read("tfidf_vocabulary").count(), count(odd, vectors_sql.TFIDF_WEIGHTS)),
@@ -138,7 +130,7 @@ def test_stored_matrices_and_their_shapes(odd, output):
     ]
     cells = output.read("tfidf").select("review_id", entries()).join(output.read("tfidf_vocabulary"), "term_id")
     assert_same_rows(cells.select("review_id", "term", "weight"), run_sql(odd.folder, vectors_sql.TFIDF_WEIGHTS))
-    assert_same_rows(output.read("word_vectors").drop("vector"), run_sql(odd.folder, REPEATED_WORDS))
+    assert_same_rows(output.read("word_vectors").drop("vector"), run_sql(odd.folder, reports_sql.REPEATED_WORDS))
 
 
 def test_command_line_run_is_replaced_by_a_later_run(odd, output, tmp_path, capsys):

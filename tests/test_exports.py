@@ -11,6 +11,11 @@ from reviewloom.sources.export_files import read_export_files
 from tests.odd_tables import EXPORTS
 from tests.support import TINY_LIMITS, assert_same_rows, rows_of, run_sql, write_export
 
+ACCEPTED_ROWS = f"{exports_sql.PARSED_RECORDS} SELECT file_id, row_no, fields FROM accepted"
+ACCEPTED_REVIEWS = f"""{exports_sql.PARSED_RECORDS}
+SELECT file_id, row_no, fields[coalesce(text_no, 1)] AS body, fields[rating_no] FROM accepted WHERE body IS NOT NULL
+"""
+
 
 @pytest.fixture(scope="module")
 def export_dir(tmp_path_factory):
@@ -40,7 +45,7 @@ def test_ragged_records(exports):
 
 
 def test_files_give_the_same_rows_as_stored_records(exports, odd_dir):
-    assert_same_rows(exports.rows(), run_sql(odd_dir, exports_sql.EXPORT_ROWS))
+    assert_same_rows(exports.rows(), run_sql(odd_dir, ACCEPTED_ROWS))
     assert_same_rows(exports.audit(), run_sql(odd_dir, exports_sql.EXPORT_AUDIT))
 
 
@@ -112,7 +117,7 @@ def test_loading_warns_and_can_be_repeated(exports, odd_dir, output, caplog):
     with caplog.at_level(logging.WARNING):
         loading.load_review_exports(exports, output)
     assert "3.tsv ('remarks')" in caplog.text
-    assert_same_rows(output.read("reviews"), run_sql(odd_dir, exports_sql.EXPORTED_REVIEWS))
+    assert_same_rows(output.read("reviews"), run_sql(odd_dir, ACCEPTED_REVIEWS))
 
 
 def test_audit_quarantines_long_records_unchanged(exports, output):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.plans import lineage, matrix_sums, ranking, settings
 from reviewloom.plans.concurrency import run_together
+from reviewloom.plans.layout import with_column_once
 from reviewloom.plans.lookup import Lookup
 from reviewloom.similarity.tiles import map_tiles
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
@@ -81,7 +82,7 @@ def test_matrices_of_many_partitions_are_summed_in_a_tree(spark, monkeypatch):
 
 
 def test_costly_column_is_not_copied_into_filters(spark):
-    words = lineage.with_column_once(spark.range(3), "words", F.split(F.md5(F.col("id").cast("string")), "a"))
+    words = with_column_once(spark.range(3), "words", F.split(F.md5(F.col("id").cast("string")), "a"))
     assert physical_plan(words.where(F.size("words") > 1).select(F.explode("words"))).count("md5") == 1
 
 
