@@ -1,4 +1,7 @@
-"""Cleaning, tokens, sentences, ratings and mentions: worked examples, and random text against plain definitions."""
+"""Cleaning, tokens, sentences, ratings and mentions: worked examples, and random text against plain definitions.
+
+All names, addresses and phone numbers here are made up for the tests.
+"""
 
 import pytest
 import regex
