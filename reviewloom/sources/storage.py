@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reviewloom.plans.concurrency import run_together
 from reviewloom.plans.lineage import new_work_folder
@@ -74,8 +75,11 @@ class OutputFolder:
     def has(self, name: str) -> bool:
         return exists(self.spark, self.path(name))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """The stored table. One that was partitioned needs its schema, as it has no files when it is empty."""
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def claim(self, name: str) -> str:
         """The path for an output of this name, which may then be overwritten.
@@ -90,13 +94,13 @@ class OutputFolder:
             file_system.create(record).close()
         return self.path(name)
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
+    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store the rows under the name, and return the stored table."""
         path = self.claim(name)
         if self.has(name) and _reads_from(df, path):
             raise ValueError(f"'{path}' is an input of the table that would replace it; choose another folder.")
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        return self.read(name, df.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several independent tables side by side, and return them by name."""

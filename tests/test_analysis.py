@@ -74,7 +74,9 @@ def assert_report(data, manifest):
 
 @pytest.mark.parametrize("name", STAGE_TABLES)
 def test_stage_table(odd, analysed, name):
-    assert_same_rows(analysed.read(f"tables/{name}"), run_sql(odd.folder, STAGE_TABLES[name]))
+    stored, expected = analysed.read(f"tables/{name}"), run_sql(odd.folder, STAGE_TABLES[name])
+    assert sorted(stored.columns) == sorted(expected.column_names)
+    assert_same_rows(stored, expected.select(stored.columns))
 
 
 def test_preprocessed_arrays_line_up_with_the_row_forms(odd, analysed):

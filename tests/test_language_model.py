@@ -98,7 +98,7 @@ def test_updated_model_equals_a_refit(odd, odd_dir, output):
     for _ in range(2):
         language.update_ngram_model(model, odd.table("product_reviews"), odd.table("review_feed"), stops, output)
     refitted = run_sql(odd_dir, language_sql.ngram_model(reviews_sql.MERGED_REVIEWS))
-    assert_same_rows(output.read(language.MODEL_TABLE), refitted)
+    assert_same_rows(language.load_ngram_model(output), refitted)
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
