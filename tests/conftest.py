@@ -17,10 +17,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
-        # The tests write thousands of tiny files, and Hadoop starts a process for each one and for its checksum.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -Djdk.lang.Process.launchMechanism=vfork",
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
