@@ -35,6 +35,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: for wide rows, and for readers that need only some of the columns."""
+    path = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint_and_sum(df: DataFrame, value: Column) -> tuple[DataFrame, int]:
     """Checkpoint the rows, and add up ``value`` over them in the same pass.
 

@@ -36,55 +36,77 @@ def _row_size(table: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table of known size. It is broadcast if it is small, and joined by a salted shuffle otherwise."""
+    """A stored table of known size. It is broadcast if it is small, and joined by a salted shuffle otherwise.
+
+    ``uses`` may name a column that says about how many rows will ask for each key, which saves counting them.
+    """
 
     table: DataFrame
     is_small: bool
+    uses: str | None = None
 
     @classmethod
-    def of(cls, table: DataFrame) -> Lookup:
+    def of(cls, table: DataFrame, uses: str | None = None) -> Lookup:
         """Compute and measure the table once, for any number of joins."""
         stored, size = checkpoint_and_sum(table, _row_size(table))
-        return cls(stored, size <= BROADCAST_BYTES.read(table.sparkSession))
+        return cls(stored, size <= BROADCAST_BYTES.read(table.sparkSession), uses)
 
     @classmethod
-    def of_stored(cls, table: DataFrame) -> Lookup:
+    def of_stored(cls, table: DataFrame, uses: str | None = None) -> Lookup:
         """Measure a table that is stored already, without writing a copy of it."""
         size = table.agg(F.sum(_row_size(table))).first()[0] or 0
-        return cls(table, size <= BROADCAST_BYTES.read(table.sparkSession))
+        return cls(table, size <= BROADCAST_BYTES.read(table.sparkSession), uses)
 
     def renamed(self, names: Mapping[str, str]) -> Lookup:
-        return replace(self, table=self.table.withColumnsRenamed(dict(names)))
+        return replace(self, table=self.table.withColumnsRenamed(dict(names)), uses=names.get(self.uses, self.uses))
 
     def where(self, condition: Column) -> Lookup:
         return replace(self, table=self.table.where(condition))
 
-    def join(self, rows: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    def join(
+        self, rows: DataFrame, on: str | Sequence[str], how: str = "left", spread_by: Sequence[str] = ()
+    ) -> DataFrame:
         """``rows.join(table, on, how)`` for an inner, left, semi or anti join. ``rows`` may be read twice."""
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)
-        return salted_join(rows, self.table, keys, how)
-
-
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that first counts the keys of ``rows``, and spreads each common key over enough tasks.
-
-    Only the table rows of those keys are copied. The salt is a hash of the row, so a retried task repeats it. If
-    ``rows`` has few keys, the table rows that none of them asks for are not shuffled at all.
+        return salted_join(rows, self.table, keys, how, spread_by, self.uses)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str] = (),
+    uses: str | None = None,
+) -> DataFrame:
+    """A shuffle join that spreads each common key over enough tasks, and copies only the table rows of those keys.
+
+    The salt is a hash of the columns ``spread_by``, or else of the whole row, so a retried task repeats it. Unless the
+    table's column ``uses`` tells how common each key is, the keys of ``rows`` are counted first; if they are few, the
+    table rows that none of them asks for are then not shuffled at all.
     """
     spark, key_hash = rows.sparkSession, F.xxhash64(*keys)
-    salts_needed = F.ceil(F.count("*") / ROWS_PER_KEY.read(spark)).alias("_salts")
-    used_keys, n_used = checkpoint_and_sum(rows.groupBy(key_hash.alias("_key_hash")).agg(salts_needed), F.lit(1))
+
+    def salts_for(n_rows: Column) -> Column:
+        return F.ceil(n_rows / ROWS_PER_KEY.read(spark)).alias("_salts")
+
+    if uses:
+        common = table.where(F.col(uses) > ROWS_PER_KEY.read(spark))
+        used_keys = common.groupBy(key_hash.alias("_key_hash")).agg(salts_for(F.sum(uses)))
+    else:
+        counted = rows.groupBy(key_hash.alias("_key_hash")).agg(salts_for(F.count("*")))
+        used_keys, n_used = checkpoint_and_sum(counted, F.lit(1))
+        if n_used * 2 * _SLOT_BYTES <= BROADCAST_BYTES.read(spark):
+            table = table.join(F.broadcast(used_keys), key_hash == F.col("_key_hash"), "semi")
     hot_keys = used_keys.where(F.col("_salts") > 1).orderBy(F.desc("_salts"), "_key_hash").limit(MAX_HOT_KEYS)
-    if n_used * 2 * _SLOT_BYTES <= BROADCAST_BYTES.read(spark):
-        table = table.join(F.broadcast(used_keys), key_hash == F.col("_key_hash"), "semi")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     salts = F.coalesce("_salts", F.lit(1))
-    left = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    left = salted(rows, F.pmod(F.xxhash64(*(spread_by or rows.columns)), salts))
     right = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
