@@ -1,4 +1,4 @@
-"""The command line: analyse TSV exports, or run one ready-made query."""
+"""The command line: analyse TSV exports, annotate reviews, or run one ready-made query."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.functions.mentions import LOCATIONS
+from reviewloom.jobs import annotation
 from reviewloom.jobs.analysis import run_review_analysis
+from reviewloom.learning.word_vectors import CONTEXT_COLUMNS
 from reviewloom.queries import (
     exports,
     extraction,
@@ -24,6 +26,7 @@ from reviewloom.queries import (
     words,
 )
 from reviewloom.session import build_session
+from reviewloom.sources.dataset import Dataset
 from reviewloom.sources.starter_lists import word_lists_or_starters
 from reviewloom.sources.storage import OutputFolder, require_input
 
@@ -51,12 +54,23 @@ def _analyze(options: argparse.Namespace) -> None:
         options.seed,
         text_column=options.text_column,
         rating_column=options.rating_column,
+        crlf=options.crlf,
         locations=options.locations,
+        context_columns=options.context_columns,
     )
+    output.subfolder("exports").read("account").orderBy("file_id").show(truncate=60)
     summary.show(vertical=True, truncate=False)
     output.subfolder("report").read("manifest").orderBy("report_no").show(truncate=False)
 
 
+def _annotate(options: argparse.Namespace) -> None:
+    spark = build_session()
+    data, stored = Dataset(spark, options.data_dir), OutputFolder(spark, options.models)
+    if not annotation.has_models(stored):
+        annotation.train_models(data.spread_table("tagged_sentences", "sentence_id"), stored)
+    annotation.annotate_reviews(data.texts, stored, OutputFolder(spark, options.output)).show()
+
+
 def _query(options: argparse.Namespace) -> None:
     spark = build_session()
     require_input(spark, options.data_dir, "tables")
@@ -84,8 +98,18 @@ def _arguments() -> argparse.ArgumentParser:
     analyze.add_argument("--text-column", help="the column with the review text (default: guessed from the header)")
     analyze.add_argument("--rating-column", help="the column with the rating (default: guessed from the header)")
     analyze.add_argument("--locations", nargs="+", default=LOCATIONS, help="the places and retailers to look for")
+    analyze.add_argument("--crlf", action="store_true", help="the files end their lines as Windows does")
+    analyze.add_argument(
+        "--context-columns", type=int, default=CONTEXT_COLUMNS, help="how many contexts the word vectors tell apart"
+    )
     analyze.set_defaults(run=_analyze)
 
+    annotate = commands.add_parser("annotate", help="tag and parse the reviews of a table folder with stored models")
+    annotate.add_argument("data_dir")
+    annotate.add_argument("models", help="the folder of the models; if they are missing, they are trained first")
+    annotate.add_argument("output", help="the folder for the annotated tokens and the name chunks")
+    annotate.set_defaults(run=_annotate)
+
     query = commands.add_parser("query", help="run one query on a folder of Parquet tables")
     query.add_argument("name", choices=available_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir")

@@ -58,3 +58,13 @@ def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     text = F.concat(F.lit('"'), line) if starts_inside else line
     still_open = text.rlike(rf'\A(?:(?:{_CLOSED_FIELD}|(?!")[^\t]*+)\t)*+"{_QUOTED_TEXT}\z')
     return F.when(line.contains('"'), still_open).otherwise(starts_inside)
+
+
+def has_lone_quote(line: Column) -> Column:
+    """Whether the line has a quote that is not doubled. Only such a line can open or close a quoted field."""
+    return line.contains('"') & line.rlike(rf'\A{_QUOTED_TEXT}"')
+
+
+def closes_field(line: Column) -> Column:
+    """Whether the line's first lone quote could close a field from an earlier line: nothing of the field follows it."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:\t|\r?\z)')

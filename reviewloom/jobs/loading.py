@@ -5,7 +5,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from reviewloom.functions.arrays import collect_in_order, or_empty
 from reviewloom.operators import feed as feeds
 from reviewloom.operators.exports import Exports
 from reviewloom.operators.reviews import head_rows, profile_table
@@ -37,6 +39,35 @@ def audit_exports(exports: Exports, output: OutputFolder) -> DataFrame:
     return output.write_all({"quarantine": exports.too_long(), "audit": exports.audit()})["audit"]
 
 
+def explore_exports(exports: Exports, output: OutputFolder) -> DataFrame:
+    """Store and return the ``account`` of each file: its columns and their types, its counts and its first rows.
+
+    The tables behind it are stored too: ``schemas``, ``audit``, ``preview``, and the skipped records as ``quarantine``.
+    """
+    tables = {"schemas": exports.schemas(), "audit": exports.audit(), "preview": exports.previews()}
+    stored = output.write_all({**tables, "quarantine": exports.too_long()})
+    names, dtypes = (collect_in_order(name, "column_no") for name in ("column_name", "dtype"))
+    first_rows = stored["preview"].groupBy("file_id").agg(collect_in_order("fields", "row_no").alias("rows"))
+    account = (
+        stored["audit"]
+        .join(stored["schemas"].groupBy("file_id").agg(names.alias("column_names"), dtypes.alias("dtypes")), "file_id")
+        .join(exports.column_roles(), "file_id")
+        .join(first_rows, "file_id", "left")
+        .select(
+            "file_id",
+            "column_names",
+            "dtypes",
+            "text_column",
+            "rating_column",
+            F.col("n_accepted").alias("n_rows"),
+            F.col("n_too_long").alias("n_skipped"),
+            (F.col("n_accepted") - F.col("n_without_text")).alias("n_reviews"),
+            or_empty(F.col("rows")).alias("preview"),
+        )
+    )
+    return output.write("account", account)
+
+
 def profile_reviews(reviews: DataFrame, output: OutputFolder, n_preview: int = 3) -> DataFrame:
     """Store a ``preview`` of the first rows, and return the table's shape and non-null counts."""
     output.write("preview", head_rows(reviews, n_preview))

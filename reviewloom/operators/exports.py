@@ -14,7 +14,7 @@ from reviewloom.functions.text import any_of
 from reviewloom.operators.reviews import RATING_KEYWORDS, TEXT_KEYWORDS
 from reviewloom.plans.layout import with_column_once
 from reviewloom.plans.lookup import Lookup
-from reviewloom.plans.ranking import with_range_chunks, with_total_before
+from reviewloom.plans.ranking import top_per_group, with_range_chunks, with_total_before
 from reviewloom.plans.settings import LINES_PER_CHUNK
 
 # Column types from the narrowest to the widest, each with the pattern that all of a column's values must match.
@@ -99,6 +99,12 @@ class Exports:
         numbered = with_total_before(accepted, "row_no", F.lit(1), ["line_no"], ["file_id"])
         return numbered.select("file_id", "row_no", *columns)
 
+    def previews(self, n_rows: int = 3) -> DataFrame:
+        """``(file_id, row_no, fields)`` for the first accepted records of each file."""
+        accepted = self._with_status("accepted").select("file_id", "line_no", "fields")
+        first = top_per_group(accepted, ["file_id"], n_rows, ["line_no"])
+        return first.select("file_id", (F.col("rank") - 1).cast("long").alias("row_no"), "fields")
+
     def too_long(self) -> DataFrame:
         """The records that are skipped for having too many fields, unchanged."""
         return self._with_status("too_long").select(*self._file, "line_no", "raw_line")

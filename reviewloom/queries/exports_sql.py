@@ -54,3 +54,17 @@ SELECT file_id,
     count(*) FILTER (is_accepted AND fields[coalesce(headers.text_no, 1)] IS NULL) AS n_without_text
 FROM headers LEFT JOIN records USING (file_id) GROUP BY file_id
 """
+
+EXPORT_ACCOUNTS = f"""
+SELECT file_id, column_names, dtypes, text_column, rating_column, n_accepted AS n_rows, n_too_long AS n_skipped,
+    n_accepted - n_without_text AS n_reviews, coalesce(first_rows, []) AS preview
+FROM ({EXPORT_AUDIT}) JOIN ({COLUMN_ROLES}) USING (file_id)
+JOIN (
+    SELECT file_id, list(column_name ORDER BY column_no) AS column_names, list(dtype ORDER BY column_no) AS dtypes
+    FROM ({EXPORT_SCHEMAS}) GROUP BY file_id
+) USING (file_id)
+LEFT JOIN (
+    {PARSED_RECORDS}
+    SELECT file_id, list(fields ORDER BY row_no) AS first_rows FROM accepted WHERE row_no < 3 GROUP BY ALL
+) USING (file_id)
+"""

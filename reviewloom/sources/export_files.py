@@ -1,8 +1,9 @@
 """Reading TSV exports into whole records, in parallel even within one file.
 
 Spark's CSV reader must read a file in one task if quoted fields may hold line breaks. Here files are split at any
-line feed. Each chunk of lines is scanned under both assumptions, that it starts inside a quoted field and that it
-does not, and a small table of chunk outcomes then settles which one holds.
+line feed, and only the few facts about lines with quotes are brought together to find the records of several lines.
+Each chunk of them is scanned under both assumptions, that it starts inside a quoted field and that it does not, and a
+small table of chunk outcomes then settles which one holds. No text is shuffled but that of those records.
 """
 
 from __future__ import annotations
@@ -10,17 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from reviewloom.functions import tsv
 from reviewloom.functions.arrays import collect_in_order
-from reviewloom.functions.tsv import ends_inside_quotes
-from reviewloom.plans.lineage import checkpoint
+from reviewloom.plans.lineage import checkpoint, checkpoint_and_sum
 from reviewloom.plans.lookup import Lookup
 from reviewloom.plans.settings import LINES_PER_CHUNK
 from reviewloom.sources import storage
 
-# A record of more lines than this is taken for a quote that was never closed, and is reported instead of collected.
-MAX_RECORD_LINES = 1_000_000
-
-_CHUNK = ["file", "split", "chunk"]
+_SPLIT = ["file", "split"]
+_CHUNK = ["file_id", "chunk"]
 _ASSUMPTIONS = {"outside": False, "inside": True}
 
 
@@ -62,79 +61,93 @@ def _either(starts_inside: Column, prefix: str) -> Column:
     return F.when(starts_inside, F.col(f"{prefix}_inside")).otherwise(F.col(f"{prefix}_outside"))
 
 
-def _scan_chunks(spark: SparkSession, path: str) -> DataFrame:
-    """Every physical line with its chunk and a ``serial`` number that rises by one within the chunk.
-
-    For each assumption about the chunk, a line also gets the serial at which its record starts, if that is in the
-    chunk, and the state after it.
-    """
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_id, export_name, line_no, line)`` for every physical line."""
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
-        *[ends_inside_quotes(F.col("value"), inside).alias(f"after_{case}") for case, inside in _ASSUMPTIONS.items()],
     )
-    chunked = lines.withColumn("chunk", F.col("serial") - F.col("serial") % LINES_PER_CHUNK.read(spark))
-    in_chunk, outcomes = _earlier(_CHUNK, ["serial"]), []
+    lines, name = checkpoint(lines), _export_name(spark, path, F.col("file")).alias("export_name")
+    splits = lines.groupBy(*_SPLIT).agg(name, F.count("*").alias("n_lines"), F.min("serial").alias("first_serial"))
+    lines_before = F.coalesce(F.sum("n_lines").over(_earlier(["export_name"], _SPLIT)), F.lit(0))
+    places = {"file_id": export_id(F.col("export_name")), "shift": lines_before - F.col("first_serial")}
+    placed = Lookup.of(splits.withColumns(places), uses="n_lines").join(lines, _SPLIT)
+    return placed.select("file_id", "export_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
+
+
+def _quote_marks(lines: DataFrame) -> DataFrame:
+    """What each line with a lone quote does to the state, going by that line alone."""
+    line = F.col("line")
+    return lines.where(tsv.has_lone_quote(line)).select(
+        "file_id",
+        F.floor(F.col("line_no") / LINES_PER_CHUNK.read(lines.sparkSession)).alias("chunk"),
+        "line_no",
+        tsv.closes_field(line).alias("closes"),
+        *[tsv.ends_inside_quotes(line, inside).alias(f"after_{case}") for case, inside in _ASSUMPTIONS.items()],
+    )
+
+
+def _with_next_mark(marks: DataFrame) -> DataFrame:
+    """Add the ``next`` mark of the export, and leave a field open only if that mark closes it."""
+    mark = F.struct("line_no", "closes")
+    firsts = marks.groupBy(*_CHUNK).agg(F.min(mark).alias("first"))
+    beyond = firsts.select(*_CHUNK, F.lead("first").over(Window.partitionBy("file_id").orderBy("chunk")).alias("next"))
+    in_chunk = F.lead(mark).over(Window.partitionBy(*_CHUNK).orderBy("line_no"))
+    is_closed_later = F.coalesce("next.closes", F.lit(False))
+    linked = marks.join(beyond, _CHUNK).withColumn("next", F.coalesce(in_chunk, "next"))
+    return linked.withColumns({f"after_{case}": F.col(f"after_{case}") & is_closed_later for case in _ASSUMPTIONS})
+
+
+def _scan_chunks(marks: DataFrame) -> DataFrame:
+    """For each assumption about its chunk: where the mark's record starts, if in the chunk, and the state after it."""
+    in_chunk, outcomes = _earlier(_CHUNK, ["line_no"]), []
     for case in _ASSUMPTIONS:
         continues = F.col(f"continues_{case}")
-        own_start = F.when(~continues, F.col("serial"))
+        own_start = F.when(~continues, F.col("line_no"))
         outcomes.append(F.coalesce(own_start, F.max(own_start).over(in_chunk)).alias(f"start_{case}"))
         outcomes.append(_either(continues, "after").alias(f"after_{case}"))
-    return checkpoint(_with_quote_state(chunked, in_chunk).select(*_CHUNK, "serial", "line", *outcomes))
+    return checkpoint(_with_quote_state(marks, in_chunk).select(*_CHUNK, "line_no", "next", *outcomes))
 
 
-def _settle_chunks(scanned: DataFrame, name: Column) -> DataFrame:
-    """Per chunk: its export, which assumption holds, the ``shift`` from serial to line, and the last earlier start."""
+def _settle_chunks(scanned: DataFrame) -> DataFrame:
+    """Per chunk: whether it ``starts_inside`` a quoted field, and the last ``earlier_start`` of a record."""
     outcomes = [f"{part}_{case}" for part in ("start", "after") for case in _ASSUMPTIONS]
-    chunk_ends = scanned.groupBy(*_CHUNK).agg(
-        name.alias("export_name"),
-        F.count("*").alias("n_lines"),
-        F.min("serial").alias("first_serial"),
-        F.min_by(F.col("line").endswith("\r"), "serial").alias("crlf"),
-        *[F.max_by(outcome, "serial").alias(outcome) for outcome in outcomes],
-    )
-    in_file = _earlier(["export_name"], _CHUNK)
-    return (
-        _with_quote_state(chunk_ends, in_file)
-        .withColumnRenamed("continues_outside", "starts_inside")
-        .withColumn("shift", F.coalesce(F.sum("n_lines").over(in_file), F.lit(0)) - F.col("first_serial"))
-        .select(
-            *_CHUNK,
-            "export_name",
-            export_id(F.col("export_name")).alias("file_id"),
-            F.coalesce(F.first("crlf").over(in_file), "crlf").alias("crlf"),
-            "starts_inside",
-            "shift",
-            F.max(_start_in_chunk()).over(in_file).alias("earlier_start"),
-        )
-    )
+    chunk_ends = scanned.groupBy(*_CHUNK).agg(*[F.max_by(outcome, "line_no").alias(outcome) for outcome in outcomes])
+    in_file, starts_inside = _earlier(["file_id"], ["chunk"]), F.col("continues_outside")
+    earlier_start = F.max(_either(starts_inside, "start")).over(in_file).alias("earlier_start")
+    return _with_quote_state(chunk_ends, in_file).select(*_CHUNK, starts_inside.alias("starts_inside"), earlier_start)
 
 
-def _start_in_chunk() -> Column:
-    return _either(F.col("starts_inside"), "start") + F.col("shift")
+def _record_starts(marks: DataFrame) -> DataFrame:
+    """``(file_id, line_no, start)`` for each line of each record of several lines."""
+    scanned, starts_inside = _scan_chunks(_with_next_mark(marks)), F.col("starts_inside")
+    start = F.coalesce(_either(starts_inside, "start"), "earlier_start")
+    first_line = F.when(start == F.col("line_no"), start).otherwise(F.col("line_no") + 1)
+    openings = scanned.join(_settle_chunks(scanned), _CHUNK).where(_either(starts_inside, "after"))
+    covered = F.explode(F.sequence(first_line, "next.line_no")).alias("line_no")
+    return openings.select("file_id", covered, start.alias("start"))
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+def _rejoined(lines: DataFrame) -> DataFrame:
+    marks, n_openings = checkpoint_and_sum(_quote_marks(lines), F.col("after_outside"))
+    if not n_openings:
+        return lines
+    placed, start = Lookup.of(_record_starts(marks)).join(lines, ["file_id", "line_no"]), F.col("start")
+    records = placed.where(start.isNotNull()).groupBy("file_id", "export_name", "start")
+    joined = records.agg(F.array_join(collect_in_order("line", "line_no"), "\n"))
+    return placed.where(start.isNull()).select(*lines.columns).union(joined)
+
+
+def read_export_files(spark: SparkSession, path: str, crlf: bool = False) -> DataFrame:
     """``(file_id, line_no, raw_line, export_name)``: one row per record, unparsed, with the line on which it starts.
 
     ``path`` is one UTF-8 file or a folder of exports. Each export in a folder is a file, or a folder of parts that
-    follow each other in name order. If an export's first line ends with a carriage return, its records lose theirs.
+    follow each other in name order. A quote carries a field over a line break only if the next lone quote ends a field.
+    Otherwise it is plain text, so a quote that is never closed costs no record. With ``crlf``, a carriage return at the
+    end of a record belongs to the line break and is removed.
     """
     storage.require_input(spark, path, "review exports")
-    scanned = _scan_chunks(spark, path)
-    chunks = Lookup.of(_settle_chunks(scanned, _export_name(spark, path, F.col("file"))))
-
-    start = F.coalesce(_start_in_chunk(), "earlier_start")
-    offset = F.col("serial") + F.col("shift") - start
-    runaway = F.raise_error(F.format_string("A quote in %s, line %d, is not closed.", "export_name", start + 1))
-    lines = chunks.join(scanned, _CHUNK).withColumns(
-        {"line_no": start, "offset": F.when(offset < MAX_RECORD_LINES, offset).otherwise(runaway)}
-    )
-    record = ["file_id", "line_no", "export_name", "crlf"]
-    is_whole = (F.col("offset") == 0) & ~_either(F.col("starts_inside"), "after")
-    rejoined = lines.where(~is_whole).groupBy(*record).agg(F.array_join(collect_in_order("line", "offset"), "\n"))
-    raw_line = F.when(F.col("crlf"), F.regexp_replace("line", r"\r\z", "")).otherwise(F.col("line"))
-    records = lines.where(is_whole).select(*record, "line").union(rejoined)
-    return records.select("file_id", "line_no", raw_line.alias("raw_line"), "export_name")
+    raw_line = F.regexp_replace("line", r"\r\z", "") if crlf else F.col("line")
+    return _rejoined(_numbered_lines(spark, path)).select("file_id", "line_no", raw_line.alias("raw_line"), "export_name")

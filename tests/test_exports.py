@@ -2,14 +2,14 @@ import logging
 import random
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from reviewloom.jobs import loading
 from reviewloom.operators.exports import Exports, with_review_ids
 from reviewloom.queries import exports_sql
+from reviewloom.sources.dataset import SCHEMAS
 from reviewloom.sources.export_files import read_export_files
 from tests.odd_tables import EXPORTS
-from tests.support import TINY_LIMITS, assert_same_rows, rows_of, run_sql, write_export
+from tests.support import TINY_LIMITS, assert_same_rows, frame, rows_of, run_sql, write_export
 
 ACCEPTED_ROWS = f"{exports_sql.PARSED_RECORDS} SELECT file_id, row_no, fields FROM accepted"
 ACCEPTED_REVIEWS = f"""{exports_sql.PARSED_RECORDS}
@@ -78,16 +78,42 @@ def test_parts_of_one_export_may_be_cut_inside_a_record(spark, tmp_path):
 def test_single_file_with_byte_order_mark_and_carriage_returns(spark, tmp_path):
     path = tmp_path / "3.tsv"
     path.write_bytes('﻿body\tstars\r\n"a\r\nb"\t5\r\nlast\t1'.encode())
-    exports = Exports(read_export_files(spark, str(path)))
+    exports = Exports(read_export_files(spark, str(path), crlf=True))
     assert rows_of(exports.column_roles()) == [(3, "3.tsv", "body", False, "stars")]
     assert rows_of(exports.reviews()) == [(3, 0, "a\r\nb", "5"), (3, 1, "last", "1")]
 
 
-def test_a_quote_that_swallows_a_file_is_reported(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("reviewloom.sources.export_files.MAX_RECORD_LINES", 5)
-    write_export(tmp_path / "shop.tsv", ["body", "fine", '"never closed', *["more"] * 9])
-    with pytest.raises(SparkRuntimeException, match="A quote in shop.tsv, line 3, is not closed"):
-        read_export_files(spark, str(tmp_path)).collect()
+def good_records(n, form="review {0}\t{0}"):
+    return [form.format(number) for number in range(n)]
+
+
+# Exports that are damaged on purpose for the test.
+DAMAGED_EXPORTS = {
+    1: ["body\tstars", "fine\t1", '"never closed\t2', *good_records(1000)],
+    2: ["body\tstars", '"never closed\t2', *good_records(20), *good_records(20, '"quoted\n{0}"\t{0}'), '"nor this'],
+    3: [f"{record}\r" for record in ["stars\tbody", "1\tfine", "2\t", "3\tNA", "", '4\t"two\r\nlines"']],
+}
+
+
+@pytest.mark.parametrize("fixture", ["spark", "cramped_spark"])
+def test_unclosed_quotes_and_carriage_returns_lose_no_record(request, tmp_path, fixture):
+    session = request.getfixturevalue(fixture)
+    for file_id, records in DAMAGED_EXPORTS.items():
+        write_export(tmp_path / f"{file_id}.tsv", records)
+    rows = [(file_id, *record) for file_id, records in DAMAGED_EXPORTS.items() for record in enumerate(records)]
+    from_files = read_export_files(session, str(tmp_path))
+    assert [row.raw_line for row in sorted(from_files.collect())] == [row[2] for row in rows]
+
+    audit = Exports(frame(session, rows, SCHEMAS["export_lines"])).audit().collect()
+    loaded = dict(Exports(from_files).reviews().groupBy("file_id").count().collect())
+    assert loaded == {row.file_id: row.n_accepted - row.n_without_text for row in audit} == {1: 1002, 2: 42, 3: 4}
+
+
+def test_the_account_agrees_with_the_quarantine(exports, odd_dir, output):
+    account = loading.explore_exports(exports, output)
+    assert_same_rows(account, run_sql(odd_dir, exports_sql.EXPORT_ACCOUNTS))
+    skipped = account.where("n_skipped > 0").select("file_id", "n_skipped")
+    assert_same_rows(skipped, output.read("quarantine").groupBy("file_id").count())
 
 
 def test_missing_input_is_reported_clearly(spark, tmp_path):
