@@ -50,10 +50,10 @@ def build_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_ngram_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The n-gram counts that change when the feed's new and edited reviews are applied to the stored model."""
     data, folder = Dataset(spark, data_dir), OutputFolder.fresh(spark, "language")
-    stops = data.lists.word_stops
-    model = language.store_ngram_model(data.texts, stops, folder.subfolder("before"))
+    stops, before = data.lists.word_stops, folder.subfolder("before")
+    language.store_ngram_model(data.texts, stops, before)
     stored, delivered = data.table("product_reviews"), data.table("review_feed")
-    return language.update_ngram_model(model, stored, delivered, stops, folder.subfolder("after"))
+    return language.update_ngram_model(before, stored, delivered, stops, folder.subfolder("after"))
 
 
 def score_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:

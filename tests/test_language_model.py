@@ -92,13 +92,30 @@ def test_every_generated_word_is_possible_whatever_the_plan(spark, cramped_spark
     assert rows_of(language_queries.generate_text(cramped_spark, odd_dir)) == rows
 
 
-def test_updated_model_equals_a_refit(odd, odd_dir, output):
-    stops = odd.lists.word_stops
-    model = language.store_ngram_model(odd.reviews, stops, output.subfolder("old"))
+def test_the_draw_table_follows_the_distinct_ngrams_and_not_their_counts(spark):
+    def model_with(scale):
+        rows = [(1, "", f"w{number}", scale * (1000 if number == 0 else 1)) for number in range(1001)]
+        return frame(spark, rows, "ord int, context string, word string, n bigint")
+
+    small, huge = prompts._Lottery.of(model_with(1000)), prompts._Lottery.of(model_with(10**9))
+    assert small.blocks.table.count() == huge.blocks.table.count() == 32
+    assert small.contexts.table.count() == huge.contexts.table.count() == 1
+    texts = prompts.generate_text(prompt_table(spark, *[""] * 4000), model_with(10**9), n_words=1).collect()
+    drawn = Counter(row.generated for row in texts)
+    assert drawn["w0"] == pytest.approx(2000, abs=120) and len(drawn) == pytest.approx(1000 * (1 - math.exp(-2)), abs=45)
+
+
+def test_updated_model_equals_a_refit_and_takes_no_version_twice(odd, odd_dir, output):
+    stops, stored, feed = odd.lists.word_stops, odd.table("product_reviews"), odd.table("review_feed")
+    old, partly, new, again = map(output.subfolder, ["old", "partly", "new", "again"])
+    language.store_ngram_model(odd.reviews, stops, old)
+    language.update_ngram_model(old, stored, feed.where("review_id % 2 = 0"), stops, partly)
     for _ in range(2):
-        language.update_ngram_model(model, odd.table("product_reviews"), odd.table("review_feed"), stops, output)
+        assert not language.update_ngram_model(partly, stored, feed, stops, new).isEmpty()
+    assert language.update_ngram_model(new, stored, feed, stops, again).isEmpty()
     refitted = run_sql(odd_dir, language_sql.ngram_model(reviews_sql.MERGED_REVIEWS))
-    assert_same_rows(language.load_ngram_model(output), refitted)
+    for folder in (new, again):
+        assert_same_rows(language.load_ngram_model(folder), refitted)
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
