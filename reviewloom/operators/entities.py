@@ -33,10 +33,13 @@ _SENTENCE = ("review_id", "sent_id")
 
 
 def known_names(gazetteer: DataFrame) -> DataFrame:
-    """``(name, label)``: each phrase as lower-case tokens joined by spaces, with the smallest of its labels."""
-    name = F.lower(F.array_join(text.cased_tokens("phrase"), " "))
-    named = gazetteer.select(name.alias("name"), "label").where((F.col("name") != "") & (F.col("label") != ""))
-    return named.groupBy("name").agg(F.min("label").alias("label"))
+    """``(name, label, entity_label)``: each phrase as lower-case tokens joined by spaces, with its smallest label.
+
+    An entity needs a type, so ``entity_label`` is the smallest label that is not empty.
+    """
+    name, label = F.lower(F.array_join(text.cased_tokens("phrase"), " ")), F.col("label")
+    named = gazetteer.select(name.alias("name"), label).where((F.col("name") != "") & label.isNotNull())
+    return named.groupBy("name").agg(F.min(label).alias("label"), F.min(F.nullif(label, F.lit(""))).alias("entity_label"))
 
 
 def proper_noun_runs(tagged: DataFrame, *aggregates: Column) -> DataFrame:
@@ -114,7 +117,7 @@ def _candidates(sentences: DataFrame, carried: Sequence[str], names: Lookup) ->
     )
     return (
         names.join(spans, "name")
-        .select(*carried, "start_pos", "end_pos", F.coalesce("pattern_label", "label").alias("label"), "mention")
+        .select(*carried, "start_pos", "end_pos", F.coalesce("pattern_label", "entity_label").alias("label"), "mention")
         .where(F.col("label").isNotNull())
     )
 

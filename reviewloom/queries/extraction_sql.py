@@ -49,7 +49,7 @@ SELECT category, sentiment, count(*) AS n_mentions, avg(hours) AS mean_hours, me
 """
 
 ENTITY_MENTIONS = rf"""
-WITH names AS MATERIALIZED ({KNOWN_NAMES}),
+WITH names AS MATERIALIZED (SELECT name, entity_label AS label FROM ({KNOWN_NAMES})),
 tokens AS MATERIALIZED ({SENTENCE_TOKENS}),
 reaches AS (
     SELECT review_id, sent_id, pos AS start_pos,

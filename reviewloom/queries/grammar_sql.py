@@ -13,8 +13,9 @@ FROM (SELECT *, regexp_extract_all(sentence, '{CASED_TOKEN_PATTERN}') AS found F
 """
 
 KNOWN_NAMES = f"""
-SELECT lower(array_to_string(regexp_extract_all(phrase, '{CASED_TOKEN_PATTERN}'), ' ')) AS name, min(label) AS label
-FROM gazetteer WHERE name <> '' AND label <> '' GROUP BY name
+SELECT lower(array_to_string(regexp_extract_all(phrase, '{CASED_TOKEN_PATTERN}'), ' ')) AS name, min(label) AS label,
+    min(label) FILTER (label <> '') AS entity_label
+FROM gazetteer WHERE name <> '' AND label IS NOT NULL GROUP BY name
 """
 
 

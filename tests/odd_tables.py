@@ -165,6 +165,7 @@ ODD_TABLES = {
         ("Lake New", "GPE"),
         ("York Fair", "ORG"),
         ("Acme", "ORG"),
+        ("Acme", ""),
         ("Acme Works", "ORG"),
         ("Works Acme", "PERSON"),
         ("X-1", "PRODUCT"),

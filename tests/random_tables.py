@@ -13,7 +13,7 @@ _OTHER = "$ 12 2020 3.5 1,000 , days Hour years dollars Dr. e.g. cannot <b> http
 _PHRASES = ["the product is great", "It has a fast delivery", "value poor", "excellent recommend"]
 _GAPS = [" "] * 14 + [". ", "! ", ", ", '." ', "... ", ".", "", "\n", " ", "'", "-", "_"]
 _TAGS = "NN NN NNS NNP NNPS VB VBZ VBD JJ JJR RB DT PRP PRP$ CD MD TO IN".split()
-_LABELS = ["ORG", "GPE", "EVENT", "ART", None]
+_LABELS = ["ORG", "GPE", "EVENT", "ART", "", None]
 _RATINGS = ["1", "2", "3", "4", "5", "4.5", " 2", "x", "", None]
 _CATEGORIES = ["a", "b", "", None]
 
