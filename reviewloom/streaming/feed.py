@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reviewloom.sources import storage
 from reviewloom.sources.dataset import SCHEMAS
@@ -23,48 +23,65 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1000) -> Da
 
 @dataclass(frozen=True)
 class FeedJob(ABC):
-    """A job that handles each message of the feed exactly once and keeps its tables in ``output``.
+    """A job on which each message of the feed has its effect exactly once, and which keeps its tables in ``output``.
 
-    Messages may be repeated after any delay, so their ids are remembered without a watermark; ``build_session`` keeps
-    that state on disk, in RocksDB. Progress is kept in ``output`` too, so a job that is started again carries on.
+    Progress is kept in ``output`` too, so a job that is started again carries on.
     """
 
     output: OutputFolder
 
     output_mode = "append"
 
+    def without_repeats(self, feed: DataFrame) -> DataFrame:
+        """The feed without those repeated deliveries that would change the result.
+
+        They may come after any delay, so ids are remembered without a watermark; ``build_session`` keeps that state on
+        disk, in RocksDB.
+        """
+        return feed.dropDuplicates(["message_id"])
+
     def prepare(self, messages: DataFrame) -> DataFrame:
-        """The streaming part of the job, applied to the distinct messages."""
+        """The streaming part of the job."""
         return messages
 
     @abstractmethod
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch of the prepared stream. Must be repeatable."""
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the prepared stream goes."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
 
-    def _store_once(self, batch: DataFrame, batch_id: int) -> None:
-        """Compute the batch once and in full, so that the stream's state moves on exactly once."""
-        batch.persist().count()
-        try:
-            self.store(batch, batch_id)
-        finally:
-            batch.unpersist()
-
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Start the job. ``trigger`` is as for ``DataStreamWriter.trigger``; by default it stops when caught up."""
-        return (
-            self.prepare(feed.dropDuplicates(["message_id"]))
+        return self.sink(
+            self.prepare(self.without_repeats(feed))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.output.path("progress"))
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(self._store_once)
-            .start()
-        )
+        ).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Handle all messages that have arrived, and return the result."""
         self.start(feed).awaitTermination()
         return self.result()
+
+
+@dataclass(frozen=True)
+class MergingJob(FeedJob):
+    """A job that does more with a micro-batch than appending it to a table."""
+
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch of the prepared stream. Must be repeatable."""
+
+    def _store_once(self, batch: DataFrame, batch_id: int) -> None:
+        """Compute the batch once and in full, so that the stream's state moves on exactly once."""
+        batch.persist().count()
+        try:
+            self.store(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self._store_once)

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from reviewloom.operators import language_model, normalize, trends
 from reviewloom.operators.mentions import extract_mentions
@@ -15,13 +17,13 @@ from reviewloom.plans.lookup import Lookup
 from reviewloom.plans.ranking import top_per_group
 from reviewloom.sources.word_lists import WordLists
 from reviewloom.streaming.batch_table import BatchTable, summed_by
-from reviewloom.streaming.feed import FeedJob
+from reviewloom.streaming.feed import FeedJob, MergingJob
 
 _IDS = ["message_id", "review_id"]
 
 
 @dataclass(frozen=True)
-class TopWords(FeedJob):
+class TopWords(MergingJob):
     """Keeps a running count of every lemma. The result is the ``k`` most used ones."""
 
     lists: WordLists
@@ -43,7 +45,7 @@ class TopWords(FeedJob):
 
 
 @dataclass(frozen=True)
-class WordTrends(FeedJob):
+class WordTrends(MergingJob):
     """Keeps the share of messages that use each key word, in windows of ``days`` days that start every midnight.
 
     There is no watermark, so a late message still corrects its windows. Their state is one row per day.
@@ -85,23 +87,19 @@ class WordTrends(FeedJob):
 class Mentions(FeedJob):
     """Appends the time and location mentions of each message to a table."""
 
-    @property
-    def mentions(self) -> BatchTable:
-        schema = "message_id bigint, kind string, idx int, review_id bigint, mention string"
-        return BatchTable(self.output.subfolder("mentions"), schema)
-
     def prepare(self, messages: DataFrame) -> DataFrame:
         return extract_mentions(messages.select(*_IDS, "review_text"))
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.mentions.write(batch, batch_id)
+    def sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", self.output.claim("mentions"))
 
     def result(self) -> DataFrame:
-        return self.mentions.read()
+        schema = "message_id bigint, kind string, idx int, review_id bigint, mention string"
+        return self.output.read("mentions", StructType.fromDDL(schema))
 
 
 @dataclass(frozen=True)
-class ReviewScores(FeedJob):
+class ReviewScores(MergingJob):
     """Appends the entropy and perplexity of each message that is long enough, under a fixed language model."""
 
     stops: StopList

@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewloom.operators import normalize
-from reviewloom.operators.feed import latest_versions
+from reviewloom.operators.feed import keyless_messages, latest_versions
 from reviewloom.operators.reviews import with_sentiment
-from reviewloom.plans.lookup import Lookup
 from reviewloom.sources.dataset import SCHEMAS
 from reviewloom.sources.word_lists import WordLists
 from reviewloom.streaming.batch_table import BatchTable, summed_by
-from reviewloom.streaming.feed import FeedJob
+from reviewloom.streaming.feed import MergingJob
 
 _VERSION = ["review_id", "message_id", "crawled_at"]
 _VERSION_SCHEMA = "review_id bigint, message_id bigint, crawled_at timestamp_ntz"
 _DAILY_GROUP = ["posted_day", "category", "sentiment"]
 _DAILY_SCHEMA = "posted_day date, category string, sentiment string, rating_num double"
+# A review's latest version, and as JSON the ``_DAILY_SCHEMA`` row that it counts for.
+_LATEST_SCHEMA = "crawled_at bigint, message_id bigint, counted string"
 
 
 @dataclass(frozen=True)
-class PreprocessUpsert(FeedJob):
+class PreprocessUpsert(MergingJob):
     """Keeps cleaned, lemmatised and labelled reviews current, and sets aside messages without a ``review_id``.
 
     A version without text removes its review. It stays stored as a marker, so that no older version can come back.
@@ -40,6 +44,10 @@ class PreprocessUpsert(FeedJob):
     def quarantine(self) -> BatchTable:
         return BatchTable(self.output.subfolder("quarantine"), SCHEMAS["review_feed"])
 
+    def without_repeats(self, feed: DataFrame) -> DataFrame:
+        """A repeated version replaces itself, so only the ids of keyless messages have to be remembered."""
+        return feed.where(F.col("review_id").isNotNull()).union(keyless_messages(feed))
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         latest = with_sentiment(latest_versions(batch)).select(*_VERSION, "review_text", "sentiment")
         lemmatized = normalize.with_lemmatized(latest, self.lists.word_stops, self.lists.lemmas)
@@ -51,36 +59,55 @@ class PreprocessUpsert(FeedJob):
         return self.reviews.read().where(F.col("cleaned").isNotNull()).drop("crawled_at")
 
 
+def _latest_in_task(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop superseded versions before the shuffle, so that a much-edited review does not burden one task."""
+    for batch in batches:
+        yield batch.sort_values(["crawled_at", "message_id"]).drop_duplicates("review_id", keep="last")
+
+
+def _count_changes(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """If a review has a newer version: what it counts for now, and what it counted for until now."""
+    latest = max(tuple(version[1:]) for batch in batches for version in batch.to_numpy(object))
+    previous = state.getOption
+    if previous is None or latest[:2] > previous[:2]:
+        state.update(latest)
+        yield pd.DataFrame([[latest[2], previous and previous[2]]], columns=["added", "taken_back"])
+
+
 @dataclass(frozen=True)
-class DailySentiment(FeedJob):
+class DailySentiment(MergingJob):
     """Keeps review counts and mean ratings per day of posting, category and sentiment.
 
-    An edit takes back the count of the version before it. Counts are kept per rating value, so taking back is exact
-    and no floating-point error builds up.
+    Each review's latest version is kept in Spark's state store, and an edit takes back what that counted for. A batch
+    thus writes signed changes and reads no history. Counts are kept per rating value, so taking back is exact and no
+    floating-point error builds up.
     """
 
-    @property
-    def versions(self) -> BatchTable:
-        """What each review counts for. ``posted_day`` is null if it does not count."""
-        return BatchTable(self.output.subfolder("versions"), f"{_VERSION_SCHEMA}, {_DAILY_SCHEMA}", latest_versions)
-
     @property
     def counts(self) -> BatchTable:
         add_up = summed_by([*_DAILY_GROUP, "rating_num"], "n")
-        return BatchTable(self.output.subfolder("counts"), f"{_DAILY_SCHEMA}, n bigint", add_up, keep_whole=True)
+        return BatchTable(self.output.subfolder("counts"), f"{_DAILY_SCHEMA}, n bigint", add_up)
+
+    def without_repeats(self, feed: DataFrame) -> DataFrame:
+        """A repeated message is no newer than its first delivery, so no id has to be remembered."""
+        return feed
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        day = F.when(F.col("review_text").isNotNull(), F.col("posted_at").cast("date"))
-        return with_sentiment(messages).withColumn("posted_day", day).select(*_VERSION, *_DAILY_GROUP, "rating_num")
+        day = F.when(F.col("review_text").isNotNull(), F.col("posted_at").cast("date")).alias("posted_day")
+        crawled_at = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "crawled_at")
+        counted = F.to_json(F.struct(day, "category", "sentiment", "rating_num"))
+        keyed = with_sentiment(messages.where(F.col("review_id").isNotNull()))
+        versions = keyed.select("review_id", crawled_at.alias("crawled_at"), "message_id", counted.alias("counted"))
+        by_review = versions.mapInPandas(_latest_in_task, versions.schema).groupBy("review_id")
+        changes = by_review.applyInPandasWithState(
+            _count_changes, "added string, taken_back string", _LATEST_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        )
+        signed = changes.selectExpr("stack(2, added, 1L, taken_back, -1L) AS (counted, n)")
+        parsed = signed.select(F.from_json("counted", _DAILY_SCHEMA).alias("counted"), "n").select("counted.*", "n")
+        return parsed.where(F.col("posted_day").isNotNull())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        edited = Lookup.of(batch.select("review_id").distinct())
-        earlier = edited.join(self.versions.rows_before(batch_id), "review_id", "semi")
-        taken_back = latest_versions(earlier).withColumn("n", F.lit(-1))
-        added = latest_versions(earlier.unionByName(batch)).withColumn("n", F.lit(1))
-        changes = taken_back.unionByName(added).where(F.col("posted_day").isNotNull())
-        self.counts.write(changes.drop(*_VERSION), batch_id)
-        self.versions.write(batch, batch_id)
+        self.counts.write(batch, batch_id)
 
     def result(self) -> DataFrame:
         n, rating = F.col("n"), F.col("rating_num")

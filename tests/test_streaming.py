@@ -1,6 +1,7 @@
 """Batch boundaries, repeated deliveries, crashes and restarts must not change what a streaming job ends up with."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from reviewloom.operators import language_model, ngrams, trends
 from reviewloom.queries import streams_sql
 from reviewloom.sources.dataset import SCHEMAS
+from reviewloom.sources.storage import OutputFolder
 from reviewloom.streaming.batch_table import BatchTable, summed_by
 from reviewloom.streaming.feed import read_feed
 from reviewloom.streaming.messages import Mentions, ReviewScores, TopWords, WordTrends
@@ -36,7 +38,6 @@ JOBS = {
     "daily_sentiment": (lambda output, _: DailySentiment(output), streams_sql.DAILY_SENTIMENT),
     "top_words": (lambda output, data: TopWords(output, data.lists), streams_sql.TOP_MESSAGE_LEMMAS),
     "word_trends": (word_trends, streams_sql.WORD_SHARES_BY_WINDOW),
-    "mentions": (lambda output, _: Mentions(output), streams_sql.MESSAGE_MENTIONS),
     "scores": (review_scores, streams_sql.MESSAGE_PERPLEXITY),
 }
 
@@ -63,6 +64,36 @@ def test_job_resumes_after_a_crash(spark, odd, output, tmp_path, monkeypatch, na
         assert_same_rows(job.quarantine.read(), odd.table("review_feed").where("review_id IS NULL").distinct())
 
 
+def test_mentions_resume_after_a_crash(spark, odd, output, tmp_path):
+    job, inbox, messages = Mentions(output), tmp_path / "inbox", ODD_TABLES["review_feed"]
+    deliver(inbox, 0, messages[0::3])
+    deliver(inbox, 1, messages[1::3])
+    job.catch_up(read_feed(spark, str(inbox), files_per_batch=1))
+    # As if the job had stopped after writing the second batch, but before recording it as done.
+    for name in ("1", ".1.crc"):
+        Path(output.path("progress"), "commits", name).unlink(missing_ok=name != "1")
+    deliver(inbox, 2, messages[2::3])
+    result = job.catch_up(read_feed(spark, str(inbox), files_per_batch=1))
+    assert_same_rows(result, run_sql(odd.folder, streams_sql.MESSAGE_MENTIONS))
+
+
+def test_a_batch_of_daily_sentiment_costs_only_its_own_size(spark, output, tmp_path, monkeypatch):
+    def message(message_id, review_id, rating):
+        return message_id, review_id, 1, "toys", rating, "text", START + timedelta(days=review_id), START
+
+    job, inbox, files_read, write = DailySentiment(output), tmp_path / "inbox", [], OutputFolder.write
+    deliver(inbox, 0, [message(number, number, "5") for number in range(300)])
+    job.catch_up(read_feed(spark, str(inbox)))
+
+    monkeypatch.setattr(OutputFolder, "write", lambda *args: files_read.extend(args[2].inputFiles()) or write(*args))
+    deliver(inbox, 1, [message(300, 7, "1"), message(8, 8, "5")])
+    query = job.start(read_feed(spark, str(inbox)))
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal, files_read) == (1, 300, [])
+    assert rows_of(job.counts.rows_before(2, 1).select("sentiment", "n")) == [("Negative", 1), ("Positive", -1)]
+
+
 @pytest.mark.parametrize("name", ["upsert", "daily_sentiment"])
 def test_a_removed_review_stays_removed_until_a_newer_version_comes(spark, odd, output, tmp_path, name):
     job, inbox = JOBS[name][0](output, odd), tmp_path / "inbox"
