@@ -6,20 +6,24 @@ A column of ``PREPROCESSED_COLUMNS`` that the reviews already have is used as it
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.functions import stemming, text
-from reviewloom.functions.arrays import collect_in_order, or_empty
+from reviewloom.functions.arrays import collect_in_order, let, or_empty
 from reviewloom.operators.stopwords import StopList
-from reviewloom.plans.layout import partitioned_by, with_column_once
+from reviewloom.plans.layout import with_column_once
 from reviewloom.plans.lookup import Lookup
 from reviewloom.plans.ranking import top
+from reviewloom.plans.settings import BROADCAST_BYTES
 
 PREPROCESSED_COLUMNS = ("cleaned", "tokens", "tokens_sw", "stemmed", "lemmatized", "sentences")
 
+# A word of up to so many letters takes at most so many bytes with its count and its stem.
+_LONGEST_USUAL_WORD, _STEM_ROW_BYTES = 20, 64
+
 
 def _stored_or(reviews: DataFrame, name: str, value: Column) -> Column:
     return F.col(name) if name in reviews.columns else value
@@ -95,40 +99,55 @@ def with_lemma(words: DataFrame, lemmas: Lookup) -> DataFrame:
     return lemmas.join(words, "word").select(*words.columns, F.coalesce("lemma", "word").alias("lemma"))
 
 
-def _with_word_arrays(
-    worded: DataFrame, annotate: Callable[[DataFrame], DataFrame], arrays: Mapping[str, str]
-) -> DataFrame:
-    """Annotate the words of ``tokens_sw`` as rows, and add the columns named in ``arrays`` as arrays in word order.
+def _stem_of(word: Column) -> Column:
+    """:func:`with_stem` as one expression, for use within an array. It is not compiled, so it is for rare words."""
+    return let(reduce(let, stemming.STEPS, word), lambda stem: stemming.final_stem(word, stem))
+
+
+def _with_stemmed(worded: DataFrame, stems: Lookup) -> DataFrame:
+    """Add ``stemmed``, from ``(word, n, stem)``. If that table is large, only its most frequent words are looked up."""
+    if stems.is_small:
+        return stems.with_mapped(worded, "stemmed", "tokens_sw", ("word", "stem"), lambda word: word)
+    n_words = BROADCAST_BYTES.read(worded.sparkSession) // _STEM_ROW_BYTES
+    frequent = stems.table.where(F.length("word") <= _LONGEST_USUAL_WORD).orderBy(F.desc("n"), "word").limit(n_words)
+    return Lookup.of(frequent).with_mapped(worded, "stemmed", "tokens_sw", ("word", "stem"), _stem_of)
+
+
+def _with_joined_lemmas(worded: DataFrame, lemmas: Lookup) -> DataFrame:
+    """Add ``lemmatized`` by splitting ``tokens_sw`` into rows, for a dictionary that is too large to be sent to tasks.
 
     The rest of the row rides on the review's first word. Grouping by the unique ``review_id`` thus puts the review
     together again, without a second scan, and reviews without words or text are kept.
     """
-    if set(arrays) <= set(worded.columns):
-        return worded
-    review = F.struct(*worded.drop(*arrays).columns)
+    review = F.struct(*worded.columns)
     entries = F.arrays_zip(or_empty(F.col("tokens_sw")).alias("word"), F.array(review).alias("review"))
     words = worded.select("review_id", F.posexplode(entries).alias("pos", "entry"))
-    forms = collect_in_order(F.struct(*arrays.values()), "pos")
     return (
-        annotate(words.select("review_id", "pos", "entry.*"))
+        with_lemma(words.select("review_id", "pos", "entry.*"), lemmas)
         .groupBy("review_id")
-        .agg(F.collect_list("review")[0].alias("review"), forms.alias("forms"))
-        .select("review.*", *[F.array_compact(f"forms.{column}").alias(name) for name, column in arrays.items()])
+        .agg(F.collect_list("review")[0].alias("review"), collect_in_order("lemma", "pos").alias("lemmas"))
+        .select("review.*", F.array_compact("lemmas").alias("lemmatized"))
     )
 
 
 def with_lemmatized(reviews: DataFrame, stops: StopList, lemmas: Lookup) -> DataFrame:
     """Add ``tokens_sw`` and ``lemmatized``, the lemmas lined up with it."""
     worded = with_content_words(reviews, stops)
-    return _with_word_arrays(worded, lambda words: with_lemma(words, lemmas), {"lemmatized": "lemma"})
+    if "lemmatized" in worded.columns:
+        return worded
+    if lemmas.is_small:
+        return lemmas.with_mapped(worded, "lemmatized", "tokens_sw", ("word", "lemma"), lambda word: word)
+    return _with_joined_lemmas(worded, lemmas)
 
 
-def preprocess(reviews: DataFrame, stops: StopList, lemmas: Lookup) -> DataFrame:
-    """The reviews with all of ``PREPROCESSED_COLUMNS``. Only the raw reviews are shuffled."""
-    worded = with_content_words(partitioned_by(reviews, "review_id"), stops)
-    arrays = {"stemmed": "stem", "lemmatized": "lemma"}
-    reduced = _with_word_arrays(worded, lambda words: with_stem(with_lemma(words, lemmas)), arrays)
-    cleaned = reduced.withColumn("cleaned", cleaned_text(reviews))
+def preprocess(reviews: DataFrame, stops: StopList, lemmas: Lookup, stems: Lookup | None = None) -> DataFrame:
+    """The reviews with all of ``PREPROCESSED_COLUMNS``. With word lists of the usual size, no text is shuffled.
+
+    Each distinct word is stemmed once. ``stems`` may hold that result already, as ``(word, n, stem)`` for all of them.
+    """
+    stems = stems or Lookup.of(with_stem(word_counts(reviews, stops)))
+    reduced = _with_stemmed(with_lemmatized(reviews, stops, lemmas), stems)
+    cleaned = with_column_once(reduced, "cleaned", cleaned_text(reviews))
     complete = cleaned.withColumns({"tokens": review_tokens(cleaned), "sentences": review_sentences(cleaned)})
     return complete.select(*attributes(reviews), "review_text", *PREPROCESSED_COLUMNS)
 

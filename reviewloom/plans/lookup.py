@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewloom.functions.arrays import collect_in_order
 from reviewloom.plans.lineage import checkpoint_and_sum
 from reviewloom.plans.settings import BROADCAST_BYTES, ROWS_PER_KEY
 
 # At most this many keys are salted. Any other key holds less than one part in so many of the rows.
 MAX_HOT_KEYS = 100_000
 _SLOT_BYTES = 8
+_MAP_SLOTS = 32_768
 
 
 def _size_in_bytes(value: Column, kind: T.DataType) -> Column:
@@ -72,6 +74,30 @@ class Lookup:
             return rows.join(F.broadcast(self.table), keys, how)
         return salted_join(rows, self.table, keys, how, spread_by, self.uses)
 
+    def with_mapped(
+        self, rows: DataFrame, name: str, items: str, pair: tuple[str, str], otherwise: Callable[[Column], Column]
+    ) -> DataFrame:
+        """Add the array ``items`` with each item replaced, within its row. Only for a small table.
+
+        ``pair`` names the table's unique key and the value that replaces it. The table reaches the tasks as one array
+        of short maps, in which an item's hash points to the only map that can hold it.
+        """
+        if not self.is_small:
+            raise ValueError("Only a table that is measured to be small can be sent to every task.")
+
+        def slot_of(key: Column) -> Column:
+            return F.pmod(F.hash(key), F.lit(_MAP_SLOTS))
+
+        entries = self.table.select(slot_of(F.col(pair[0])).alias("id"), F.struct(*pair).alias("entry"))
+        slots = entries.unionByName(rows.sparkSession.range(_MAP_SLOTS, numPartitions=1), allowMissingColumns=True)
+        maps = F.transform(collect_in_order("entries", "id"), lambda slot: F.map_from_entries(slot))
+        whole = slots.groupBy("id").agg(F.collect_list("entry").alias("entries")).agg(maps)
+
+        def replaced(item: Column) -> Column:
+            return F.coalesce(F.col("_maps")[slot_of(item)][item], otherwise(item))
+
+        return rows.withColumn("_maps", whole.scalar()).withColumn(name, F.transform(items, replaced)).drop("_maps")
+
 
 def salted_join(
     rows: DataFrame,

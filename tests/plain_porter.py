@@ -1,7 +1,10 @@
 """Porter's algorithm step by step, as the 1980 paper and its amendments state it, to check the Spark expression."""
 
-from reviewloom.functions.stemming import IRREGULAR_STEMS
-
+IRREGULAR = (
+    "sky>sky skies>sky dying>die lying>lie tying>tie inning>inning innings>inning outing>outing outings>outing "
+    "canning>canning cannings>canning news>news howe>howe proceed>proceed exceed>exceed succeed>succeed"
+)
+IRREGULAR_STEMS = dict(entry.split(">") for entry in IRREGULAR.split())
 STEP_2 = (
     "ational>ate tional>tion enci>ence anci>ance izer>ize bli>ble alli>al entli>ent eli>e ousli>ous ization>ize "
     "ation>ate ator>ate alism>al iveness>ive fulness>ful ousness>ous aliti>al iviti>ive biliti>ble fulli>ful logi>log"

@@ -9,12 +9,6 @@ from reviewloom.queries import extraction, grammar, language, vectors, words
 from reviewloom.sources.dataset import Dataset
 from tests.support import physical_plan
 
-
-def preprocess(spark, data_dir):
-    data = Dataset(spark, data_dir)
-    return normalize.preprocess(data.texts, data.lists.word_stops, data.lists.lemmas)
-
-
 # Each query with the keys of its shuffles, and the number of times that it runs a tokenising pattern.
 EXPECTED = [
     (words.stem_corpus, [], 1),
@@ -23,7 +17,6 @@ EXPECTED = [
     (grammar.tag_tokens, [], 2),
     (grammar.match_grammar, [], 1),
     (extraction.extract_times, [], 1),
-    (preprocess, ["review_id"], 3),
     (grammar.dependency_pairs, ["review_id"], 2),
     (extraction.extract_entities, ["review_id, sent_id"], 2),
     (language.top_ngrams, ["ord", "ord, ngram"], 1),
@@ -40,3 +33,16 @@ def test_one_narrow_scan_and_few_shuffles(spark, small_dir, monkeypatch, query,
     assert re.findall(r"hashpartitioning\((.*?), \d+\)", plan) == shuffles
     assert plan.count("regexp_extract_all") == n_patterns
     assert "Python" not in plan
+
+
+def test_preprocessing_shuffles_no_text_and_copies_no_word_table_into_rows(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("reviewloom.plans.layout.TEXT_BYTES_PER_TASK", 1)
+    data = Dataset(spark, small_dir)
+    prepared = normalize.preprocess(data.texts, data.lists.word_stops, data.lists.lemmas)
+    plan = re.sub(r"#\d+L?", "", physical_plan(prepared))
+    scans = re.findall(r"PushedFilters: \[(.*)\], ReadSchema: struct<(.*)>", plan)
+    assert scans == [("IsNotNull(review_text)", "review_id:bigint,review_text:string")]
+    # Only the slots of the two word tables are shuffled.
+    assert re.findall(r"hashpartitioning\((.*?), \d+\)", plan) == ["id", "id"]
+    assert plan.count("regexp_extract_all") == 3
+    assert "Python" not in plan and "_maps" not in plan

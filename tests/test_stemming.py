@@ -2,10 +2,9 @@ import random
 import re
 from itertools import product
 
-from reviewloom.functions.stemming import IRREGULAR_STEMS
 from reviewloom.operators.normalize import with_stem
 from reviewloom.queries import words, words_sql
-from tests.plain_porter import STEP_2, STEP_3, STEP_4, plain_stem
+from tests.plain_porter import IRREGULAR_STEMS, STEP_2, STEP_3, STEP_4, plain_stem
 from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql
 
 KNOWN_STEMS = (
