@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.arrays import collect_in_order
 from reviewloom.operators.term_vectors import TermModel, entries, has_terms
-from reviewloom.plans.lineage import checkpoint_and_sum
+from reviewloom.plans.lineage import checkpoint, checkpoint_and_sum
 from reviewloom.plans.lookup import Lookup
 from reviewloom.plans.ranking import by_score, top_per_group
 
-# K-means can leave a theme empty. It is then started again from another seed, up to this many times in all.
-_ATTEMPTS = 3
+# A review whose cosine with its centre is below this shares its theme with a different one.
+_ALONE = 1 - 1e-9
 
 
 @dataclass(frozen=True)
@@ -35,11 +35,23 @@ class Themes:
         k_means = KMeans(
             k=n_themes, maxIter=passes, distanceMeasure="cosine", featuresCol="weights", predictionCol="theme"
         )
-        for attempt in range(_ATTEMPTS):
-            model = k_means.setSeed(seed + attempt).fit(vectors)
-            if all(model.summary.clusterSizes):
-                break
-        return cls(model.transform(vectors), terms)
+        model = k_means.setSeed(seed).fit(vectors)
+        themes, sizes = cls(model.transform(vectors), terms), dict(enumerate(model.summary.clusterSizes))
+        for theme in range(n_themes):
+            if not sizes.get(theme):
+                themes = themes._reseeded(theme)
+        return themes
+
+    def _reseeded(self, empty_theme: int) -> Themes:
+        """Give the theme to the review that fits its own theme worst, and to the reviews with the same vector."""
+        misfits = self.assignments().where(F.col("cosine") < _ALONE)
+        worst = misfits.orderBy(by_score(-F.col("cosine")), "review_id").first()
+        if worst is None:
+            return self
+        vector = F.unwrap_udt("weights")
+        seed_vector = self.members.where(F.col("review_id") == worst.review_id).select(vector).scalar()
+        theme = F.when(vector == seed_vector, empty_theme).otherwise(F.col("theme"))
+        return Themes(checkpoint(self.members.withColumn("theme", theme)), self.terms)
 
     @cached_property
     def _centres(self) -> Lookup:

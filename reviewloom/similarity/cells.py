@@ -1,23 +1,33 @@
-"""A division of vector space into cells around sampled centres, which tells a search where to look."""
+"""A division of vector space into cells around learned centres, which tells a search where to look."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewloom.operators.reviews import sample_rows
+from reviewloom.plans.lineage import checkpoint
+from reviewloom.plans.matrix_sums import sum_matrices
 from reviewloom.plans.ranking import SCORE_DECIMALS
-from reviewloom.plans.settings import TILE_ROWS
 
-# The centres are broadcast, so their number is capped. Cells that grow too large are split into tiles.
-MIN_CELLS, MAX_CELLS = 16, 4096
+MIN_CELLS = 16
+
+# Centres are moved by so many steps of k-means, on a sample of about so many vectors per cell.
+TRAINING_STEPS = 3
+TRAINING_VECTORS_PER_CELL = 64
+
+# Components are added up as whole multiples of this, so that no order of adding can move a centre.
+_GRAIN = 2.0**-20
 _PROBES_AT_A_TIME = 1024
 _SLACK = 1e-6
 
@@ -51,6 +61,32 @@ def _within_reach(vectors: np.ndarray, centres: np.ndarray, floors: np.ndarray)
     return [np.flatnonzero(row) for row in reachable]
 
 
+def usual_cell_count(n_vectors: int) -> int:
+    """The root of the number of vectors, so that neither the centres nor a cell grow nearly as fast as the table."""
+    return max(MIN_CELLS, math.isqrt(n_vectors))
+
+
+def _moved(centres: dict[int, np.ndarray], sample: DataFrame) -> dict[int, np.ndarray]:
+    """Each centre moved to the mean direction of itself and of the sample's vectors in its cell."""
+    shared = sample.sparkSession.sparkContext.broadcast(centres)
+
+    def shares(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        sums = {length: np.zeros_like(matrix) for length, matrix in shared.value.items()}
+        for column in (batch["embedding"] for batch in batches):
+            for length, matrix in shared.value.items():
+                values = column.filter(pc.equal(column.value_lengths(), length)).flatten().to_numpy()
+                vectors = unit_rows(values.reshape(-1, length))
+                for part in np.array_split(vectors, len(vectors) // _PROBES_AT_A_TIME + 1):
+                    np.add.at(sums[length], _home(part, matrix), np.rint(part / _GRAIN) * _GRAIN)
+        yield np.concatenate(list(sums.values()), axis=None)[None]
+
+    ends = np.cumsum([matrix.size for matrix in centres.values()])
+    totals = np.split(sum_matrices(sample, shares, (1, ends[-1]))[0], ends[:-1])
+    shared.destroy()
+    # The odd weight keeps a centre from being cancelled out by a vector that is its exact opposite.
+    return {n: unit_rows(total.reshape(-1, n) + matrix / math.e) for (n, matrix), total in zip(centres.items(), totals)}
+
+
 @dataclass(frozen=True)
 class Cells:
     """Centres by vector length. Vectors of a length without centres all share cell 0.
@@ -59,18 +95,21 @@ class Cells:
     """
 
     centres: Broadcast
+    count: int
 
     @classmethod
-    def choose(cls, vectors: DataFrame, n_vectors: int, seed: int, cells_per_tile: float = 1.5) -> Cells:
-        """Draw centres from the vectors, leaving out those whose cell would be empty."""
-        spark = vectors.sparkSession
-        n_cells = min(MAX_CELLS, max(MIN_CELLS, int(cells_per_tile * n_vectors / TILE_ROWS.read(spark))))
-        chosen = [row.embedding for row in sample_rows(vectors, n_cells, seed, "vec_id", n_vectors).collect()]
-        centres = {}
-        for length in set(map(len, chosen)):
-            matrix = unit_rows([vector for vector in chosen if len(vector) == length])
-            centres[length] = matrix[_home(matrix, matrix) == np.arange(len(matrix))]
-        return cls(spark.sparkContext.broadcast(centres))
+    def choose(cls, vectors: DataFrame, n_vectors: int, seed: int, n_cells: int | None = None) -> Cells:
+        """Draw centres from the vectors, and improve them by k-means. A cell may turn out empty."""
+        n_cells = n_cells or usual_cell_count(n_vectors)
+        drawn = sorted(sample_rows(vectors, n_cells, seed, "vec_id", n_vectors).select("vec_id", "embedding").collect())
+        lengths = sorted({len(vector) for _, vector in drawn})
+        centres = {length: unit_rows([vector for _, vector in drawn if len(vector) == length]) for length in lengths}
+        if n_vectors > n_cells:
+            draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(n_vectors))
+            sample = checkpoint(vectors.where(draw < n_cells * TRAINING_VECTORS_PER_CELL).select("embedding"))
+            for _ in range(TRAINING_STEPS):
+                centres = _moved(centres, sample)
+        return cls(vectors.sparkSession.sparkContext.broadcast(centres), n_cells)
 
     def _pick(self, choice: Callable[..., Iterable], lone_cell: list[int], floor: Column | None = None) -> Column:
         shared = self.centres

@@ -7,6 +7,7 @@ Results are ``(vec_id, rank, neighbor_id, cosine)``; ties go to the smaller id.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.vectors import has_direction
 from reviewloom.operators.reviews import sample_rows
-from reviewloom.plans.lineage import checkpoint
+from reviewloom.plans.lineage import checkpoint, checkpoint_and_sum
 from reviewloom.plans.ranking import by_score, top_per_group
+from reviewloom.plans.settings import TILE_ROWS
 from reviewloom.similarity.blocks import Matches, shortlist
-from reviewloom.similarity.cells import MAX_CELLS, Cells, unit_rows
+from reviewloom.similarity.cells import MIN_CELLS, Cells, unit_rows, usual_cell_count
 from reviewloom.similarity.copies import search_without_copies
 from reviewloom.similarity.tiles import map_tiles
 
@@ -28,28 +30,34 @@ N_PILOTS = 256
 
 _MATCHES = "vec_id bigint, neighbor_id bigint, cosine double"
 _PROBES_AT_A_TIME = 256
+_WIDENING = 8
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     return unit_rows(pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1))
 
 
-def _closest(probes: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """Each probe's best ``k`` candidates that reach its ``floor``. Sorting makes the arithmetic repeatable."""
+def _closest(probes: pa.Table, candidates: pa.Table, k: int, both_ways: bool = False) -> pa.Table:
+    """Each probe's best ``k`` candidates that reach its ``floor``, and with ``both_ways`` the other way round too.
+
+    Sorting makes the arithmetic repeatable.
+    """
     found = []
     if len(probes) and len(candidates):
         probes, candidates = probes.sort_by("vec_id"), candidates.sort_by("vec_id")
         matrix, ids = _matrix(candidates), candidates["vec_id"].to_numpy()
         for start in range(0, len(probes), _PROBES_AT_A_TIME):
             block = probes.slice(start, _PROBES_AT_A_TIME)
-            cosines = _matrix(block) @ matrix.T
-            found.append(shortlist(cosines, block["vec_id"].to_numpy(), ids, block["floor"].to_numpy(), k).best(k))
-    return Matches.concatenate(found).to_arrow("vec_id")
+            cosines, block_ids = _matrix(block) @ matrix.T, block["vec_id"].to_numpy()
+            found.append(shortlist(cosines, block_ids, ids, block["floor"].to_numpy(), k).best(k))
+            if both_ways:
+                found.append(shortlist(cosines.T, ids, block_ids, candidates["floor"].to_numpy(), k).best(k))
+    return Matches.concatenate(found).best(k).to_arrow("vec_id")
 
 
-def _search_cells(probes: DataFrame, placed: DataFrame, k: int) -> DataFrame:
+def _search_cells(probes: DataFrame, placed: DataFrame, k: int, both_ways: bool = False) -> DataFrame:
     """Each probe's best ``k`` vectors per tile of the ``cell`` that it is sent to."""
-    return map_tiles(probes, placed, ["length", "cell"], "vec_id", lambda a, b: _closest(a, b, k), _MATCHES)
+    return map_tiles(probes, placed, ["length", "cell"], "vec_id", lambda a, b: _closest(a, b, k, both_ways), _MATCHES)
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
@@ -68,17 +76,24 @@ def nearest_vectors(embeddings: DataFrame, k: int = 5, seed: int = 42) -> DataFr
     """Exactly the ``k`` nearest other vectors of every vector.
 
     A vector's own cell gives a floor for its ``k``-th cosine, and only the cells that could beat the floor are
-    searched next. That skips most cells of clustered vectors, and few of vectors without any structure.
+    searched next. That skips most cells of clustered vectors. If it skips under half, as it does for vectors without
+    any structure, every two cells are compared once instead, for the benefit of both.
     """
 
     def search(vectors: DataFrame, n_vectors: int) -> DataFrame:
-        cells = Cells.choose(vectors, n_vectors, seed)
+        n_tiles = n_vectors // TILE_ROWS.read(vectors.sparkSession)
+        cells = Cells.choose(vectors, n_vectors, seed, min(usual_cell_count(n_vectors), max(MIN_CELLS, n_tiles)))
         placed = _placed(vectors, cells)
         at_home = checkpoint(_best(_search_cells(placed.withColumn("floor", F.lit(-1.0)), placed, k), k))
         floors = at_home.where(F.col("rank") == k).select("vec_id", F.col("cosine").alias("floor"))
         probes = placed.join(floors, "vec_id", "left").fillna(-1.0, ["floor"])
-        routed = checkpoint(probes.withColumn("cell", cells.within_reach(F.col("floor"))))
-        elsewhere = _search_cells(routed.withColumn("cell", F.explode("cell")), placed, k)
+        routed = probes.withColumn("route", cells.within_reach(F.col("floor")))
+        routed, n_visits = checkpoint_and_sum(routed, F.size("route"))
+
+        both_ways = n_visits > n_vectors * (cells.count - 1) / 2
+        earlier_cells = F.slice(F.sequence(F.lit(0), "cell"), 1, F.col("cell"))
+        visits = routed.withColumn("cell", F.explode(earlier_cells if both_ways else "route"))
+        elsewhere = _search_cells(visits.drop("route"), routed.drop("route"), k, both_ways)
         return _best(at_home.drop("rank").unionByName(elsewhere), k)
 
     return search_without_copies(_usable(embeddings), "vec_id", ["embedding"], k, search)
@@ -97,7 +112,7 @@ def _cells_needed(placed: DataFrame, pilots: DataFrame, cells: Cells, k: int, re
                 yield from matches.append_column("cell", cell).to_batches()
 
     neighbors = _best(placed.mapInArrow(scan, f"{_MATCHES}, cell int"), k)
-    routes = pilots.select("vec_id", cells.nearest(MAX_CELLS).alias("route"))
+    routes = pilots.select("vec_id", cells.nearest(cells.count).alias("route"))
     n_cells = F.percentile(F.array_position("route", F.col("cell")), recall)
     return neighbors.join(routes, "vec_id").agg(F.ceil(n_cells)).first()[0] or 1
 
@@ -105,16 +120,22 @@ def _cells_needed(placed: DataFrame, pilots: DataFrame, cells: Cells, k: int, re
 def approx_nearest_vectors(embeddings: DataFrame, k: int = 5, recall: float = 0.75, seed: int = 42) -> DataFrame:
     """``k`` near vectors of every vector, of which about the share ``recall`` are among its ``k`` nearest.
 
-    Each vector searches only its nearest cells. How many it takes is measured on the data first. No cell is empty, so
-    ``k + 1`` of them always yield ``k`` neighbours.
+    Each vector searches only its nearest cells. How many it takes is measured on the data first. A vector that finds
+    fewer than ``k`` others there looks farther.
     """
 
     def search(vectors: DataFrame, n_vectors: int) -> DataFrame:
-        cells = Cells.choose(vectors, n_vectors, seed, cells_per_tile=4)
-        placed = _placed(vectors, cells)
+        cells = Cells.choose(vectors, n_vectors, seed)
+        seekers = placed = _placed(vectors, cells)
         pilots = sample_rows(placed, N_PILOTS, seed + 1, "vec_id", n_vectors)
-        n_cells = max(k + 1, _cells_needed(placed, pilots, cells, k, recall))
-        routed = checkpoint(placed.withColumns({"cell": cells.nearest(n_cells), "floor": F.lit(-1.0)}))
-        return _best(_search_cells(routed.withColumn("cell", F.explode("cell")), placed, k), k)
+        n_cells, settled = _cells_needed(placed, pilots, cells, k, recall), []
+        while True:
+            routed = checkpoint(seekers.withColumns({"cell": cells.nearest(n_cells), "floor": F.lit(-1.0)}))
+            found = checkpoint(_best(_search_cells(routed.withColumn("cell", F.explode("cell")), placed, k), k))
+            seekers = checkpoint(seekers.join(found.where(F.col("rank") == k), "vec_id", "anti"))
+            if n_cells >= cells.count or seekers.isEmpty():
+                return reduce(DataFrame.union, settled, found)
+            settled.append(found.join(seekers, "vec_id", "anti"))
+            n_cells *= _WIDENING
 
     return search_without_copies(_usable(embeddings), "vec_id", ["embedding"], k, search)

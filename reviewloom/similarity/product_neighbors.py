@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewloom.operators.term_vectors import TermModel
 from reviewloom.plans.lineage import checkpoint_and_sum
+from reviewloom.plans.lookup import Lookup
 from reviewloom.similarity.blocks import SLACK, TIE_TOLERANCE, Matches, SparseBlock
 from reviewloom.similarity.buckets import BucketSearch, Crowding, sparse_rows
 from reviewloom.similarity.copies import search_without_copies
@@ -39,7 +40,8 @@ def _search_by_term(vectors: DataFrame, n_vectors: int, model: TermModel) -> Dat
 
     Reviews with the same heaviest term first give each other a ``floor`` to beat. Any better pair is then found in the
     bucket of the rarest term that it shares. Its cosine is at most the product of the two reaches at that term, so the
-    buckets of common terms, which are the large ones, are hardly searched.
+    buckets of common terms, which are the large ones, are hardly searched. A vector is not even sent to a bucket in
+    which it can neither find nor be a better match.
     """
     heaviest = F.array_max(F.arrays_zip("values", "indices"))["indices"]
     by_heaviest = Crowding.of(vectors.withColumn("bucket", F.xxhash64("product_id", heaviest))).in_pieces()
@@ -53,7 +55,12 @@ def _search_by_term(vectors: DataFrame, n_vectors: int, model: TermModel) -> Dat
     )
     by_term = measured.select("*", F.inline(F.arrays_zip("indices", "reaches")).alias("term_id", "reach"))
     candidates = by_term.withColumn("bucket", F.xxhash64("product_id", "term_id"))
-    return _NEAREST.between(candidates.where(F.col("reach") >= F.col("floor") - SLACK), candidates, n_entries)
+    needed = (F.col("floor") - SLACK) / F.col("reach")
+    bounds = [F.min(needed).alias("least_needed"), F.max("reach").alias("most_offered"), F.count("*").alias("size")]
+    live = candidates.groupBy("bucket").agg(*bounds).where("size > 1 AND least_needed <= most_offered")
+    bounded = Lookup.of(live, uses="size").join(candidates, "bucket", "inner", spread_by=["review_id"])
+    probes = bounded.where(needed <= F.col("most_offered"))
+    return _NEAREST.between(probes, bounded.where("reach >= least_needed"), n_entries)
 
 
 def nearest_review_in_product(reviews: DataFrame, model: TermModel) -> DataFrame:

@@ -5,14 +5,19 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
 from reviewloom.jobs import annotation, vectors
 from reviewloom.learning import word_vectors
 from reviewloom.learning.sentence_boundaries import SentenceSplitter
 from reviewloom.learning.sentiment import SentimentModel
+from reviewloom.learning.themes import Themes
+from reviewloom.operators.term_vectors import TermModel
 from reviewloom.plans.lineage import checkpoint
 from reviewloom.queries import models, reviews_sql, vectors_sql, words_sql
 from reviewloom.similarity.cells import unit_rows
+from reviewloom.sources.dataset import Dataset
+from reviewloom.sources.storage import OutputFolder
 from tests.support import assert_same_rows, frame, rows_of, run_sql, texts
 
 
@@ -39,7 +44,26 @@ def test_word_vectors_cover_the_repeated_words_and_find_their_topics(topic_vecto
 
 def test_neighbours_of_the_whole_vocabulary_agree_with_a_direct_scan(topic_vectors):
     every_word = [row.word for row in topic_vectors.collect()]
-    assert_same_rows(word_vectors.word_neighbors(topic_vectors), word_vectors.similar_words(topic_vectors, every_word))
+    exact = {row[::2]: row.cosine for row in word_vectors.similar_words(topic_vectors, every_word).collect()}
+    for recall in (0.9, 1.0):
+        found = {row[::2]: row.cosine for row in word_vectors.word_neighbors(topic_vectors, recall=recall).collect()}
+        assert len(found) == len(exact)
+        assert sum(found.get(pair) == pytest.approx(cosine) for pair, cosine in exact.items()) >= recall * len(exact)
+
+
+@pytest.mark.parametrize("fixture", ["spark", "cramped_spark"])
+def test_review_vectors_are_the_means_of_the_stored_word_vectors(request, odd_dir, tmp_path, fixture):
+    data = Dataset(request.getfixturevalue(fixture), odd_dir)
+    output = OutputFolder(data.spark, str(tmp_path))
+    rows = vectors.embed_reviews(data.texts, data.lists, output).collect()
+    stored = {row.word: row.vector for row in output.read("word_vectors").collect()}
+    words = rows_of(run_sql(odd_dir, words_sql.CONTENT_WORDS))
+    assert len(rows) == data.texts.count() and any(row.vector is None for row in rows)
+    for review_id, n_words, n_known, vector in rows:
+        own = [word for owner, _, word in words if owner == review_id]
+        known = [stored[word] for word in own if word in stored]
+        assert (n_words, n_known) == (len(own), len(known))
+        assert vector == (pytest.approx(np.mean(known, axis=0), abs=1e-6) if known else None)
 
 
 def test_word_vectors_of_the_reviews_reflect_their_categories(spark, medium_dir):
@@ -79,6 +103,13 @@ def test_themes_are_stable_and_cosines_true(request, tables, output):
     assert dict(output.read("themes").select("theme", "n_reviews").collect()) == Counter(found.theme)
 
 
+def test_an_empty_theme_is_given_the_worst_fitting_review_and_its_copies(spark, odd, monkeypatch):
+    monkeypatch.setattr("reviewloom.learning.themes.KMeans", lambda **settings: KMeans(**settings | {"k": 2}))
+    reviews = texts(spark, *["red apple"] * 4, *["blue whale"] * 4, *["red car"] * 2, "blue lagoon")
+    themes = Themes.fit(reviews, TermModel.fit(reviews, odd.lists.term_stops), n_themes=5)
+    assert sorted(row.n_reviews for row in themes.describe().collect()) == [1, 2, 4, 4]
+
+
 def test_sentiment_of_new_reviews_beats_the_majority(spark, medium_dir):
     rows = models.predict_sentiment(spark, medium_dir).collect()
     new = f"""

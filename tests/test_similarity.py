@@ -1,15 +1,20 @@
 """The approximate searches against brute force. The exact ones are also compared with SQL."""
 
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reviewloom.operators.term_vectors import TermModel
 from reviewloom.queries import vectors, vectors_sql
+from reviewloom.similarity.buckets import BucketSearch
 from reviewloom.similarity.cells import Cells, unit_rows
-from reviewloom.similarity.nearest_vectors import nearest_vectors
-from tests.support import frame, rows_of, run_sql
+from reviewloom.similarity.nearest_vectors import _search_cells, approx_nearest_vectors, nearest_vectors
+from reviewloom.similarity.similar_reviews import approx_similar_reviews
+from reviewloom.sources.dataset import Dataset
+from tests.support import frame, rows_of, run_sql, texts
 
 SIMILAR_PAIRS = f"""
 WITH w AS MATERIALIZED ({vectors_sql.TFIDF_WEIGHTS})
@@ -17,6 +22,18 @@ SELECT a.review_id, b.review_id AS neighbor_id, sum(a.weight * b.weight) AS cosi
 FROM w AS a JOIN w AS b USING (term) WHERE a.review_id <> b.review_id GROUP BY ALL HAVING round(cosine, 9) >= 0.7
 """
 SETTINGS = [("spark", "medium_dir"), ("cramped_spark", "odd_dir"), ("spark", "empty_dir")]
+# With these, most buckets are crowded at first.
+REHASHING = {"hash_width": 1, "bucket_rows": 2}
+
+
+@cache
+def similar_pairs(data_dir):
+    return rows_of(run_sql(data_dir, SIMILAR_PAIRS))
+
+
+def count_pairs(probes, candidates, key):
+    sizes = [side.groupBy(key).count().toDF(key, name) for side, name in ((probes, "a"), (candidates, "b"))]
+    return sizes[0].join(sizes[1], key).agg(F.sum(F.col("a") * F.col("b"))).first()[0] or 0
 
 
 def cosines_by_probe(rows):
@@ -27,11 +44,16 @@ def cosines_by_probe(rows):
     return found
 
 
-@pytest.mark.parametrize("fixtures", SETTINGS, ids=lambda fixtures: fixtures[1])
-def test_similar_reviews_are_true_and_nearly_complete(request, fixtures):
-    session, data_dir = map(request.getfixturevalue, fixtures)
-    true = cosines_by_probe(rows_of(run_sql(data_dir, SIMILAR_PAIRS)))
-    found = cosines_by_probe(vectors.approx_similar_reviews(session, data_dir).collect())
+@pytest.mark.parametrize(
+    "fixtures, options",
+    [*[(fixtures, {}) for fixtures in SETTINGS], (SETTINGS[0], {"hash_width": 4}), (SETTINGS[0], REHASHING)],
+    ids=["ordinary", "odd", "empty", "wide", "rehashing"],
+)
+def test_similar_reviews_are_true_and_nearly_complete(request, fixtures, options):
+    data = Dataset(*map(request.getfixturevalue, fixtures))
+    true = cosines_by_probe(similar_pairs(data.folder))
+    model = TermModel.fit(data.texts, data.lists.term_stops)
+    found = cosines_by_probe(approx_similar_reviews(data.texts, model, **options).collect())
     for review, neighbors in found.items():
         assert len(neighbors) <= 5
         assert neighbors == pytest.approx({neighbor: true[review][neighbor] for neighbor in neighbors})
@@ -64,3 +86,34 @@ def test_exact_search_skips_far_cells_of_clustered_vectors(spark):
     assert [row.neighbor_id for row in found] == np.argsort(-cosines)[:, :5].ravel().tolist()
     visited = Cells.choose(embeddings, len(points), seed=42).within_reach(F.lit(0.99))
     assert embeddings.select(F.avg(F.size(visited))).first()[0] < 4
+
+
+def test_pairs_of_vectors_compared_grow_more_slowly_than_the_square(spark, monkeypatch):
+    def counting(probes, placed, k):
+        n_pairs[-1] += count_pairs(probes, placed, "cell")
+        return _search_cells(probes, placed, k)
+
+    monkeypatch.setattr("reviewloom.similarity.nearest_vectors._search_cells", counting)
+    n_pairs, points = [], np.random.default_rng(0).normal(size=(10_000, 12)).tolist()
+    for size in (1000, 10_000):
+        n_pairs.append(0)
+        approx_nearest_vectors(frame(spark, list(enumerate(points[:size])), "vec_id bigint, embedding array<float>"))
+    assert n_pairs[1] < 50 * n_pairs[0]
+
+
+def test_pairs_of_reviews_compared_grow_more_slowly_than_the_square(spark, odd, monkeypatch):
+    def counting(search):
+        def counted(self, *arguments):
+            n_pairs[-1] += count_pairs(arguments[0], arguments[-2], "bucket")
+            return search(self, *arguments)
+
+        return counted
+
+    for name in ("within", "between"):
+        monkeypatch.setattr(BucketSearch, name, counting(getattr(BucketSearch, name)))
+    n_pairs, drawn = [], np.random.default_rng(0).integers(30, size=(10_000, 8))
+    for size in (1000, 10_000):
+        n_pairs.append(0)
+        reviews = texts(spark, *[" ".join(f"w{word}" for word in words) for words in drawn[:size]])
+        approx_similar_reviews(reviews, TermModel.fit(reviews, odd.lists.term_stops), **REHASHING)
+    assert n_pairs[1] < 50 * n_pairs[0]
