@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewloom.jobs.grammar import write_glossary
 from reviewloom.operators import concepts, normalize
 from reviewloom.sources.dataset import Dataset
+from reviewloom.sources.starter_lists import with_starter_dictionary
+from reviewloom.sources.storage import OutputFolder
 
 
 def _words(data: Dataset) -> DataFrame:
@@ -30,6 +33,12 @@ def word_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.lists.dictionary.synonyms(_words(data))
 
 
+def lookup_default_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A glossary of the reviews' words from the small built-in dictionary, for those who have none of their own."""
+    data = Dataset(spark, data_dir)
+    return write_glossary(data.texts, with_starter_dictionary(spark, data.lists), OutputFolder.fresh(spark, "glossary"))
+
+
 def hypernym_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """All broader concepts of every concept, with their distance."""
     return concepts.hypernym_closure(Dataset(spark, data_dir).table("hypernyms"))

@@ -1,16 +1,27 @@
 """Small built-in word lists, so that an analysis can run before a team has its own.
 
-The stop list is complete for English. The others are only a start: there are no concepts, few lemmas and few names.
+The stop list is complete for English. The others are only a start: there are few concepts, lemmas and names.
 """
 
 from __future__ import annotations
 
+import logging
+
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reviewloom.sources import storage
 from reviewloom.sources.dataset import Dataset
-from reviewloom.sources.word_lists import WORD_LIST_SCHEMAS, WordLists
+from reviewloom.sources.starter_dictionary import dictionary_rows
+from reviewloom.sources.word_lists import DICTIONARY_TABLES, WORD_LIST_SCHEMAS, WordLists
+
+logger = logging.getLogger(__name__)
+
+# These share concept ids, so built-in ones cannot be mixed with a team's own.
+_CONCEPT_TABLES = ("senses", "synsets", "hypernyms")
 
 # What is left of English contractions once cleaning has turned their apostrophes into spaces.
 CONTRACTION_PARTS = (
@@ -37,10 +48,6 @@ WORDS_BY_TAG = {
     ",": ",",
 }
 
-# Nouns whose plurals are worth merging in any review corpus, and irregular plurals.
-NOUNS = "battery box color day delivery hour item month order part piece price product review size store week year"
-IRREGULAR_PLURALS = {"children": "child", "feet": "foot", "knives": "knife", "mice": "mouse", "teeth": "tooth"}
-
 PLACES = ("USA", "United States", "China", "India", "Canada", "UK", "New York", "California", "Texas", "Florida")
 
 
@@ -52,15 +59,16 @@ def _stop_words() -> list[str]:
 
 def starter_table(spark: SparkSession, name: str) -> DataFrame:
     """The built-in version of one of the tables in ``WORD_LIST_SCHEMAS``."""
-    nouns = [*NOUNS.split(), *IRREGULAR_PLURALS.values()]
+    if name == "synsets":
+        logger.warning("A small stand-in dictionary is in use, so most words will have no senses or synonyms.")
     rows = {
         "stopwords": [(word, list_name) for word in _stop_words() for list_name in ("token", "vector")],
-        "lemma_exceptions": [(form, "n", lemma) for form, lemma in IRREGULAR_PLURALS.items()],
-        "senses": [(noun, "n", 1, number) for number, noun in enumerate(nouns)],
         "tag_lexicon": [(word, tag, 1) for tag, words in WORDS_BY_TAG.items() for word in words.split()],
         "gazetteer": [(place, "GPE") for place in PLACES],
+        **dictionary_rows(),
     }
-    return spark.createDataFrame(rows.get(name, []), WORD_LIST_SCHEMAS[name]).coalesce(1)
+    schema = to_arrow_schema(StructType.fromDDL(WORD_LIST_SCHEMAS[name]))
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows[name]))), schema=schema)).coalesce(1)
 
 
 def word_lists_or_starters(spark: SparkSession, folder: str | None = None) -> WordLists:
@@ -69,4 +77,19 @@ def word_lists_or_starters(spark: SparkSession, folder: str | None = None) -> Wo
         return WordLists(lambda name: starter_table(spark, name))
     storage.require_input(spark, folder, "word lists")
     own = Dataset(spark, folder)
-    return WordLists(lambda name: own.table(name) if own.has(name) else starter_table(spark, name))
+    has_own_concepts = any(map(own.has, _CONCEPT_TABLES))
+
+    def table(name: str) -> DataFrame:
+        if own.has(name):
+            return own.table(name)
+        if name in _CONCEPT_TABLES and has_own_concepts:
+            logger.warning("The dictionary in %s has no table %s, so that is taken to be empty.", folder, name)
+            return spark.createDataFrame([], WORD_LIST_SCHEMAS[name])
+        return starter_table(spark, name)
+
+    return WordLists(table)
+
+
+def with_starter_dictionary(spark: SparkSession, lists: WordLists) -> WordLists:
+    """The word lists with the built-in dictionary in place of their own."""
+    return WordLists(lambda name: starter_table(spark, name) if name in DICTIONARY_TABLES else lists.table(name))

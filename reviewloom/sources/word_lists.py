@@ -21,6 +21,7 @@ WORD_LIST_SCHEMAS = {
     "tag_lexicon": "word string, tag string, n bigint",
     "gazetteer": "phrase string, label string",
 }
+DICTIONARY_TABLES = ("lemma_exceptions", "senses", "synsets", "hypernyms")
 
 
 @dataclass(frozen=True)

@@ -135,14 +135,19 @@ def test_stored_matrices_and_their_shapes(odd, output):
     assert_same_rows(output.read("word_vectors").drop("vector"), run_sql(odd.folder, reports_sql.REPEATED_WORDS))
 
 
-def test_command_line_run_is_replaced_by_a_later_run(odd, output, tmp_path, capsys):
+def test_command_line_run_is_replaced_by_a_later_run(odd, output, tmp_path, capsys, caplog):
     records = [f"{number % 5 + 1}\tThe boxes came from Texas in 2 days. Great value!" for number in range(30)]
-    write_export(tmp_path / "full" / "shop.tsv", ["stars\tbody", *records])
+    write_export(tmp_path / "full" / "shop.tsv", ["stars\tbody", *records, "1\ttoo\tlong"])
     cli.main(["analyze", str(tmp_path / "full"), output.root, "--sample-size", "20"])
     assert "rating_distribution" in capsys.readouterr().out
     summary = output.read("summary").first()
     assert (summary.n_reviews, summary.n_entities, summary.n_times, summary.n_locations) == (20, 40, 20, 20)
     assert ("box", 20) in rows_of(output.read("report/03_top_words").drop("rank"))
+    account = output.read("exports/account").first()
+    assert (account.dtypes, account.n_rows, account.n_skipped, len(account.preview)) == (["bigint", "string"], 30, 1, 3)
+    assert output.read("exports/quarantine").first().raw_line == "1\ttoo\tlong"
+    assert not any(output.read(f"tables/word_{name}").isEmpty() for name in ("senses", "hypernyms", "synonyms"))
+    assert "stand-in dictionary" in caplog.text
 
     write_export(tmp_path / "bare" / "shop.tsv", ["stars\tbody"])
     summary = analysis.run_review_analysis(str(tmp_path / "bare"), odd.lists, output)
