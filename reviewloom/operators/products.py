@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewloom.functions import ratings
@@ -11,7 +11,9 @@ from reviewloom.operators import normalize
 from reviewloom.operators.reviews import with_sentiment
 from reviewloom.operators.stopwords import StopList
 from reviewloom.plans.lookup import Lookup
-from reviewloom.plans.ranking import top_per_group
+from reviewloom.plans.ranking import SCORE_DECIMALS, top_per_group
+
+_MONTH = ["product_id", "month_start"]
 
 
 def product_scorecard(reviews: DataFrame, stops: StopList, lemmas: Lookup, n_complaints: int = 5) -> DataFrame:
@@ -31,3 +33,43 @@ def product_scorecard(reviews: DataFrame, stops: StopList, lemmas: Lookup, n_com
         .join(complaints, "product_id", "left")
         .withColumn("complaint_words", or_empty(F.col("complaint_words")))
     )
+
+
+def _unusual_months(dated: DataFrame, min_reviews: int, min_z: float) -> DataFrame:
+    """Each month whose share of negative reviews exceeds that of the product's other months, by a two-sample z-test."""
+    n, bad, n_other, bad_other = map(F.col, ("n_reviews", "n_negative", "n_other", "n_other_negative"))
+    product, share = Window.partitionBy("product_id"), (bad + bad_other) / (n + n_other)
+    z = (bad / n - bad_other / n_other) / F.sqrt(share * (1 - share) * (1 / n + 1 / n_other))
+    is_testable = (F.least(n, n_other) >= min_reviews) & (share > 0) & (share < 1)
+    return (
+        dated.groupBy(*_MONTH)
+        .agg(F.count("*").alias("n_reviews"), F.count_if(F.col("sentiment") == ratings.NEGATIVE).alias("n_negative"))
+        .withColumns({"n_other": F.sum(n).over(product) - n, "n_other_negative": F.sum(bad).over(product) - bad})
+        .withColumn("z", F.when(is_testable, z))
+        .where(F.round("z", SCORE_DECIMALS) >= min_z)
+    )
+
+
+def complaint_spikes(
+    reviews: DataFrame, stops: StopList, lemmas: Lookup, min_reviews: int = 11, min_z: float = 3.0, n_words: int = 5
+) -> DataFrame:
+    """The months in which a product drew unusually many negative reviews, with the ``rising_words`` of each.
+
+    A lemma rises by the share of the month's reviews that have it, less that share in the product's other months. Only
+    the reviews of products with such a month are split into words.
+    """
+    dated = with_sentiment(reviews.dropna(subset=["product_id", "review_text", "posted_at"]))
+    dated = dated.withColumn("month_start", F.trunc(F.col("posted_at").cast("date"), "month"))
+    spikes = Lookup.of(_unusual_months(dated, min_reviews, min_z))
+
+    affected = Lookup.of(spikes.table.select("product_id").distinct()).join(dated, "product_id", "semi")
+    worded = normalize.with_lemmatized(affected.select("review_id", *_MONTH, "review_text"), stops, lemmas)
+    uses = worded.select(*_MONTH, F.explode(F.array_distinct("lemmatized")).alias("lemma")).groupBy(*_MONTH, "lemma")
+    here = F.col("count")
+    uses = uses.count().withColumn("elsewhere", F.sum(here).over(Window.partitionBy("product_id", "lemma")) - here)
+    # The rise times both denominators, which is a whole number and so is compared exactly.
+    rise = here.cast("decimal(18)") * F.col("n_other") - F.col("elsewhere").cast("decimal(18)") * F.col("n_reviews")
+    risen = spikes.join(uses, _MONTH, "inner").select(*_MONTH, "lemma", rise.alias("rise")).where(F.col("rise") > 0)
+    rising = top_per_group(risen, _MONTH, n_words, [F.desc("rise"), "lemma"]).groupBy(*_MONTH)
+    listed = spikes.table.join(rising.agg(collect_in_order("lemma", "rank").alias("rising_words")), _MONTH, "left")
+    return listed.withColumn("rising_words", or_empty(F.col("rising_words")))

@@ -78,3 +78,9 @@ def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's ratings and sentiment, and the words that its unhappy customers use most."""
     data = Dataset(spark, data_dir)
     return products.product_scorecard(data.reviews, data.lists.word_stops, data.lists.lemmas)
+
+
+def complaint_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a product drew unusually many negative reviews, and the words that rose with them."""
+    data = Dataset(spark, data_dir)
+    return products.complaint_spikes(data.reviews, data.lists.word_stops, data.lists.lemmas)

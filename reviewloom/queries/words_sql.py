@@ -127,3 +127,28 @@ counts AS (
 SELECT product_id, {RATING_SUMMARY_COLUMNS}, coalesce(any_value(words), []) AS complaint_words
 FROM reviews LEFT JOIN complaints USING (product_id) GROUP BY product_id
 """
+
+COMPLAINT_SPIKES = f"""
+WITH dated AS MATERIALIZED (
+    SELECT review_id, product_id, date_trunc('month', posted_at)::DATE AS month_start, sentiment = 'Negative' AS is_bad
+    FROM ({LABELLED_REVIEWS}) WHERE posted_at IS NOT NULL
+), compared AS MATERIALIZED (
+    SELECT product_id, months.month_start, review_id, is_bad, dated.month_start = months.month_start AS is_own
+    FROM (SELECT DISTINCT product_id, month_start FROM dated) AS months JOIN dated USING (product_id)
+), spikes AS (
+    SELECT * FROM (
+        SELECT product_id, month_start, count(*) FILTER (is_own) AS n_reviews,
+            count(*) FILTER (is_own AND is_bad) AS n_negative, count(*) - n_reviews AS n_other,
+            count(*) FILTER (is_bad) - n_negative AS n_other_negative,
+            (n_negative / n_reviews - n_other_negative / n_other)
+                / sqrt(var_pop(is_bad::INT) * (1 / n_reviews + 1 / n_other)) AS z
+        FROM compared GROUP BY product_id, month_start HAVING min(is_bad) <> max(is_bad)
+    ) WHERE least(n_reviews, n_other) > 10 AND round(z, 9) >= 3
+), rises AS (
+    SELECT product_id, month_start, word, sum(CASE WHEN is_own THEN n_other ELSE -n_reviews END) AS rise
+    FROM spikes JOIN compared USING (product_id, month_start) JOIN ({_LEMMAS_USED}) USING (review_id) GROUP BY ALL
+)
+SELECT spikes.*, coalesce(words[1:5], []) AS rising_words FROM spikes LEFT JOIN (
+    SELECT product_id, month_start, list(word ORDER BY rise DESC, word) AS words FROM rises WHERE rise > 0 GROUP BY ALL
+) USING (product_id, month_start)
+"""
