@@ -39,7 +39,8 @@ def known_names(gazetteer: DataFrame) -> DataFrame:
     """
     name, label = F.lower(F.array_join(text.cased_tokens("phrase"), " ")), F.col("label")
     named = gazetteer.select(name.alias("name"), label).where((F.col("name") != "") & label.isNotNull())
-    return named.groupBy("name").agg(F.min(label).alias("label"), F.min(F.nullif(label, F.lit(""))).alias("entity_label"))
+    entity_label = F.min(F.nullif(label, F.lit(""))).alias("entity_label")
+    return named.groupBy("name").agg(F.min(label).alias("label"), entity_label)
 
 
 def proper_noun_runs(tagged: DataFrame, *aggregates: Column) -> DataFrame:

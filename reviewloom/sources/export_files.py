@@ -150,4 +150,5 @@ def read_export_files(spark: SparkSession, path: str, crlf: bool = False) -> Dat
     """
     storage.require_input(spark, path, "review exports")
     raw_line = F.regexp_replace("line", r"\r\z", "") if crlf else F.col("line")
-    return _rejoined(_numbered_lines(spark, path)).select("file_id", "line_no", raw_line.alias("raw_line"), "export_name")
+    records = _rejoined(_numbered_lines(spark, path))
+    return records.select("file_id", "line_no", raw_line.alias("raw_line"), "export_name")

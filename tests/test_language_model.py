@@ -102,7 +102,8 @@ def test_the_draw_table_follows_the_distinct_ngrams_and_not_their_counts(spark):
     assert small.contexts.table.count() == huge.contexts.table.count() == 1
     texts = prompts.generate_text(prompt_table(spark, *[""] * 4000), model_with(10**9), n_words=1).collect()
     drawn = Counter(row.generated for row in texts)
-    assert drawn["w0"] == pytest.approx(2000, abs=120) and len(drawn) == pytest.approx(1000 * (1 - math.exp(-2)), abs=45)
+    assert drawn["w0"] == pytest.approx(2000, abs=120)
+    assert len(drawn) == pytest.approx(1000 * (1 - math.exp(-2)), abs=45)
 
 
 def test_updated_model_equals_a_refit_and_takes_no_version_twice(odd, odd_dir, output):

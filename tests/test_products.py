@@ -15,7 +15,7 @@ def spiky_dir(spark, tmp_path_factory):
     for review_id in range(900):
         product, month = chance.choice([1, 2, 3, None]), chance.randint(1, 4)
         rating = "1" if chance.random() < (0.8 if month == product else 0.1) else chance.choice(["5", "x", None])
-        options = ["the"] if product == 3 else "box boxes great fast value lid".split() + ["broken"] * 5 * (rating == "1")
+        options = ["the"] if product == 3 else "box boxes great fast lid".split() + ["broken"] * 5 * (rating == "1")
         text, posted = " ".join(chance.choices(options, k=4)), datetime(2024, month, chance.choice([1, 28]), 23)
         text, posted = (None if chance.random() < 0.05 else value for value in (text, posted))
         rows.append((review_id, product, None, rating, text, posted, datetime(2025, 1, 1), None, None))
@@ -23,7 +23,8 @@ def spiky_dir(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "fixtures, n_spikes", [(("spark", "spiky_dir"), 3), (("cramped_spark", "spiky_dir"), 3), (("spark", "empty_dir"), 0)]
+    "fixtures, n_spikes",
+    [(("spark", "spiky_dir"), 3), (("cramped_spark", "spiky_dir"), 3), (("spark", "empty_dir"), 0)],
 )
 def test_complaint_spikes_match_sql(request, fixtures, n_spikes):
     session, data_dir = map(request.getfixturevalue, fixtures)
