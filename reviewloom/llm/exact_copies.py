@@ -1,9 +1,8 @@
 """Exact deduplication through an index of live texts that can grow and shrink.
 
-Texts are equal if they are the same without ASCII white space. The index addresses that content by its SHA-256 digest,
-so no text is ever shuffled to be compared. Digests are divided among shards. A shard holds an entry for each of its
-digests, and in front of them a cuckoo filter of two to four bytes per digest: a miss proves a text new, and only a hit
-is verified against the entries.
+Texts are equal if their content, which is the text without ASCII white space, is the same. The index counts the live
+documents of each digest of content, in shards. In front of a shard's digests stands a cuckoo filter of two to four
+bytes per digest: a miss proves a text new. Only the texts of hits are bucketed by digest and compared.
 """
 
 from __future__ import annotations
@@ -21,29 +20,24 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reviewloom.llm import batches
 from reviewloom.llm.cuckoo import CuckooFilter
-from reviewloom.llm.documents import looked_up, unwrapped, whole_text
+from reviewloom.llm.documents import looked_up, row_key, unwrapped, whole_text
 from reviewloom.plans.lineage import store
-from reviewloom.plans.lookup import Lookup
+from reviewloom.plans.lookup import Lookup, salted_join
 from reviewloom.sources.storage import OutputFolder
 
 DIGESTS_PER_SHARD = 250_000
 SHARDS_PER_TASK = 4
 
 # A row is either an entry or, with ``slots`` alone, the filter of its shard.
-_ROW = pa.schema(
-    {
-        "shard": pa.int32(),
-        "digest": pa.binary(),
-        "keep_id": pa.int64(),
-        "keep_chars": pa.int64(),
-        "group_size": pa.int64(),
-        "slots": pa.binary(),
-    }
-)
+_ROW = pa.schema({"shard": pa.int32(), "digest": pa.binary(), "slots": pa.binary(), "copies": pa.int64()})
+
+
+def _content(text: Column) -> Column:
+    return F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")
 
 
 def content_digest(text: Column) -> Column:
-    return F.unhex(F.sha2(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""), 256))
+    return F.unhex(F.sha2(_content(text), 256))
 
 
 def _keys(entries: pa.Table) -> np.ndarray:
@@ -55,13 +49,10 @@ def _among(entries: pa.Table, others: pa.Table) -> np.ndarray:
     return np.asarray(pc.is_in(entries["digest"], others["digest"].combine_chunks()), bool)
 
 
-def _merged(entries: pa.Table) -> pa.Table:
-    """One entry per digest: that of the longest text, then of the smallest id, with the sizes added up."""
-    entries = entries.sort_by([("digest", "ascending"), ("keep_chars", "descending"), ("keep_id", "ascending")])
-    groups = pc.run_end_encode(entries["digest"].combine_chunks())
-    firsts = np.append(0, groups.run_ends.to_numpy())[:-1]
-    sizes = np.add.reduceat(entries["group_size"].to_numpy(), firsts)
-    return entries.take(firsts).set_column(_ROW.get_field_index("group_size"), "group_size", pa.array(sizes))
+def _merged(*parts: pa.Table) -> pa.Table:
+    """One entry per digest, with the copies added up."""
+    entries = pa.concat_tables([part.cast(_ROW) for part in parts]).group_by(["shard", "digest", "slots"])
+    return entries.aggregate([("copies", "sum")]).rename_columns(_ROW.names)
 
 
 def _merged_in_task(arrivals: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +79,7 @@ def _insert_into_shard(key: tuple[pa.Scalar], arrivals: pa.Table, shard: pa.Tabl
     known = pa.concat_tables([entries, misses])
     is_confirmed = _among(known, hits)
     confirmed = known.filter(is_confirmed)
-    verified = _merged(pa.concat_tables([confirmed, hits]))
+    verified = _merged(confirmed, hits)
     false_alarms = verified.filter(~_among(verified, confirmed))
     entries = pa.concat_tables([known.filter(~is_confirmed), verified])
 
@@ -99,7 +90,9 @@ def _insert_into_shard(key: tuple[pa.Scalar], arrivals: pa.Table, shard: pa.Tabl
 
 def _delete_from_shard(key: tuple[pa.Scalar], departures: pa.Table, shard: pa.Table) -> pa.Table:
     entries, cuckoo = _opened(shard)
-    is_gone = _among(entries, departures.filter(cuckoo.contains(_keys(departures))))
+    hits = departures.filter(cuckoo.contains(_keys(departures)))
+    entries = _merged(entries, hits.filter(_among(hits, entries)))
+    is_gone = entries["copies"].to_numpy() <= 0
     cuckoo.remove(_keys(entries)[is_gone])
     return _closed(key, entries.filter(~is_gone), cuckoo)
 
@@ -110,7 +103,7 @@ def _probe_shard(probes: pa.Table, shard: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class DigestIndex:
-    """The live texts, each with the id of the row that stands for it. A change gives a new, stored index."""
+    """The digests of the live documents, each with its number of copies. A change gives a new, stored index."""
 
     rows: DataFrame
     n_shards: int
@@ -139,66 +132,72 @@ class DigestIndex:
         return self.rows.where(F.col("slots").isNotNull())
 
     def _addressed(self, documents: DataFrame) -> DataFrame:
-        """Each document as an entry of its own."""
-        rows = documents.select(
-            content_digest(whole_text()).alias("digest"),
-            F.col("doc_id").cast("long").alias("keep_id"),
-            F.length(whole_text()).cast("long").alias("keep_chars"),
-            F.lit(1).cast("long").alias("group_size"),
-            F.lit(None).cast("binary").alias("slots"),
-        )
-        return rows.select(F.pmod(F.xxhash64("digest"), F.lit(self.n_shards)).cast("int").alias("shard"), "*")
-
-    def _changed(self, changes: DataFrame, apply: Callable) -> DigestIndex:
+        digests = documents.select(content_digest(whole_text()).alias("digest"))
+        return digests.select(F.pmod(F.xxhash64("digest"), F.lit(self.n_shards)).cast("int").alias("shard"), "digest")
+
+    def _changed(self, documents: DataFrame, copies: int, apply: Callable) -> DigestIndex:
+        schema, rest = from_arrow_schema(_ROW), {"slots": F.lit(None).cast("binary"), "copies": F.lit(copies)}
+        changes = self._addressed(documents).withColumns(rest).mapInArrow(_merged_in_task, schema)
         shards = changes.groupBy("shard").cogroup(self.rows.groupBy("shard"))
-        return DigestIndex(store(shards.applyInArrow(apply, from_arrow_schema(_ROW)), "digests"), self.n_shards)
+        return DigestIndex(store(shards.applyInArrow(apply, schema), "digests"), self.n_shards)
 
     def insert(self, documents: DataFrame) -> DigestIndex:
-        """Make the texts live, or count them as further copies. A filter that overflows is rebuilt from its entries."""
-        arrivals = self._addressed(documents).mapInArrow(_merged_in_task, from_arrow_schema(_ROW))
-        return self._changed(arrivals, _insert_into_shard)
+        """Count the documents in. A filter that overflows is rebuilt at twice the size from its shard's digests."""
+        return self._changed(documents, 1, _insert_into_shard)
 
     def delete(self, documents: DataFrame) -> DigestIndex:
-        """Forget the texts with all their copies, so that they are new when they come again. Others are ignored."""
-        return self._changed(self._addressed(documents).select("shard", "digest").distinct(), _delete_from_shard)
+        """Count the documents out. A digest goes with its last copy; one that is not live is ignored."""
+        return self._changed(documents, -1, _delete_from_shard)
 
-    def find(self, documents: DataFrame) -> DataFrame:
-        """Add the ``keep_id`` and ``group_size`` of each document's text, or null and 0 if it is not live."""
-        probes = self._addressed(documents).select("shard", "digest").distinct()
+    def find(self, documents: DataFrame, live: DataFrame, compare_texts: bool = True) -> DataFrame:
+        """Add the ``keep_id`` and ``group_size`` of each text among the indexed documents ``live``, or null and 0."""
+        probes = self._addressed(documents).distinct()
         hits = probes.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInArrow(_probe_shard, probes.schema)
-        verified = Lookup.of(hits).join(self.entries, ["shard", "digest"], "semi")
-        rows = _beside_entries(documents, Lookup.of(verified.drop("shard", "slots")))
-        return unwrapped(rows, keep_id=F.col("keep_id"), group_size=F.coalesce("group_size", F.lit(0)))
+        hits = Lookup.of(hits.select("digest"))
+        rows = _beside_groups(documents, *[_suspects(side, hits, compare_texts) for side in (documents, live)])
+        return unwrapped(rows, keep_id=F.col("keeper.key.doc_id"), group_size=F.coalesce("group_size", F.lit(0)))
 
 
-def _beside_entries(documents: DataFrame, entries: Lookup) -> DataFrame:
-    return looked_up(documents, content_digest(whole_text()), entries.renamed({"digest": "key"}))
+def _suspects(documents: DataFrame, hits: Lookup, compare_texts: bool) -> DataFrame:
+    """``key``, ``digest``, ``content`` and ``length`` of the documents whose digest is among the hits."""
+    text = whole_text()
+    content = _content(text) if compare_texts else F.lit("")
+    rows = documents.select(row_key(), content_digest(text), content, F.length(text))
+    return store(hits.join(rows.toDF("key", "digest", "content", "length"), "digest", "semi", ["key"]), "suspects")
 
 
-def mark_exact_copies(documents: DataFrame) -> DataFrame:
-    """Add ``keep_id``, ``group_size``, ``kept`` and the ``digest`` of the text without its white space.
+def _beside_groups(documents: DataFrame, own_suspects: DataFrame, live_suspects: DataFrame) -> DataFrame:
+    """The wrapped documents with the ``keeper`` and ``group_size`` of the live suspects that have their content."""
+    precedence = F.struct((-F.col("length")).alias("shortness"), F.col("key.doc_id").isNull().alias("lacks_id"), "key")
+    groups = live_suspects.groupBy("digest", "content")
+    groups = groups.agg(F.min(precedence).alias("keeper"), F.count("*").alias("group_size"))
+    matched = salted_join(own_suspects, groups, ["digest", "content"], "inner", ["key"])
+    verdicts = matched.groupBy("key", "keeper", "group_size").count()
+    return looked_up(documents, row_key(), Lookup.of(verdicts, uses="count"))
+
+
+def mark_exact_copies(documents: DataFrame, compare_texts: bool = True) -> DataFrame:
+    """Add the SHA-256 ``digest`` of the content, ``keep_id``, ``group_size`` and ``kept``.
 
     Of equal texts the longest is kept, then the one with the smallest id, and a null id comes last. Null, empty and
-    blank texts are all equal. Rows that tie on both length and id cannot be told apart and are all marked as kept;
-    :func:`drop_exact_copies` keeps one of them.
+    blank texts are all equal. Repeats of the kept row cannot be told from it and are all marked as kept;
+    :func:`drop_exact_copies` keeps one of them. Without ``compare_texts`` digests are trusted, and no text is shuffled
+    to be compared.
     """
     index = DigestIndex.empty(documents.sparkSession, documents.count()).insert(documents)
-    groups = index.entries.where(F.col("group_size") > 1).drop("shard", "slots")
-    rows = _beside_entries(documents, Lookup.of(groups, uses="group_size"))
-
-    doc_id, is_single = F.col("row.doc_id").cast("long"), F.col("group_size").isNull()
-    is_keeper = doc_id.eqNullSafe(F.col("keep_id")) & (F.length(whole_text("row.text")) == F.col("keep_chars"))
+    repeated = Lookup.of(index.entries.where(F.col("copies") > 1).select("digest", "copies"), uses="copies")
+    suspects = _suspects(documents, repeated, compare_texts)
+    keeper = F.coalesce("keeper.key", "key")
     return unwrapped(
-        rows,
-        keep_id=F.when(is_single, doc_id).otherwise(F.col("keep_id")),
+        _beside_groups(documents.withColumn("digest", content_digest(whole_text())), suspects, suspects),
+        keep_id=keeper["doc_id"],
         group_size=F.coalesce("group_size", F.lit(1)),
-        kept=is_single | is_keeper,
-        digest=F.col("key"),
+        kept=keeper == F.col("key"),
     )
 
 
-def drop_exact_copies(documents: DataFrame) -> DataFrame:
+def drop_exact_copies(documents: DataFrame, compare_texts: bool = True) -> DataFrame:
     """Exactly one row of each text, as :func:`mark_exact_copies` chooses it, with the columns that it had."""
-    marked = mark_exact_copies(documents.select("doc_id", "text", F.struct("*").alias("row"))).where("kept")
-    has_copies = F.col("group_size") > 1
-    return unwrapped(marked.where(~has_copies).union(marked.where(has_copies).dropDuplicates(["digest"])))
+    marked = mark_exact_copies(documents.select("doc_id", "text", F.struct("*").alias("row")), compare_texts)
+    kept, has_copies = marked.where("kept"), F.col("group_size") > 1
+    return unwrapped(kept.where(~has_copies).union(kept.where(has_copies).dropDuplicates(["doc_id", "text"])))

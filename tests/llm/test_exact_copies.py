@@ -53,7 +53,7 @@ def test_groups_equal_a_plain_grouping(session):
 
 def test_one_row_stays_of_repeated_rows_and_rows_without_an_id(spark):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, "b"), (None, "c"), (None, "c"), (3, "d"), (None, "d ")]
-    assert rows_of(drop_exact_copies(documents(spark, rows))) == rows_of([(1, "a"), (1, "b"), (None, "c"), (None, "d ")])
+    assert rows_of(drop_exact_copies(documents(spark, rows))) == [(1, "a"), (1, "b"), (None, "c"), (None, "d ")]
 
 
 def test_the_index_grows_shrinks_and_can_be_stored(spark, output):
@@ -62,18 +62,28 @@ def test_the_index_grows_shrinks_and_can_be_stored(spark, output):
     assert only_filter(grown).slots.size == 4 * only_filter(small).slots.size
 
     grown.delete(counted(spark, -50, 450)).save(output)
-    index = DigestIndex.load(output)
-    assert np.count_nonzero(only_filter(index).slots) == index.entries.count() == 2550
-    assert column(index.find(counted(spark, 0, 3100)), "group_size") == [0] * 450 + [2] * 50 + [1] * 2500 + [0] * 100
-    returned = index.insert(documents(spark, [(9000, " 7")])).find(numbered(spark, ["7", "8", "4 6 0"]))
-    assert column(returned, "keep_id") == [9000, None, 460]
+    index, live = DigestIndex.load(output), counted(spark, 450, 500).union(counted(spark, 400, 3000))
+    assert np.count_nonzero(only_filter(index).slots) == index.entries.count() == 2600
+    found = index.find(counted(spark, 0, 3100), live, compare_texts=False)
+    assert column(found, "group_size") == [0] * 400 + [1] * 50 + [2] * 50 + [1] * 2500 + [0] * 100
 
+    returning = documents(spark, [(9000, " 7")])
+    found = index.insert(returning).find(numbered(spark, ["7", "8", "4 6 0"]), live.union(returning))
+    assert column(found, "keep_id") == [9000, None, 460]
 
-def test_false_alarms_of_the_filter_are_caught(spark, monkeypatch):
+
+def test_deleting_a_false_alarm_harms_no_live_digest(spark, monkeypatch):
     def few_keys(entries, full_keys=exact_copies._keys):
         return seeded_keys(0, 500)[full_keys(entries) % 500]
 
     monkeypatch.setattr(exact_copies, "_keys", few_keys)
     index = DigestIndex(DigestIndex.empty(spark, 0).rows, n_shards=1).insert(counted(spark, 0, 400))
-    found = index.delete(counted(spark, 300, 600)).find(counted(spark, 0, 700))
+    found = index.delete(counted(spark, 300, 600)).find(counted(spark, 0, 700), live=counted(spark, 0, 300))
     assert column(found, "keep_id") == [*range(300), *[None] * 400]
+
+
+def test_different_texts_with_one_digest_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(exact_copies, "content_digest", lambda text: F.unhex(F.sha2(F.substring(text, 1, 1), 256)))
+    rows = list(enumerate(["ab", "ac", "a b", "a", "b"]))
+    marked = mark_exact_copies(documents(spark, rows)).select("doc_id", "keep_id", "group_size")
+    assert sorted(marked.collect()) == plain.exact_groups(rows)

@@ -26,7 +26,7 @@ OPERATORS = {
     "redaction": (redact_secrets, []),
     "toxicity": (TOXICITY.with_toxicity, ["toxicity_score"]),
     "boilerplate": (lambda table: audit_boilerplate(table, F.col("host")), ["n_lines_dropped"]),
-    "exact_copies": (mark_exact_copies, ["keep_id", "group_size", "kept", "digest"]),
+    "exact_copies": (mark_exact_copies, ["digest", "keep_id", "group_size", "kept"]),
 }
 WORKING_NAMES = ["row", "key", "host", "count", "range", "rank", "spans", "lines", "score", "_salt", "odd.name"]
 ROWS = [*enumerate(ODD_TEXTS), (None, None), (None, "no id"), (20, "twice"), (20, "twice")]
