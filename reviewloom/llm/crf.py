@@ -95,8 +95,8 @@ class ChainModel:
         left, right = forward[:-1], backward[1:]
         agreement = logistic(self.coupling + np.logaddexp(left + right, 0) - np.logaddexp(left, right))
         errors = logistic(forward + backward - evidence) - labels
-        by_weight = features.T @ np.column_stack([chains.after(errors), errors, chains.before(errors)]).astype(features.dtype)
-        gradient = np.append(by_weight, agreement @ chains.is_linked - n_agreeing)
+        felt = np.column_stack([chains.after(errors), errors, chains.before(errors)]).astype(features.dtype)
+        gradient = np.append(features.T @ felt, agreement @ chains.is_linked - n_agreeing)
         return log_partition - evidence @ labels - self.coupling * n_agreeing, gradient
 
 

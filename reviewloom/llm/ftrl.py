@@ -28,7 +28,7 @@ class Ftrl:
         return (np.clip(pull, -self.l1, self.l1) - pull) / ((self.beta + np.sqrt(squares)) / self.alpha + self.l2)
 
     def fit(self, features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, size: int) -> tuple[np.ndarray, float]:
-        """The ``size`` weights and the bias. ``offsets`` divides ``features`` into the distinct ones of each example."""
+        """The ``size`` weights and the bias. ``offsets`` divides the distinct ``features`` by example."""
         with_bias = np.insert(features, offsets[1:], size)
         offsets = (offsets + np.arange(len(offsets))).tolist()
         pull, squares = np.zeros(size + 1), np.zeros(size + 1)

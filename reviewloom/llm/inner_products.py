@@ -138,7 +138,7 @@ class _TileSearch:
 
 def _measured(vectors: DataFrame, element: str) -> DataFrame:
     """The usable vectors with their lengths, and a ``row`` number that tells repeated ones apart."""
-    rows = vectors.select(F.col("id").cast("long").alias("id"), F.col("vector").cast(f"array<{element}>").alias("vector"))
+    rows = vectors.select(F.col("id").cast("long"), F.col("vector").cast(f"array<{element}>")).toDF("id", "vector")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     rows = rows.withColumn("length", length).withColumn("row", F.monotonically_increasing_id())
     return rows.where(F.col("id").isNotNull() & (F.col("length") < math.inf))
@@ -166,7 +166,7 @@ def top_inner_products(
     items = checkpoint(items.withColumn("segment", F.spark_partition_id()))
     segments = items.groupBy("segment").agg(F.max("length").alias("longest"), F.max(F.size("vector")).alias("width"))
     segments = Lookup.of(segments)
-    first, last, width = (n or 0 for n in segments.table.agg(F.min("segment"), F.max("segment"), F.max("width")).first())
+    first, last, width = segments.table.agg(F.min("segment"), F.max("segment"), F.max("width")).fillna(0).first()
     queries = queries.withColumn("vector", F.slice("vector", 1, width))
 
     def best(found: DataFrame) -> DataFrame:

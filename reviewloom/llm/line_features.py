@@ -67,7 +67,8 @@ def _word_shares(words: pa.ListArray) -> list[np.ndarray]:
     letters = pc.utf8_length(encoded.dictionary).to_numpy()[ids]
     is_lone_symbol = (letters == 1) & ~np.asarray(pc.utf8_is_alnum(encoded.dictionary))[ids]
     is_stutter = np.append(False, (ids[1:] == ids[:-1]) & (line[1:] == line[:-1]))
-    shares = [np.bincount(line, flags) / n_words for flags in (letters <= SHORT_WORD_LETTERS, is_lone_symbol, is_stutter)]
+    is_short = letters <= SHORT_WORD_LETTERS
+    shares = [np.bincount(line, flags) / n_words for flags in (is_short, is_lone_symbol, is_stutter)]
 
     runs = np.zeros(len(ids) + 1, np.uint64)
     for extra in range(3):

@@ -68,7 +68,7 @@ def _admitted_features(sample: DataFrame) -> np.ndarray:
     """The features that are worth a coordinate, in order. Nearly all others occur in a single document."""
 
     def occurrences(rows: DataFrame) -> DataFrame:
-        listed = rows.select("label", batches.by_blocks(hashed_features, "array<long>", F.col("text")).alias("features"))
+        listed = rows.withColumn("features", batches.by_blocks(hashed_features, "array<long>", F.col("text")))
         return listed.select("label", F.explode("features").alias("feature"))
 
     toxic_share = sample.agg(F.avg("label")).first()[0] or 0.0

@@ -23,7 +23,7 @@ def test_a_line_is_judged_by_its_share_of_its_own_host(session):
         *[(None, "Menu")] * 3,
     ]
     result = audit_boilerplate(site(session, pages), F.col("host"), ratio=0.5, min_pages=2)
-    assert column(result, "text") == ["half\n\none", "half\n", "", "often\noften\noften\n", "Menu\nalone", *["Menu"] * 3]
+    assert column(result, "text") == ["half\n\none", "half\n", "", *[text for _, text in pages[3:]]]
     assert column(result, "n_lines_dropped") == [2, 1, 1, 0, 0, 0, 0, 0]
     assert column(result, "n_chars")[:3] == [9, 5, 0]
 

@@ -32,7 +32,8 @@ def test_search_equals_brute_force(spark, element, spread_of_lengths):
     items, session = list(enumerate(matrix.tolist())), spark.newSession()
     session.conf.set("spark.reviewloom.tileRows", "64")
     queries = [*items[::7], (-1, (-matrix[5]).tolist())]
-    found = top_inner_products(table(session, queries, element), table(session, items, element), 5, True, bucket_rows=16)
+    sides = table(session, queries, element), table(session, items, element)
+    found = top_inner_products(*sides, 5, skip_own_id=True, bucket_rows=16)
     assert_same_rows(found, plain.top_products(queries, items, 5, skip_own_id=True))
 
 

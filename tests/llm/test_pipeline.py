@@ -10,6 +10,7 @@ from tests.llm.support import ODD_TEXTS, prose, unpacked
 from tests.support import arrow_table, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+LABELS = "doc_id bigint, quality int"
 
 
 def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, medium_dir, output):
@@ -43,7 +44,7 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, medium_dir,
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, stage):
-    pq.write_table(arrow_table([(50, 1), (None, 0), (0, None)], "doc_id bigint, quality int"), tmp_path / "labels.parquet")
+    pq.write_table(arrow_table([(50, 1), (None, 0), (0, None)], LABELS), tmp_path / "labels.parquet")
     texts = [*enumerate(ODD_TEXTS), (50, prose(1)), (50, prose(1)), (None, prose(2))]
     docs = frame(spark, [(doc_id, text, None, text and "site", None) for doc_id, text in texts], DOCUMENTS)
     docs = docs.withColumns(dict.fromkeys(["row", "key", "quality_score", "kept", "secrets", "pieces"], F.lit("own")))
@@ -60,5 +61,5 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name,
 
 def test_no_documents_give_no_sequences(spark, tmp_path):
     pq.write_table(arrow_table([], DOCUMENTS), tmp_path / "documents.parquet")
-    pq.write_table(arrow_table([], "doc_id bigint, quality int"), tmp_path / "labels.parquet")
+    pq.write_table(arrow_table([], LABELS), tmp_path / "labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
