@@ -1,4 +1,4 @@
-"""Connected components of a graph whose links arrive in several rounds, kept as a table."""
+"""Connected components of a graph whose links arrive in several parts, kept as a table."""
 
 from __future__ import annotations
 

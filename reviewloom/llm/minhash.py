@@ -100,17 +100,18 @@ class TensoredMinHash:
         return batches.by_blocks(self._sketches, _SKETCH, text)
 
     def possible_pairs(self, probes: pa.Table, others: pa.Table) -> pa.Table:
-        """The nodes ``a`` < ``b`` under different roots, but for those whose sizes or bitmaps prove them dissimilar."""
+        """The nodes ``a`` < ``b`` of one meeting and of different roots, unless sizes or bitmaps prove them unlike."""
         (part, whole), pairs = self._ratio, [np.empty((2, 0), np.int64)]
         widths, other_widths = (pc.binary_length(side["parity"]).to_numpy() for side in (probes, others))
         for width in np.union1d(widths, other_widths):
             left, right = probes.filter(widths >= width), others.filter(other_widths >= width)
-            bitmaps, is_narrow = _folded(right["parity"].to_pylist(), width), other_widths[other_widths >= width] == width
-            nodes, roots, sizes = (right[name].to_numpy() for name in ("node", "root", "n_shingles"))
+            bitmaps = _folded(right["parity"].to_pylist(), width)
+            is_narrow = other_widths[other_widths >= width] == width
+            meetings, nodes, roots, sizes = map(np.array, right.select(["meeting", "node", "root", "n_shingles"]))
             for probe in left.to_pylist():
                 size = probe["n_shingles"]
                 slack = (whole - part) * (sizes + size) // (whole + part)
-                is_due = is_narrow | (len(probe["parity"]) == width)
+                is_due = (meetings == probe["meeting"]) & (is_narrow | (len(probe["parity"]) == width))
                 near = np.flatnonzero(is_due & (roots != probe["root"]) & (abs(sizes - size) <= slack))
                 differing = np.bitwise_count(bitmaps[near] ^ _folded([probe["parity"]], width)).sum(axis=1)
                 partners = nodes[near[differing <= slack[near]]]

@@ -17,8 +17,12 @@ from reviewloom.llm.documents import looked_up, row_key, unwrapped, whole_text
 from reviewloom.llm.minhash import TensoredMinHash
 from reviewloom.plans.lineage import checkpoint, checkpoint_and_sum, store
 from reviewloom.plans.lookup import Lookup, salted_join
+from reviewloom.plans.settings import TILE_ROWS
 from reviewloom.similarity.tiles import map_tiles
 
+# A component meets all its strays at once if that takes at most so many times the comparisons of doing it by bucket.
+_POOLING_SLACK = 4
+
 
 def _nodes(sketches: DataFrame) -> DataFrame:
     """One row per distinct set: a ``node`` number, its ``n_rows``, the ``first`` of those rows, and its sketch."""
@@ -29,13 +33,13 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     return store(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``pivot`` and each other ``node`` of the buckets with several nodes. Equal buckets count once."""
+def _memberships(nodes: DataFrame) -> DataFrame:
+    """Per ``node``: the ``buckets`` that it shares with a smaller one, and their ``pivots``. Equal ones count once."""
     # A half key that no other node has cannot be part of a shared key, so most nodes never form their table keys.
     halves = nodes.select("node", F.explode("half_keys").alias("half"))
     shared = Lookup.of(halves.groupBy("half").count().where(F.col("count") > 1), uses="count")
-    listed = shared.join(halves, "half", "semi").groupBy("node").agg(F.sort_array(F.collect_list("half")).alias("halves"))
-    listed = checkpoint(listed.where(F.size("halves") > 1))
+    listed = shared.join(halves, "half", "semi").groupBy("node").agg(F.sort_array(F.collect_list("half")))
+    listed = checkpoint(listed.toDF("node", "halves").where(F.size("halves") > 1))
 
     firsts = listed.select("node", "halves", F.posexplode("halves").alias("place", "first"))
     pairs = firsts.select("node", "first", F.explode(F.slice("halves", 1, F.col("place"))).alias("second"))
@@ -44,12 +48,13 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     makeup = [F.min("node").alias("pivot"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("makeup")]
     buckets = keyed.groupBy("bucket").agg(*makeup).where(F.col("size") > 1)
     distinct = Lookup.of(buckets.groupBy("pivot", "size", "makeup").agg(F.min("bucket").alias("bucket")), uses="size")
-    return checkpoint(distinct.join(keyed, "bucket", "inner").where("node <> pivot").select("bucket", "pivot", "node"))
+    members = distinct.join(keyed, "bucket", "inner").where("node <> pivot").groupBy("node")
+    return checkpoint(members.agg(F.collect_list("bucket").alias("buckets"), F.collect_set("pivot").alias("pivots")))
 
 
 def _texts_of(members: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """The ``text`` of each ``node`` that shares a bucket. No other text is needed again."""
-    involved = members.select(F.explode(F.array("pivot", "node")).alias("node")).distinct()
+    involved = members.select(F.explode(F.array_append("pivots", F.col("node"))).alias("node")).distinct()
     wanted = Lookup.of(nodes.join(involved, "node", "semi").select("first.key", "node"))
     texts = wanted.join(documents.select(row_key().alias("key"), "text"), "key", "inner")
     return store(texts.select("node", "text").dropDuplicates(["node"]), "candidate-texts")
@@ -67,20 +72,45 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, components: Components, minha
     return components.linked_by(checkpoint(links.select("a", "b")))
 
 
-def _stray_pairs(members: DataFrame, nodes: DataFrame, components: Components, minhash: TensoredMinHash) -> DataFrame:
-    """The pairs that could still join two components: those of a node outside its bucket's largest component."""
-    rooted = components.with_root(members.drop("pivot"))
+def _meetings(members: DataFrame, components: Components) -> DataFrame:
+    """``(meeting, node, root, main_root)``, such that every stray meets all the nodes of its bucket.
+
+    A stray is a node outside the main component of a bucket. In a close family the same strays recur in bucket after
+    bucket, so they meet the whole component once. A widely spread component has a meeting per bucket instead.
+    """
+    rooted = components.with_root(members).select("node", "root", F.explode("buckets").alias("bucket"))
     shares = rooted.groupBy("bucket", "root").count().groupBy("bucket")
-    shares = shares.agg(F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("size"))
-    divided = shares.where("largest.count < size").select("bucket", "size", F.col("largest.root").alias("main_root"))
-    unsettled = Lookup.of(divided, uses="size").join(rooted, "bucket", "inner")
-    unsettled = checkpoint(unsettled.join(nodes.select("node", "n_shingles", "parity"), "node"))
-    strays = unsettled.where("root <> main_root")
+    shares = shares.agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("size"))
+    cost = ((F.col("size") - F.col("main.count")) * F.col("size").cast("double")).alias("cost")
+    divided = shares.select("bucket", "size", F.col("main.root").alias("main_root"), cost).where("cost > 0")
+    divided = Lookup.of(divided, uses="size")
+
+    columns = ["node", "root", "main_root"]
+    strays = checkpoint(divided.join(rooted, "bucket", "inner").where("root <> main_root").select(*columns).distinct())
+    hosts = Lookup.of(divided.table.groupBy("main_root").agg(F.sum("cost").alias("cost")))
+    own = hosts.join(components.roots.table.withColumn("main_root", F.col("root")), "main_root", "semi")
+    guests = strays.unionByName(own).union(hosts.table.select(*["main_root"] * len(columns)))
+
+    pooled_cost = (F.count_if(F.col("root") != F.col("main_root")) * F.count("*").cast("double")).alias("pooled_cost")
+    costs = guests.groupBy("main_root").agg(pooled_cost).join(hosts.table, "main_root")
+    spread_out = Lookup.of(costs.where(F.col("pooled_cost") > _POOLING_SLACK * F.col("cost")))
+    apart = Lookup.of(spread_out.join(divided.table, "main_root", "semi"), uses="size").join(rooted, "bucket", "inner")
+    pooled = spread_out.join(guests, "main_root", "anti")
+    return pooled.select(F.col("main_root").alias("meeting"), *columns).union(apart.select("bucket", *columns))
+
+
+def _stray_pairs(members: DataFrame, nodes: DataFrame, components: Components, minhash: TensoredMinHash) -> DataFrame:
+    """The pairs that could still join two components. Small meetings share a tile, and large ones are cut into many."""
+    present = _meetings(members, components).join(nodes.select("node", "n_shingles", "parity"), "node")
+    present, n_present = checkpoint_and_sum(present, F.lit(1))
+    n_halls = 2 * n_present // TILE_ROWS.read(nodes.sparkSession) + 1
+    present = present.withColumn("hall", F.pmod(F.xxhash64("meeting"), F.lit(n_halls)))
 
-    def compare(probes: pa.Table, others: pa.Table) -> pa.Table:
-        return minhash.possible_pairs(probes, others)
+    def compare(strays: pa.Table, others: pa.Table) -> pa.Table:
+        return minhash.possible_pairs(strays, others)
 
-    return checkpoint(map_tiles(strays, unsettled, ["bucket"], "node", compare, "a long, b long"))
+    strays = present.where("root <> main_root")
+    return checkpoint(map_tiles(strays, present, ["hall"], "node", compare, "a long, b long"))
 
 
 def _grouped(documents: DataFrame, minhash: TensoredMinHash) -> DataFrame:
@@ -88,13 +118,12 @@ def _grouped(documents: DataFrame, minhash: TensoredMinHash) -> DataFrame:
     sketches = documents.select(row_key().alias("key"), minhash.sketch(whole_text()).alias("sketch"))
     sketches = store(sketches.select("key", "sketch.*"), "sketches")
     nodes = _nodes(sketches)
-    members = _bucket_members(nodes)
+    members = _memberships(nodes)
     texts = _texts_of(members, nodes, documents)
 
-    stars = members.select(F.col("pivot").alias("a"), F.col("node").alias("b"))
     components = Components.unlinked(documents.sparkSession)
-    components = _confirmed(stars.groupBy("b").agg(F.min("a").alias("a")), texts, components, minhash)
-    components = _confirmed(stars, texts, components, minhash)
+    for pivot in (F.array_min("pivots"), F.explode("pivots")):
+        components = _confirmed(members.select(pivot, "node").toDF("a", "b"), texts, components, minhash)
     components = _confirmed(_stray_pairs(members, nodes, components, minhash), texts, components, minhash)
 
     rooted = components.with_root(nodes.select("node", "set_digest", "n_rows", "first"))
