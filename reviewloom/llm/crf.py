@@ -83,7 +83,7 @@ class ChainModel:
         """Each item's probability of the label 1, given its whole chain."""
         if not len(features):
             return np.empty(0)
-        evidence, forward, backward = self._messages(features, chains)
+        evidence, forward, backward = self._messages(features.astype(np.float64), chains)
         return logistic(forward + backward - evidence)
 
     def loss(self, features: np.ndarray, labels: np.ndarray, chains: Chains) -> tuple[float, np.ndarray]:
