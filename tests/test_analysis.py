@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from reviewloom import cli
 from reviewloom.jobs import analysis, report, vectors
+from reviewloom.operators import normalize
 from reviewloom.operators.term_vectors import entries
+from reviewloom.plans.settings import BROADCAST_BYTES
 from reviewloom.queries import (
     extraction_sql,
     grammar_sql,
@@ -18,6 +20,7 @@ from reviewloom.queries import (
     vectors_sql,
     words_sql,
 )
+from reviewloom.sources.dataset import Dataset
 from reviewloom.sources.storage import OutputFolder
 from tests.plain_porter import plain_stem
 from tests.support import assert_same_rows, rows_of, run_sql, write_export
@@ -93,6 +96,14 @@ def test_preprocessed_arrays_line_up_with_the_row_forms(odd, analysed):
     assert all(row.stemmed == list(map(plain_stem, row.tokens_sw)) for row in stored.collect())
 
 
+@pytest.mark.parametrize("broadcast_bytes", [40, 640])
+def test_preprocessing_is_the_same_when_the_word_tables_are_large(spark, odd, analysed, broadcast_bytes):
+    data = Dataset(spark.newSession(), odd.folder)
+    data.spark.conf.set(BROADCAST_BYTES.key, broadcast_bytes)
+    prepared = normalize.preprocess(data.reviews, data.lists.word_stops, data.lists.lemmas)
+    assert_same_rows(prepared, analysed.read("tables/preprocessed"))
+
+
 def test_summary(odd, analysed):
     assert_same_rows(analysed.read("summary"), run_sql(odd.folder, reports_sql.CORPUS_SUMMARY))
 

@@ -32,17 +32,26 @@ def test_lookup_measures_bytes_rather_than_rows(cramped_spark):
     assert not Lookup.of(frame(cramped_spark, [(["a" * 100],)], "words array<string>")).is_small
 
 
-def test_hot_key_is_spread_over_tasks(spark):
+@pytest.mark.parametrize("uses", [None, "n"])
+def test_hot_key_is_spread_over_tasks(spark, uses):
     session = spark.newSession()
     session.conf.set(settings.BROADCAST_BYTES.key, 0)
     session.conf.set(settings.ROWS_PER_KEY.key, 100)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = session.range(10_000).withColumn("key", F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")))
-    joined = Lookup.of(session.range(10_000).toDF("key")).join(rows, "key", "inner")
+    table = session.range(10_000).selectExpr("id AS key", "if(id = 0, 9000, 1) AS n")
+    joined = Lookup.of(table, uses).join(rows, "key", "inner")
     sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 10_000 and max(sizes) < 4_000
 
 
+def test_array_items_are_mapped_within_their_rows(spark):
+    table = Lookup.of(spark.range(100_000).selectExpr("string(id) AS key", "string(-id) AS value"))
+    rows = frame(spark, [(1, ["7", "x", "99999", "7"]), (2, []), (3, None)], "id int, items array<string>")
+    mapped = table.with_mapped(rows, "items", "items", ("key", "value"), F.upper)
+    assert rows_of(mapped) == [(1, ["-7", "X", "-99999", "-7"]), (2, []), (3, None)]
+
+
 def test_top_per_group_limits_before_the_shuffle(spark):
     best = ranking.top_per_group(spark.range(100).withColumn("group", F.col("id") % 2), ["group"], 2, [F.desc("id")])
     assert rows_of(best) == [(0, 1, 98), (0, 2, 96), (1, 1, 99), (1, 2, 97)]
