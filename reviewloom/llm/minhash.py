@@ -1,8 +1,8 @@
 """Sketches of a text's word shingles for tensored banding (Andoni and Indyk, 2006), and exact tests of similarity.
 
 Plain banding computes fresh minhashes for every hash table. Here a text gets a small collection of half keys, and every
-two of them together are its key in one table. The default 24 half keys of 4 minhashes give 276 tables with keys of 8
-minhashes, for 96 minhashes instead of 2,208.
+two of them together are its key in one table. The default 28 half keys of 4 minhashes give 378 tables with keys of 8
+minhashes, for 112 minhashes instead of 3,024.
 """
 
 from __future__ import annotations
@@ -48,12 +48,12 @@ class TensoredMinHash:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    n_half_keys: int = 24
+    n_half_keys: int = 28
     minhashes_per_half: int = 4
     seed: int = 0
 
     def chance_to_miss(self, similarity: float) -> float:
-        """The probability that two sets share no table: by default 6 in 100,000 at 0.8, and 1 in 10^9 above 0.89."""
+        """The probability that two sets share no table: by default 8 in a million at 0.8, and 6 in 10^12 at 0.9."""
         agree, n = similarity**self.minhashes_per_half, self.n_half_keys
         return (1 - agree) ** n + n * agree * (1 - agree) ** (n - 1)
 

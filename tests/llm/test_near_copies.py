@@ -73,9 +73,9 @@ def test_half_keys_agree_as_often_as_the_theory_says():
     texts = [" ".join(words(seed, 50)[part]) for seed in range(2000) for part in (slice(45), slice(5, 50))]
     keys = np.array(minhash._sketches(pa.array(texts)).field("half_keys").to_pylist())
     n_agreeing = (keys[::2] == keys[1::2]).sum(axis=1)
-    assert n_agreeing.mean() == pytest.approx(24 * 0.8**4, rel=0.02)
-    assert n_agreeing.var() == pytest.approx(24 * 0.8**4 * (1 - 0.8**4), rel=0.1)
-    assert minhash.chance_to_miss(0.8) < 6e-5 and minhash.chance_to_miss(0.9) < 1e-9
+    assert n_agreeing.mean() == pytest.approx(28 * 0.8**4, rel=0.02)
+    assert n_agreeing.var() == pytest.approx(28 * 0.8**4 * (1 - 0.8**4), rel=0.1)
+    assert minhash.chance_to_miss(0.8) < 1e-5 and minhash.chance_to_miss(0.9) < 1e-11
 
 
 def test_bitmaps_of_any_sizes_lose_no_link_and_rule_out_most_other_pairs():
