@@ -25,13 +25,14 @@ from reviewloom.llm.documents import whole_text
 from reviewloom.plans.lineage import store
 
 # The leftovers of so many tasks are merged together, which leaves one sequence that may be far from full.
-TASKS_PER_MERGE = 64
+TASKS_PER_MERGE = 8
 
 _SEQUENCES_PER_BATCH = 256
 _TASK_SHIFT = 32
 _PIECE = pa.struct([(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "offset")])
+# A window that is still open has its ids in a column of their own, so that finding it reads none of the other ids.
 _SEQUENCE = pa.schema(
-    {"sequence_id": pa.int64(), "token_ids": pa.binary(), "pieces": pa.list_(_PIECE), "is_leftover": pa.bool_()}
+    {"sequence_id": pa.int64(), "token_ids": pa.binary(), "pieces": pa.list_(_PIECE), "leftover_ids": pa.binary()}
 )
 
 _room = attrgetter("room")
@@ -97,12 +98,11 @@ class Packer:
         yield from self.windows
 
 
-def _as_batches(windows: Iterable[OpenWindow], ids: Iterator[int], is_leftover: bool) -> Iterator[pa.RecordBatch]:
+def _as_batches(windows: Iterable[OpenWindow], ids: Iterator[int], column: str) -> Iterator[pa.RecordBatch]:
     def as_row(window: OpenWindow) -> dict:
         offsets = batches.offsets_from([len(piece.ids) for piece in window.pieces]).tolist()
         pieces = [(p.doc_id, p.start, len(p.ids), p.doc_tokens, offset) for p, offset in zip(window.pieces, offsets)]
-        token_ids = b"".join(piece.ids for piece in window.pieces)
-        return dict(zip(_SEQUENCE.names, (next(ids), token_ids, pieces, is_leftover)))
+        return {"sequence_id": next(ids), column: b"".join(piece.ids for piece in window.pieces), "pieces": pieces}
 
     rows = map(as_row, windows)
     while some := list(islice(rows, _SEQUENCES_PER_BATCH)):
@@ -110,7 +110,7 @@ def _as_batches(windows: Iterable[OpenWindow], ids: Iterator[int], is_leftover:
 
 
 def _reopened(row: dict, length: int) -> OpenWindow:
-    window, ids = OpenWindow(length), np.frombuffer(row["token_ids"], bpe.ID_TYPE)
+    window, ids = OpenWindow(length), np.frombuffer(row["leftover_ids"], bpe.ID_TYPE)
     for piece in row["pieces"]:
         own_ids = ids[piece["offset"] : piece["offset"] + piece["length"]]
         window.add(Piece(piece["doc_id"], piece["start"], piece["doc_tokens"], own_ids))
@@ -125,7 +125,7 @@ def pack_documents(
     open_windows: int = 64,
     max_padding: int = 16,
 ) -> DataFrame:
-    """Sequences of at most ``length`` ids: ``sequence_id``, ``token_ids`` (as :func:`bpe.encode` packs them), ``pieces``.
+    """Sequences of at most ``length`` ids: ``sequence_id``, ``token_ids`` as in :func:`bpe.encode`, and ``pieces``.
 
     A document is its ids and then ``end_id``, so a null or empty text is that id alone. Each id lies in exactly one
     piece. A document is cut only if it is longer than a sequence, or to top up a window that would otherwise be closed
@@ -149,21 +149,21 @@ def pack_documents(
                     yield from packer.place(Piece(doc_id, 0, len(token_ids), token_ids))
 
         for batch in arrivals:
-            yield from _as_batches(closed_by(batch), ids, is_leftover=False)
-        yield from _as_batches(packer.windows, ids, is_leftover=True)
+            yield from _as_batches(closed_by(batch), ids, "token_ids")
+        yield from _as_batches(packer.windows, ids, "leftover_ids")
 
     def merge(leftovers: pa.Table) -> pa.Table:
         rows = leftovers.sort_by("sequence_id").to_pylist()
         packer = Packer(length, len(rows), max_padding, sorted((_reopened(row, length) for row in rows), key=_room))
         unused_ids = count(rows[-1]["sequence_id"] + 1)
-        return pa.Table.from_batches(_as_batches(packer.merge(), unused_ids, is_leftover=False), _SEQUENCE)
+        return pa.Table.from_batches(_as_batches(packer.merge(), unused_ids, "token_ids"), _SEQUENCE)
 
     schema = from_arrow_schema(_SEQUENCE)
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(whole_text()).alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text())).toDF("doc_id", "text")
     packed = store(texts.mapInArrow(pack, schema), "sequences")
     merge_group = F.floor(F.shiftright("sequence_id", _TASK_SHIFT) / TASKS_PER_MERGE)
-    merged = packed.where("is_leftover").groupBy(merge_group).applyInArrow(merge, schema)
-    return packed.where(~F.col("is_leftover")).union(merged).drop("is_leftover")
+    merged = packed.drop("token_ids").dropna(subset="leftover_ids").groupBy(merge_group).applyInArrow(merge, schema)
+    return packed.dropna(subset="token_ids").union(merged).drop("leftover_ids")
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
