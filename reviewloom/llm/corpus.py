@@ -38,14 +38,14 @@ QUALITY = Holdout("quality", n_folds=3, fold=1)
 TOXICITY = Holdout("toxic", n_folds=4, fold=2)
 
 
-def limit_batches(spark: SparkSession) -> None:
+def limit_batches(spark: SparkSession, n_bytes: int = REPLAY_BYTES) -> None:
     """Hand Python no more text at once than it works on. Spark's default counts rows, and documents are long rows."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(REPLAY_BYTES))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(n_bytes))
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, data_dir: str, batch_bytes: int = REPLAY_BYTES) -> DataFrame:
     """The table ``documents``. If it is one small file, which may not be splittable, it is spread over the cores."""
-    limit_batches(spark)
+    limit_batches(spark, batch_bytes)
     documents = Dataset(spark, data_dir).table_as_stored("documents")
     return spread(documents, "doc_id") if len(documents.inputFiles()) == 1 else documents
 

@@ -107,7 +107,9 @@ def strip_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with the digests of its ids and of the bytes that they decode to."""
     vocabulary, ids = corpus.load_vocabulary(corpus.RANKS_FILE), F.col("token_ids")
-    encoded = read_documents(spark, data_dir).select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("token_ids"))
+    # Each task runs an encoder and a decoder, so they get half the usual batch.
+    documents = read_documents(spark, data_dir, bpe.REPLAY_BYTES // 2)
+    encoded = documents.select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("token_ids"))
     return encoded.select(
         "doc_id",
         bpe.count_ids(ids).alias("n_tokens"),
