@@ -15,6 +15,8 @@ from reviewloom.plans.settings import BROADCAST_BYTES, ROWS_PER_KEY
 
 # At most this many keys are salted. Any other key holds less than one part in so many of the rows.
 MAX_HOT_KEYS = 100_000
+# A small table is read by a task for each so many bytes, not by one for each partition of the shuffle that made it.
+_SMALL_TASK_BYTES = 1024 * 1024
 _SLOT_BYTES = 8
 _MAP_SLOTS = 32_768
 
@@ -51,7 +53,9 @@ class Lookup:
     def of(cls, table: DataFrame, uses: str | None = None) -> Lookup:
         """Compute and measure the table once, for any number of joins."""
         stored, size = checkpoint_and_sum(table, _row_size(table))
-        return cls(stored, size <= BROADCAST_BYTES.read(table.sparkSession), uses)
+        if size > BROADCAST_BYTES.read(table.sparkSession):
+            return cls(stored, False, uses)
+        return cls(stored.coalesce(2 + size // _SMALL_TASK_BYTES), True, uses)
 
     @classmethod
     def of_stored(cls, table: DataFrame, uses: str | None = None) -> Lookup:
