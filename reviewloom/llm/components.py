@@ -52,9 +52,9 @@ class Components:
         while True:
             ends = _followed(hooks, _followed(hooks, links.select("a", "b"), "a", "a"), "b", "b").where("a <> b")
             ordered = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            links, n_links = checkpoint_and_sum(ordered, F.lit(1))
-            if not n_links:
+            links = Lookup.of(ordered).table
+            if links.isEmpty():
                 return Components(roots)
             hooks = _flattened(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root")))
             moved = _followed(hooks, roots.table, "root", "root")
-            roots = Lookup.of(moved.unionByName(hooks.table).hint("rebalance"))
+            roots = Lookup.of(moved.unionByName(hooks.table))

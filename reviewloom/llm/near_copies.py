@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reviewloom.llm.components import Components
 from reviewloom.llm.documents import looked_up, row_key, unwrapped, whole_text
 from reviewloom.llm.minhash import TensoredMinHash
-from reviewloom.plans.lineage import checkpoint, checkpoint_and_sum, store
+from reviewloom.plans.lineage import checkpoint, store
 from reviewloom.plans.lookup import Lookup, salted_join
 from reviewloom.plans.settings import TILE_ROWS
 from reviewloom.similarity.tiles import map_tiles
@@ -24,6 +24,11 @@ from reviewloom.similarity.tiles import map_tiles
 _POOLING_SLACK = 4
 
 
+def _kept(rows: DataFrame) -> DataFrame:
+    """Checkpoint rows that are read several times, and that are few unless the corpus is full of copies."""
+    return Lookup.of(rows).table
+
+
 def _nodes(sketches: DataFrame) -> DataFrame:
     """One row per distinct set: a ``node`` number, its ``n_rows``, the ``first`` of those rows, and its sketch."""
     precedence = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key")
@@ -49,7 +54,7 @@ def _memberships(nodes: DataFrame) -> DataFrame:
     buckets = keyed.groupBy("bucket").agg(*makeup).where(F.col("size") > 1)
     distinct = Lookup.of(buckets.groupBy("pivot", "size", "makeup").agg(F.min("bucket").alias("bucket")), uses="size")
     members = distinct.join(keyed, "bucket", "inner").where("node <> pivot").groupBy("node")
-    return checkpoint(members.agg(F.collect_list("bucket").alias("buckets"), F.collect_set("pivot").alias("pivots")))
+    return _kept(members.agg(F.collect_list("bucket").alias("buckets"), F.collect_set("pivot").alias("pivots")))
 
 
 def _texts_of(members: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -61,15 +66,15 @@ def _texts_of(members: DataFrame, nodes: DataFrame, documents: DataFrame) -> Dat
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, components: Components, minhash: TensoredMinHash) -> Components:
-    """The components after comparing the texts of those pairs ``a``, ``b`` that are not connected yet."""
+    """The components after comparing the texts of those distinct pairs ``a``, ``b`` that are not connected yet."""
     rooted = components.with_root(components.with_root(pairs, "a", "root_a"), "b", "root_b")
-    pairs, n_pairs = checkpoint_and_sum(rooted.where("root_a <> root_b").select("a", "b").distinct(), F.lit(1))
-    if not n_pairs:
+    pairs = _kept(rooted.where("root_a <> root_b").select("a", "b"))
+    if pairs.isEmpty():
         return components
     with_one = salted_join(pairs, texts.toDF("a", "text_a"), ["a"], "inner")
     with_both = with_one.join(texts.toDF("b", "text_b"), "b")
     links = with_both.where(minhash.are_similar(F.col("text_a"), F.col("text_b")))
-    return components.linked_by(checkpoint(links.select("a", "b")))
+    return components.linked_by(_kept(links.select("a", "b")))
 
 
 def _meetings(members: DataFrame, components: Components) -> DataFrame:
@@ -86,7 +91,7 @@ def _meetings(members: DataFrame, components: Components) -> DataFrame:
     divided = Lookup.of(divided, uses="size")
 
     columns = ["node", "root", "main_root"]
-    strays = checkpoint(divided.join(rooted, "bucket", "inner").where("root <> main_root").select(*columns).distinct())
+    strays = _kept(divided.join(rooted, "bucket", "inner").where("root <> main_root").select(*columns).distinct())
     hosts = Lookup.of(divided.table.groupBy("main_root").agg(F.sum("cost").alias("cost")))
     own = hosts.join(components.roots.table.withColumn("main_root", F.col("root")), "main_root", "semi")
     guests = strays.unionByName(own).union(hosts.table.select(*["main_root"] * len(columns)))
@@ -101,16 +106,15 @@ def _meetings(members: DataFrame, components: Components) -> DataFrame:
 
 def _stray_pairs(members: DataFrame, nodes: DataFrame, components: Components, minhash: TensoredMinHash) -> DataFrame:
     """The pairs that could still join two components. Small meetings share a tile, and large ones are cut into many."""
-    present = _meetings(members, components).join(nodes.select("node", "n_shingles", "parity"), "node")
-    present, n_present = checkpoint_and_sum(present, F.lit(1))
-    n_halls = 2 * n_present // TILE_ROWS.read(nodes.sparkSession) + 1
+    present = _kept(_meetings(members, components).join(nodes.select("node", "n_shingles", "parity"), "node"))
+    n_halls = 2 * present.count() // TILE_ROWS.read(nodes.sparkSession) + 1
     present = present.withColumn("hall", F.pmod(F.xxhash64("meeting"), F.lit(n_halls)))
 
     def compare(strays: pa.Table, others: pa.Table) -> pa.Table:
         return minhash.possible_pairs(strays, others)
 
     strays = present.where("root <> main_root")
-    return checkpoint(map_tiles(strays, present, ["hall"], "node", compare, "a long, b long"))
+    return _kept(map_tiles(strays, present, ["hall"], "node", compare, "a long, b long").distinct())
 
 
 def _grouped(documents: DataFrame, minhash: TensoredMinHash) -> DataFrame:
