@@ -31,6 +31,8 @@ def load_review_exports(exports: Exports, output: OutputFolder) -> DataFrame:
             ", ".join(names),
             output.path("column_roles"),
         )
+    if exports.has_carriage_returns():
+        logger.warning("Some records end with a carriage return, which stays in their last field unless crlf is set.")
     return stored["reviews"]
 
 

@@ -109,6 +109,10 @@ class Exports:
         """The records that are skipped for having too many fields, unchanged."""
         return self._with_status("too_long").select(*self._file, "line_no", "raw_line")
 
+    def has_carriage_returns(self) -> bool:
+        """Whether any header ends with one, as it does in a file from Windows."""
+        return not self._headers.table.where(F.element_at("columns", -1).endswith("\r")).isEmpty()
+
     def column_roles(self) -> DataFrame:
         """``(file_id, text_column, text_fallback, rating_column)``. Without a telling name the text is column 0."""
         return self._headers.table.select(

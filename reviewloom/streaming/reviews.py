@@ -24,6 +24,7 @@ _DAILY_GROUP = ["posted_day", "category", "sentiment"]
 _DAILY_SCHEMA = "posted_day date, category string, sentiment string, rating_num double"
 # A review's latest version, and as JSON the ``_DAILY_SCHEMA`` row that it counts for.
 _LATEST_SCHEMA = "crawled_at bigint, message_id bigint, counted string"
+_BEFORE_ALL = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,7 @@ class DailySentiment(MergingJob):
         counted = F.to_json(F.struct(day, "category", "sentiment", "rating_num"))
         keyed = with_sentiment(messages.where(F.col("review_id").isNotNull()))
         versions = keyed.select("review_id", crawled_at.alias("crawled_at"), "message_id", counted.alias("counted"))
+        versions = versions.fillna(_BEFORE_ALL, ["crawled_at", "message_id"])
         by_review = versions.mapInPandas(_latest_in_task, versions.schema).groupBy("review_id")
         changes = by_review.applyInPandasWithState(
             _count_changes, "added string, taken_back string", _LATEST_SCHEMA, "append", GroupStateTimeout.NoTimeout

@@ -75,12 +75,14 @@ def test_parts_of_one_export_may_be_cut_inside_a_record(spark, tmp_path):
     assert [row.review_text for row in reviews.where("file_id <> 9").collect()] == ["other"]
 
 
-def test_single_file_with_byte_order_mark_and_carriage_returns(spark, tmp_path):
+def test_single_file_with_byte_order_mark_and_carriage_returns(spark, tmp_path, output, caplog):
     path = tmp_path / "3.tsv"
     path.write_bytes('﻿body\tstars\r\n"a\r\nb"\t5\r\nlast\t1'.encode())
     exports = Exports(read_export_files(spark, str(path), crlf=True))
     assert rows_of(exports.column_roles()) == [(3, "3.tsv", "body", False, "stars")]
     assert rows_of(exports.reviews()) == [(3, 0, "a\r\nb", "5"), (3, 1, "last", "1")]
+    as_written = loading.load_review_exports(Exports(read_export_files(spark, str(path))), output)
+    assert as_written.where("row_no = 0").first().rating == "5\r" and "unless crlf is set" in caplog.text
 
 
 def good_records(n, form="review {0}\t{0}"):
