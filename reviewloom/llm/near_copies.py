@@ -83,7 +83,7 @@ def _meetings(members: DataFrame, components: Components) -> DataFrame:
     A stray is a node outside the main component of a bucket. In a close family the same strays recur in bucket after
     bucket, so they meet the whole component once. A widely spread component has a meeting per bucket instead.
     """
-    rooted = components.with_root(members).select("node", "root", F.explode("buckets").alias("bucket"))
+    rooted = _kept(components.with_root(members).select("node", "root", F.explode("buckets").alias("bucket")))
     shares = rooted.groupBy("bucket", "root").count().groupBy("bucket")
     shares = shares.agg(F.max(F.struct("count", "root")).alias("main"), F.sum("count").alias("size"))
     cost = ((F.col("size") - F.col("main.count")) * F.col("size").cast("double")).alias("cost")
