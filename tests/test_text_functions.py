@@ -7,9 +7,11 @@ import pytest
 import regex
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from reviewloom.functions import mentions, ratings, text
-from tests.support import evaluate
+from reviewloom.operators.stopwords import StopList
+from tests.support import evaluate, frame, rows_of
 
 FRAGMENTS = [*"aB1 .,!?<>'\")’-_\n é𝐀３", "http", "www.", "cannot", "Dr", "e.g", "us", "may", "12", "2020", "days"]
 random_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=150, max_size=150)
@@ -142,3 +144,12 @@ def test_own_locations_are_literal_and_prefer_the_longest(spark):
 
 def test_duration_hours(spark):
     check(spark, mentions.duration_hours, {"2 Weeks": 336, "1 hour": 1, "３ days": None, "2020": None, "May 5": None})
+
+
+@pytest.mark.parametrize("listed", [[], ["it's", "a\\b", "${word}", "caf\u00e9", "", "`"]])
+def test_stop_words_are_compared_exactly_whatever_they_hold(spark, listed):
+    words = ["it's", "its", "a\\b", "ab", "${word}", "caf\u00e9", "Caf\u00e9", "", "`", "its"]
+    stops = StopList(frame(spark, [(word,) for word in listed], "word string"))
+    rows = frame(spark, [(1, words), (2, []), (3, None)], "id int, word array<string>")
+    kept = stops.with_kept_words(rows, "kept", F.col("word")).select("id", "kept")
+    assert rows_of(kept) == [(1, [word for word in words if word not in listed]), (2, []), (3, None)]
