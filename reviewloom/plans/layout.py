@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Text grows many times over as it is split into tokens, so a task is given less of it than Spark's usual share.
 TEXT_BYTES_PER_TASK = 32 * 1024 * 1024
+# Enough for files of 2 GB on average.
+_MOST_TASKS_PER_FILE = 64
 
 
 def _tasks_by_size(df: DataFrame) -> int:
@@ -17,10 +19,13 @@ def _tasks_by_size(df: DataFrame) -> int:
 def partitioned_by(df: DataFrame, *keys: str) -> DataFrame:
     """Partition texts for work that splits them into tokens and then groups those by the same keys.
 
-    That work then needs no shuffle of its own, and the texts are several times smaller than their token rows.
+    That work then needs no shuffle of its own, and the texts are several times smaller than their token rows. The
+    tasks grow with the table. An estimate made after a join can be vastly too high, so it is believed only as far as
+    the number of input files or the session's shuffle partitions bear it out.
     """
     spark = df.sparkSession
-    n_tasks = min(_tasks_by_size(df), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    plausible = max(_MOST_TASKS_PER_FILE * len(df.inputFiles()), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = min(_tasks_by_size(df), plausible)
     return df.repartition(max(spark.sparkContext.defaultParallelism, n_tasks), *keys)
 
 

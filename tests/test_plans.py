@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from reviewloom.plans import lineage, matrix_sums, ranking, settings
+from reviewloom.plans import layout, lineage, matrix_sums, ranking, settings
 from reviewloom.plans.concurrency import run_together
 from reviewloom.plans.layout import with_column_once
 from reviewloom.plans.lookup import Lookup
@@ -95,6 +95,16 @@ def test_costly_column_is_not_copied_into_filters(spark):
     assert physical_plan(words.where(F.size("words") > 1).select(F.explode("words"))).count("md5") == 1
 
 
+def test_tasks_grow_with_the_files_but_not_with_the_estimate_of_a_join(spark, output, monkeypatch):
+    monkeypatch.setattr(layout, "TEXT_BYTES_PER_TASK", 20_000)
+    small, large = (output.write(f"rows_{n}", spark.range(n, numPartitions=2)) for n in (100_000, 400_000))
+    n_small, n_large, n_joined = (
+        layout.partitioned_by(rows, "id").rdd.getNumPartitions() for rows in (small, large, small.join(large, "id"))
+    )
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < n_small < n_large / 3
+    assert n_joined <= 256
+
+
 def test_work_folders_lie_in_the_configured_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: "hdfs://shared/app")
     session = SimpleNamespace(conf={lineage.CHECKPOINT_SETTING: "hdfs://shared/"}, sparkContext=context)
