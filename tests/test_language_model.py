@@ -1,14 +1,18 @@
 import math
+import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from reviewloom.jobs import language
 from reviewloom.operators import language_model, ngrams, prompts
 from reviewloom.plans.lineage import checkpoint
 from reviewloom.queries import language as language_queries
 from reviewloom.queries import language_sql, reviews_sql
-from tests.support import assert_same_rows, frame, rows_of, run_sql
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql
 
 
 def sequences(spark, *lines):
@@ -61,6 +65,26 @@ def test_generation_backs_off_stops_and_skips_unknown_prompts(spark, model):
     assert rows_of(prompts.continue_phrases(phrases, model)) == expected
 
 
+def test_continuing_phrases_reads_little_of_a_stored_model(spark, odd, output, monkeypatch):
+    words = F.expr("transform(sequence(0, 399), n -> translate(string(id * 400 + n), '0123456789', 'bcdfghjklm'))")
+    reviews = spark.range(1, 501, numPartitions=1).select("id", F.array_join(words, " "))
+    model = language.store_ngram_model(reviews.toDF("review_id", "review_text"), odd.lists.word_stops, output)
+    for file in Path(output.path(language.MODEL_TABLE)).glob("ord=*/*.parquet"):
+        contexts = pq.ParquetFile(file).read()["context"].to_pylist()
+        assert contexts == sorted(contexts)
+
+    def recording(texts):
+        plans.append(physical_plan(texts))
+        return to_arrow(texts)
+
+    plans, to_arrow = [], type(model).toArrow
+    monkeypatch.setattr(type(model), "toArrow", recording)
+    continued = prompts.continue_phrases(["hbb hbc"], model, n_words=3)
+    assert rows_of(continued) == [(0, "hbb hbc", "hbb hbc hbd hbf hbg", 3)]
+    assert all(re.search(r"(In|EqualTo)\(context,", plan) for plan in [*plans[1:], physical_plan(continued)])
+    assert rows_of(prompts.continue_phrases(["unknown words"], model, n_words=2)) == []
+
+
 def test_draws_follow_the_counts_and_the_seed(spark):
     model = checkpoint(language_model.count_ngrams(sequences(spark, *["a b x"] * 30, *["a b y"] * 9, "a b z", "c a b")))
     equal_prompts = prompt_table(spark, *["a b"] * 4000)
