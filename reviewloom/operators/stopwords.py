@@ -15,13 +15,13 @@ from reviewloom.plans.lookup import Lookup
 from reviewloom.plans.settings import INLINE_WORDS
 
 
-def _without(name: str, listed: list[str]) -> Column:
-    """The array column without the listed words.
+def _without(words: Column, listed: list[str]) -> Column:
+    """The array without the listed words.
 
     As SQL the list reaches the JVM in one call, where ``isin`` makes four for each word. Hex literals need no escaping.
     """
     literals = ", ".join(f"string(X'{word.encode().hex()}')" for word in listed)
-    return F.expr(f"filter(`{name}`, word -> word NOT IN ({literals}))") if listed else F.col(name)
+    return F.call_function("filter", words, F.expr(f"word -> word NOT IN ({literals})")) if listed else words
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,7 @@ class StopList:
         """
         listed = self._short_list
         if listed is not None:
-            return with_column_once(df.withColumn(name, words), name, _without(name, listed))
+            return with_column_once(df, name, _without(words, listed))
         rows = checkpoint(df.withColumns({name: words, "_row": F.monotonically_increasing_id()}))
         used = rows.select("_row", F.explode(F.array_distinct(name)).alias("word"))
         stopped = Lookup.of(self.words).join(used, "word", "semi")
