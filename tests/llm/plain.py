@@ -43,9 +43,9 @@ def document_ids(text):
     return [*_tokenizer().encode(text or "", add_special_tokens=False).ids, 1]
 
 
-def sure_secrets(text):
+def sure_secrets(text, with_names=False):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if with_names else group), order, kind, match.end(group))
         for order, (kind, pattern, group, least) in enumerate(SURE_SECRETS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
