@@ -13,29 +13,30 @@ from pyspark.sql import functions as F
 from reviewloom.operators.term_vectors import TermModel
 from reviewloom.plans.lineage import checkpoint_and_sum
 from reviewloom.plans.lookup import Lookup
-from reviewloom.similarity.blocks import SLACK, TIE_TOLERANCE, Matches, SparseBlock
-from reviewloom.similarity.buckets import BucketSearch, Crowding, sparse_rows
+from reviewloom.similarity.blocks import SLACK, TIE_TOLERANCE, Matches
+from reviewloom.similarity.buckets import BucketSearch, Crowding
 from reviewloom.similarity.copies import search_without_copies
+from reviewloom.similarity.packed_terms import TermPacking, packed_rows
 
 # A product of more than this many tiles' rows is searched term by term.
 _TILES_PER_PRODUCT = 4
 
-_NEAREST = BucketSearch(1, Matches.best_or_tied)
 
-
-def _add_reaches(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Add ``reaches``: for each term, the length of the vector over that term and all that are more common."""
+def _add_reaches(batches: Iterator[pa.RecordBatch], packing: TermPacking) -> Iterator[pa.RecordBatch]:
+    """Add the terms' ``indices`` and ``reaches``: the vector's length over a term and all that are more common."""
     for batch in batches:
-        block = SparseBlock.of(batch)
+        block = packing.vectors(batch)
         owners = block.owners()
-        common_first = np.lexsort((block.features, rarity[block.features], owners))
+        common_first = np.lexsort((block.features, packing.idf[block.features], owners))
         so_far = np.concatenate([[0], np.cumsum(block.values[common_first] ** 2)])
         reaches = np.empty(len(owners))
         reaches[common_first] = np.sqrt(so_far[1:] - so_far[block.offsets[owners]] + TIE_TOLERANCE)
-        yield batch.append_column("reaches", pa.ListArray.from_arrays(block.offsets.astype(np.int32), reaches))
+        for name, cells in {"indices": block.features.astype(np.int32), "reaches": reaches}.items():
+            batch = batch.append_column(name, pa.ListArray.from_arrays(block.offsets.astype(np.int32), cells))
+        yield batch
 
 
-def _search_by_term(vectors: DataFrame, n_vectors: int, model: TermModel) -> DataFrame:
+def _search_by_term(vectors: DataFrame, n_vectors: int, nearest: BucketSearch) -> DataFrame:
     """Matches that include each review's best within its product, by prefix filtering.
 
     Reviews with the same heaviest term first give each other a ``floor`` to beat. Any better pair is then found in the
@@ -43,12 +44,19 @@ def _search_by_term(vectors: DataFrame, n_vectors: int, model: TermModel) -> Dat
     buckets of common terms, which are the large ones, are hardly searched. A vector is not even sent to a bucket in
     which it can neither find nor be a better match.
     """
-    heaviest = F.array_max(F.arrays_zip("values", "indices"))["indices"]
-    by_heaviest = Crowding.of(vectors.withColumn("bucket", F.xxhash64("product_id", heaviest))).in_pieces()
-    floors = _NEAREST.within(by_heaviest, n_vectors).groupBy("review_id").agg(F.max("cosine").alias("floor"))
 
+    @F.arrow_udf("int")
+    def heaviest(terms: pa.Array) -> pa.Array:
+        block = nearest.packing.vectors(pa.record_batch({"terms": terms}))
+        lightest_first = np.lexsort((block.values, block.owners()))
+        return pa.array(block.features[lightest_first[block.offsets[1:] - 1]], pa.int32())
+
+    by_heaviest = Crowding.of(vectors.withColumn("bucket", F.xxhash64("product_id", heaviest("terms")))).in_pieces()
+    floors = nearest.within(by_heaviest, n_vectors).groupBy("review_id").agg(F.max("cosine").alias("floor"))
+
+    with_reaches = f"{vectors.schema.toDDL()}, indices array<int>, reaches array<double>"
     measured, n_entries = checkpoint_and_sum(
-        vectors.mapInArrow(partial(_add_reaches, rarity=model.idf), f"{vectors.schema.toDDL()}, reaches array<double>")
+        vectors.mapInArrow(partial(_add_reaches, packing=nearest.packing), with_reaches)
         .join(floors, "review_id", "left")
         .fillna(0.0, ["floor"]),
         F.size("indices"),
@@ -60,7 +68,7 @@ def _search_by_term(vectors: DataFrame, n_vectors: int, model: TermModel) -> Dat
     live = candidates.groupBy("bucket").agg(*bounds).where("size > 1 AND least_needed <= most_offered")
     bounded = Lookup.of(live, uses="size").join(candidates, "bucket", "inner", spread_by=["review_id"])
     probes = bounded.where(needed <= F.col("most_offered"))
-    return _NEAREST.between(probes, bounded.where("reach >= least_needed"), n_entries)
+    return nearest.between(probes, bounded.where("reach >= least_needed"), n_entries)
 
 
 def nearest_review_in_product(reviews: DataFrame, model: TermModel) -> DataFrame:
@@ -69,12 +77,13 @@ def nearest_review_in_product(reviews: DataFrame, model: TermModel) -> DataFrame
     Ties go to the smallest id, and a review that shares no term with another gives no row. A product of a few tiles
     is one bucket; a larger one is searched term by term.
     """
+    nearest = BucketSearch(1, Matches.best_or_tied, TermPacking(model.idf))
 
     def search(vectors: DataFrame, n_vectors: int) -> DataFrame:
         products = Crowding.of(vectors.withColumn("bucket", F.col("product_id")), _TILES_PER_PRODUCT)
-        matches = _NEAREST.between(products.uncrowded(), products.uncrowded(), n_vectors)
+        matches = nearest.between(products.uncrowded(), products.uncrowded(), n_vectors)
         if products.n_crowded:
-            matches = matches.union(_search_by_term(products.crowded(), products.n_crowded, model))
+            matches = matches.union(_search_by_term(products.crowded(), products.n_crowded, nearest))
         return (
             matches.withColumn("best", F.max("cosine").over(Window.partitionBy("review_id")))
             .where(F.col("cosine") >= F.col("best") - TIE_TOLERANCE)
@@ -84,5 +93,5 @@ def nearest_review_in_product(reviews: DataFrame, model: TermModel) -> DataFrame
             .select("review_id", "product_id", "neighbor_id", "cosine")
         )
 
-    vectors = sparse_rows(reviews.where(F.col("product_id").isNotNull()), model, "product_id")
-    return search_without_copies(vectors, "review_id", ["product_id", "indices", "values"], 1, search)
+    vectors = packed_rows(reviews.where(F.col("product_id").isNotNull()), model, "product_id")
+    return search_without_copies(vectors, "review_id", ["product_id", "terms"], 1, search)
