@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewloom.jobs import grammar
 from reviewloom.operators import coverage, dependencies, entities, normalize, phrase_grammar, tagging
 from reviewloom.operators.reviews import with_sentiment
-from reviewloom.plans.layout import partitioned_by
+from reviewloom.plans.layout import SORTED_TOKENS, partitioned_by
 from reviewloom.plans.lineage import checkpoint
 from reviewloom.sources.dataset import Dataset
 from reviewloom.sources.storage import OutputFolder
@@ -18,7 +18,7 @@ def _tagged(reviews: DataFrame, data: Dataset) -> DataFrame:
 
 
 def _arcs(reviews: DataFrame, data: Dataset) -> DataFrame:
-    return dependencies.dependency_pairs(_tagged(partitioned_by(reviews, "review_id"), data))
+    return dependencies.dependency_pairs(_tagged(partitioned_by(reviews, "review_id", weight=SORTED_TOKENS), data))
 
 
 def tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
