@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from reviewloom.jobs.grammar import _annotate_sentences
 from reviewloom.plans import layout
 from reviewloom.queries import grammar
 from reviewloom.sources.dataset import Dataset
@@ -25,3 +26,14 @@ def tasks_by_review(df):
 
 def test_tokens_for_opinions_are_sorted_in_small_tasks(data):
     assert tasks_by_review(grammar.opinion_pairs(data.spark, data.folder)) >= 30
+
+
+def test_stored_tokens_are_sorted_in_small_tasks(data, output, monkeypatch):
+    def recording(tagged):
+        n_tasks.append(tasks_by_review(tagged))
+        return tagged.limit(0)
+
+    n_tasks = []
+    monkeypatch.setattr("reviewloom.jobs.grammar.dependency_pairs", recording)
+    _annotate_sentences(data.texts, data.lists, output)
+    assert n_tasks[0] >= 8
