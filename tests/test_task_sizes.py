@@ -37,3 +37,7 @@ def test_stored_tokens_are_sorted_in_small_tasks(data, output, monkeypatch):
     monkeypatch.setattr("reviewloom.jobs.grammar.dependency_pairs", recording)
     _annotate_sentences(data.texts, data.lists, output)
     assert n_tasks[0] >= 8
+
+
+def test_tokens_for_arcs_are_sorted_in_small_tasks(data):
+    assert tasks_by_review(grammar.dependency_pairs(data.spark, data.folder)) >= 30
