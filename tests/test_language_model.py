@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reviewloom.jobs import language
 from reviewloom.operators import language_model, ngrams, prompts
 from reviewloom.plans.lineage import checkpoint
+from reviewloom.plans.settings import BROADCAST_BYTES, ROWS_PER_KEY
 from reviewloom.queries import language as language_queries
 from reviewloom.queries import language_sql, reviews_sql
 from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql
@@ -170,3 +171,15 @@ def test_frequent_ngrams_keep_their_error_bounds(request, tables, min_share):
         assert 0 <= estimate - exact[order, ngram] <= min_share / 2 * total <= exact[order, ngram]
         estimates[order, ngram] = estimate
     assert {key for key, n in exact.items() if n >= min_share * totals[key[0]]} <= set(estimates)
+
+
+def test_probabilities_take_one_shuffle_and_leave_a_crowded_context_spread(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.key, 1000)
+    session.conf.set(ROWS_PER_KEY.key, 1000)
+    context = "if(id < 8000, 'crowded', string(id div 2)) AS context"
+    counts = session.range(10_000).selectExpr("2 AS ord", context, "string(id) AS word", "3L AS n")
+    model = language_model.with_probabilities(counts)
+    assert physical_plan(model).count("hashpartitioning") == 1
+    assert rows_of(model.groupBy("prob").count()) == [(0.5, 2000), (1 / 8000, 8000)]
+    assert max(n for _, n in model.groupBy(F.spark_partition_id()).count().collect()) < 4000
