@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewloom.jobs import language
 from reviewloom.operators import feed, language_model, ngrams, prompts
-from reviewloom.plans.lineage import checkpoint
+from reviewloom.plans.lineage import store
 from reviewloom.sources.dataset import Dataset
 from reviewloom.sources.storage import OutputFolder
 
@@ -95,4 +95,5 @@ def next_word_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def generate_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known prompt, continued with up to 12 words drawn from the model."""
     data = Dataset(spark, data_dir)
-    return prompts.generate_text(data.table("prompts"), checkpoint(language_model.count_ngrams(_sequences(data))))
+    counts = store(language_model.count_ngrams(_sequences(data)), "ngram-counts")
+    return prompts.generate_text(data.table("prompts"), counts)

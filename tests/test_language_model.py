@@ -183,3 +183,18 @@ def test_probabilities_take_one_shuffle_and_leave_a_crowded_context_spread(spark
     assert physical_plan(model).count("hashpartitioning") == 1
     assert rows_of(model.groupBy("prob").count()) == [(0.5, 2000), (1 / 8000, 8000)]
     assert max(n for _, n in model.groupBy(F.spark_partition_id()).count().collect()) < 4000
+
+
+def test_a_large_model_is_laid_out_only_where_texts_reach_it(spark):
+    def model_in(session):
+        lines = [f"a b w{number} x{number % 7} y{number % 3}" for number in range(300)]
+        return checkpoint(language_model.count_ngrams(sequences(session, *lines)))
+
+    def generated(model):
+        return rows_of(prompts.generate_text(prompt_table(model.sparkSession, *["a b", "y0 w1", ""] * 5), model, 2))
+
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.key, 5000)
+    large = model_in(session)
+    assert rows_of(prompts._Lottery.of(large).contexts.table.select("context")) == [("",), ("a b",), ("b",)]
+    assert generated(large) == generated(model_in(spark))
