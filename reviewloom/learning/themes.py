@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from reviewloom.functions.arrays import collect_in_order
 from reviewloom.operators.term_vectors import TermModel, entries, has_terms
+from reviewloom.plans.layout import partitioned_by
 from reviewloom.plans.lineage import checkpoint, checkpoint_and_sum
 from reviewloom.plans.lookup import Lookup
 from reviewloom.plans.ranking import by_score, top_per_group
 
 # A review whose cosine with its centre is below this shares its theme with a different one.
 _ALONE = 1 - 1e-9
+# Every pass reads a task's vectors, which take several times the bytes of their compressed texts.
+_VECTOR_WEIGHT = 8
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,7 @@ class Themes:
 
     @classmethod
     def fit(cls, reviews: DataFrame, terms: TermModel, n_themes: int = 10, passes: int = 15, seed: int = 42) -> Themes:
+        reviews = partitioned_by(reviews, "review_id", weight=_VECTOR_WEIGHT)
         weighted = terms.with_weights(reviews).where(has_terms()).select("review_id", "weights")
         vectors, n_vectors = checkpoint_and_sum(weighted, F.lit(1))
         if not n_vectors:

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from reviewloom.jobs.grammar import _annotate_sentences
+from reviewloom.learning.themes import Themes
+from reviewloom.operators.term_vectors import TermModel
 from reviewloom.plans import layout
 from reviewloom.queries import grammar
 from reviewloom.sources.dataset import Dataset
@@ -41,3 +43,8 @@ def test_stored_tokens_are_sorted_in_small_tasks(data, output, monkeypatch):
 
 def test_tokens_for_arcs_are_sorted_in_small_tasks(data):
     assert tasks_by_review(grammar.dependency_pairs(data.spark, data.folder)) >= 30
+
+
+def test_vectors_for_themes_are_read_by_small_tasks(data):
+    themes = Themes.fit(data.texts, TermModel.fit(data.texts, data.lists.term_stops), n_themes=2, passes=1)
+    assert themes.members.rdd.getNumPartitions() >= 8
