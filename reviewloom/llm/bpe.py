@@ -14,7 +14,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -44,6 +44,17 @@ def _printable_bytes() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + n): byte for n, byte in enumerate(hidden)}
 
 
+def _ranks_of_json(content: bytes, path: str | Path) -> dict[bytes, int]:
+    spec, byte_of = json.loads(content), _printable_bytes()
+    splitter, ids = spec["pre_tokenizer"] or {}, spec["model"]["vocab"]
+    if spec["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
+        raise ValueError(f"'{path}' is not a plain byte-level BPE.")
+    merged = ["".join(merge).replace(" ", "") for merge in spec["model"]["merges"]]
+    if any(ids[earlier] >= ids[later] for earlier, later in pairwise(merged)):
+        raise ValueError(f"The ids of '{path}' do not follow the order of its merges.")
+    return {bytes(map(byte_of.get, token)): ids[token] for token in [*byte_of, *merged]}
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Tokens by id, where the id is also the rank of the merge that makes the token. Special tokens play no part."""
@@ -58,13 +69,14 @@ class Vocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
         by_id = {rank: token for token, rank in ranks.items()}
-        merges = sorted(
+        splits = (
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         )
-        pairs, pair_ranks = zip(*merges, (np.iinfo(np.int64).max, _NONE))
+        merges = np.fromiter(chain(splits, [(np.iinfo(np.int64).max, _NONE)]), np.dtype((np.int64, 2)))
+        pairs, pair_ranks = merges[merges[:, 0].argsort()].T
         return cls(
             pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary()),
             np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
@@ -79,15 +91,7 @@ class Vocabulary:
         if Path(path).suffix != ".json":
             lines = (line.split() for line in content.splitlines() if line)
             return cls.of({base64.b64decode(token): int(rank) for token, rank in lines})
-
-        spec, byte_of = json.loads(content), _printable_bytes()
-        splitter, ids = spec["pre_tokenizer"] or {}, spec["model"]["vocab"]
-        if spec["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
-            raise ValueError(f"'{path}' is not a plain byte-level BPE.")
-        merged = ["".join(merge).replace(" ", "") for merge in spec["model"]["merges"]]
-        if any(ids[earlier] >= ids[later] for earlier, later in pairwise(merged)):
-            raise ValueError(f"The ids of '{path}' do not follow the order of its merges.")
-        return cls.of({bytes(map(byte_of.get, token)): ids[token] for token in [*byte_of, *merged]})
+        return cls.of(_ranks_of_json(content, path))
 
     def merge_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each two tokens spell together, or -1."""

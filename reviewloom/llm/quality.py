@@ -7,7 +7,9 @@ the one before, so that the model also sees quality change within a chain.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,20 @@ def _packed_features(texts: pa.Array) -> pa.Array:
     return batches.binaries_from(lines.features.ravel(), lines.offsets * N_FEATURES)
 
 
+def _fit_chains(sample: Iterable[pa.RecordBatch], l2: float) -> Iterator[pa.RecordBatch]:
+    """The ``parameters`` that fit a bounded sample of ``draw``, ``label`` and ``features``, unless it is empty."""
+    if not (parts := [batch for batch in sample if len(batch)]):
+        return
+    examples = pa.Table.from_batches(parts).sort_by("draw")
+    data, offsets = batches.bytes_of(examples["features"].combine_chunks())
+    features = data.view(np.float32).reshape(-1, N_FEATURES)
+    offsets = offsets // (N_FEATURES * features.itemsize)
+    begins_chain = _chain_starts(np.append(np.delete(offsets, slice(1, None, JOIN_EVERY)), offsets[-1]))
+    begins_chain[::TRAINING_CHAIN_LINES] = True
+    line_labels = np.repeat(examples["label"].to_numpy(), np.diff(offsets))
+    yield pa.record_batch({"parameters": [ChainModel.fit(features, line_labels, Chains(begins_chain), l2).parameters]})
+
+
 @dataclass(frozen=True)
 class QualityModel:
     chain_model: ChainModel
@@ -56,21 +72,16 @@ class QualityModel:
     ) -> QualityModel:
         """Learn from ``labels`` (``doc_id``, ``label``), where 1 is good.
 
-        The sample holds at most ``max_documents`` whole documents and ``max_lines`` lines, whose features are all that
-        is collected. Without any labelled line, the model gives every line the probability 0.5.
+        The sample holds at most ``max_documents`` whole documents and ``max_lines`` lines. Its features are fitted on
+        an executor, and only the parameters reach the application. Without any labelled line, the model gives every
+        line the probability 0.5.
         """
         n_lines = F.size(F.split("text", "\n"))
         sample = labelled_sample(documents, labels, max_documents, n_lines, max_lines)
         packed = batches.by_blocks(_packed_features, "binary", F.make_valid_utf8("text")).alias("features")
-        examples = sample.select(F.xxhash64("doc_id", "text").alias("draw"), "label", packed).toArrow().sort_by("draw")
-
-        data, offsets = batches.bytes_of(examples["features"].combine_chunks())
-        features = data.view(np.float32).reshape(-1, N_FEATURES)
-        offsets = offsets // (N_FEATURES * features.itemsize)
-        begins_chain = _chain_starts(np.append(np.delete(offsets, slice(1, None, JOIN_EVERY)), offsets[-1]))
-        begins_chain[::TRAINING_CHAIN_LINES] = True
-        line_labels = np.repeat(examples["label"].to_numpy(), np.diff(offsets))
-        return cls(ChainModel.fit(features, line_labels, Chains(begins_chain), l2))
+        examples = sample.select(F.xxhash64("doc_id", "text").alias("draw"), "label", packed)
+        fitted = examples.repartition(1).mapInArrow(partial(_fit_chains, l2=l2), "parameters array<double>").first()
+        return cls(ChainModel.of(np.array(fitted.parameters)) if fitted else ChainModel(np.zeros((N_FEATURES, 3)), 0.0))
 
     def save(self, output: OutputFolder, name: str = "quality_model") -> None:
         output.write(name, output.spark.createDataFrame(pa.table({"parameters": [self.chain_model.parameters]})))
