@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewloom.plans.lineage import checkpoint_and_sum
+from reviewloom.plans.lineage import checkpoint_and_sum, release_finished
 from reviewloom.plans.lookup import Lookup
 
 
@@ -58,3 +58,4 @@ class Components:
             hooks = _flattened(links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root")))
             moved = _followed(hooks, roots.table, "root", "root")
             roots = Lookup.of(moved.unionByName(hooks.table))
+            release_finished(links.sparkSession)

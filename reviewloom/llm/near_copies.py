@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reviewloom.llm.components import Components
 from reviewloom.llm.documents import looked_up, row_key, unwrapped, whole_text
 from reviewloom.llm.minhash import TensoredMinHash
-from reviewloom.plans.lineage import checkpoint, store
+from reviewloom.plans.lineage import checkpoint, release_finished, store
 from reviewloom.plans.lookup import Lookup, salted_join
 from reviewloom.plans.settings import TILE_ROWS
 from reviewloom.similarity.tiles import map_tiles
@@ -26,7 +26,9 @@ _POOLING_SLACK = 4
 
 def _kept(rows: DataFrame) -> DataFrame:
     """Checkpoint rows that are read several times, and that are few unless the corpus is full of copies."""
-    return Lookup.of(rows).table
+    kept = Lookup.of(rows).table
+    release_finished(rows.sparkSession)
+    return kept
 
 
 def _nodes(sketches: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
+from reviewloom.llm.near_copies import near_copy_groups
 from reviewloom.llm.quality import QualityModel
-from tests.llm.support import numbered
+from tests.llm.support import numbered, words
 
 
 def test_the_features_of_the_quality_sample_are_not_collected(spark, monkeypatch):
@@ -18,3 +19,16 @@ def test_the_features_of_the_quality_sample_are_not_collected(spark, monkeypatch
     model = QualityModel.fit(documents, documents.select("doc_id", F.col("text").startswith("A").alias("label")))
     assert "features" not in collected
     assert [row.text[0] for row in model.keep_good(documents).collect()] == ["A"] * 20
+
+
+def test_the_search_for_near_copies_frees_what_nothing_refers_to(spark):
+    jvm = spark._jvm
+    holder = jvm.java.util.concurrent.atomic.AtomicReference(jvm.java.lang.Object())
+    watched = jvm.java.lang.ref.WeakReference(holder.get())
+    # Like the broadcast of a long step, the object is old by the time it is let go, so minor collections miss it.
+    jvm.System.gc()
+    holder.set(None)
+    base = words("base", 200)
+    groups = near_copy_groups(numbered(spark, [" ".join(base[start:]) for start in range(3)]))
+    assert watched.get() is None
+    assert sorted(row.kept for row in groups.collect()) == [False, False, True]
