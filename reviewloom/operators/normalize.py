@@ -146,9 +146,9 @@ def preprocess(reviews: DataFrame, stops: StopList, lemmas: Lookup, stems: Looku
     Each distinct word is stemmed once. ``stems`` may hold that result already, as ``(word, n, stem)`` for all of them.
     """
     stems = stems or Lookup.of(with_stem(word_counts(reviews, stops)))
-    reduced = _with_stemmed(with_lemmatized(reviews, stops, lemmas), stems)
-    cleaned = with_column_once(reduced, "cleaned", cleaned_text(reviews))
-    complete = cleaned.withColumns({"tokens": review_tokens(cleaned), "sentences": review_sentences(cleaned)})
+    cleaned = with_column_once(reviews, "cleaned", cleaned_text(reviews))
+    reduced = _with_stemmed(with_lemmatized(cleaned, stops, lemmas), stems)
+    complete = reduced.withColumns({"tokens": review_tokens(cleaned), "sentences": review_sentences(cleaned)})
     return complete.select(*attributes(reviews), "review_text", *PREPROCESSED_COLUMNS)
 
 

@@ -46,3 +46,9 @@ def test_preprocessing_shuffles_no_text_and_copies_no_word_table_into_rows(spark
     assert re.findall(r"hashpartitioning\((.*?), \d+\)", plan) == ["id", "id"]
     assert plan.count("regexp_extract_all") == 3
     assert "Python" not in plan and "_maps" not in plan
+
+
+def test_preprocessing_cleans_each_text_once(spark, small_dir):
+    data = Dataset(spark, small_dir)
+    prepared = normalize.preprocess(data.texts, data.lists.word_stops, data.lists.lemmas)
+    assert physical_plan(prepared).count("(?:http|www") == 1
